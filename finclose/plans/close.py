@@ -42,8 +42,8 @@ class MonthlyClose:
         self.last = last
         self.materialize = materialize
 
-    def _stage(self, df: DataFrame) -> DataFrame:
-        return cut_lineage(df) if self.materialize else df
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+        return cut_lineage(df, name) if self.materialize else df
 
     # Dimensions, size-checked for broadcast.
     @cached_property
@@ -69,7 +69,7 @@ class MonthlyClose:
     @cached_property
     def group_monthly(self) -> DataFrame:
         return self._stage(group.group_monthly(self.tables.extract_lines, self.tables.scope_aliases,
-                                               self.rules))
+                                               self.rules), "group_monthly")
 
     # Local books.
     @cached_property
@@ -80,11 +80,12 @@ class MonthlyClose:
     def enriched_journal(self) -> DataFrame:
         return self._stage(journal.enrich_journal(
             self.tables.journal_lines, self.account_map, self.scope_dimension, self.rules
-        ))
+        ), "enriched_journal")
 
     @cached_property
     def local_ledger(self) -> DataFrame:
-        return self._stage(ledger.local_ledger(self.package_monthly, self.enriched_journal, self.rules))
+        return self._stage(ledger.local_ledger(self.package_monthly, self.enriched_journal, self.rules),
+                           "local_ledger")
 
     # EUR ledgers.
     @cached_property
@@ -98,11 +99,11 @@ class MonthlyClose:
         return self._stage(revaluation.revalued_ledger(
             self.local_ledger, self.group_monthly, self.scope_dimension, self.rates, self.rules,
             last=self.last,
-        ))
+        ), "revalued_ledger")
 
     @cached_property
     def ledger_lite(self) -> DataFrame:
-        return self._stage(revaluation.ledger_lite(self.revalued_ledger))
+        return self._stage(revaluation.ledger_lite(self.revalued_ledger), "ledger_lite")
 
     @cached_property
     def profit_center_list(self) -> DataFrame:

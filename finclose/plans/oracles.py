@@ -428,6 +428,131 @@ WHERE NOT EXISTS (SELECT 1 FROM scope_dimension s
                   WHERE s.unit = u.unit AND s.period = u.period AND s.currency IS NOT NULL)
 """
 
+# Revalued ledger from explicit as-of snapshots: every local row of the year so
+# far restated at each month's rate, revaluation as the change between
+# consecutive snapshots, differences as group minus what is booked each month.
+_REVALUED_LEDGER = _LOCAL_LEDGER + r""",
+""" + _GROUP_MONTHLY + r""",
+rates AS (
+    SELECT r.currency, r.period, r.fx_rate_final AS rate_close, r.fx_rate_avg AS rate_avg
+    FROM fx_rates r WHERE r.scenario IS DISTINCT FROM 'Budget' AND r.period >= DATE '2023-01-01'
+),
+last_local AS (SELECT max(period) AS last FROM local_ledger),
+local_c AS (
+    SELECT l.* EXCLUDE (currency), d.currency, '-' AS dim_le, '-' AS dim_nu
+    FROM local_ledger l LEFT JOIN scope_dimension d ON d.unit = l.unit AND d.period = l.period
+    WHERE l.period <= (SELECT last FROM last_local)
+),
+as_of_months AS (
+    SELECT CAST(unnest(generate_series((SELECT min(period) FROM local_c), (SELECT last FROM last_local),
+                                       INTERVAL 1 MONTH)) AS DATE) AS as_of
+),
+snapshots AS (
+    SELECT l.*, m.as_of,
+           CASE WHEN (CASE WHEN l.account IS NULL OR starts_with(l.account, 'R') THEN r.rate_avg ELSE r.rate_close END) <> 0
+                THEN CAST(l.amount_lc AS DOUBLE)
+                     / (CASE WHEN l.account IS NULL OR starts_with(l.account, 'R') THEN r.rate_avg ELSE r.rate_close END)
+           END AS eur,
+           CASE WHEN l.account IS NULL OR starts_with(l.account, 'R') THEN r.rate_avg ELSE r.rate_close END AS rate
+    FROM local_c l
+    JOIN as_of_months m ON l.period <= m.as_of AND year(l.period) = year(m.as_of)
+    LEFT JOIN rates r ON r.currency = l.currency AND r.period = m.as_of
+),
+originals AS (
+    SELECT source, 'Original' AS entry_kind, unit, account, flow, audit_id, partner, scope, currency,
+           dim_le, dim_nu, period, period AS origin_period, gl_account, profit_center, document_number,
+           line_text, conso_pct, amount_lc, rate AS fx, eur AS amount_eur
+    FROM snapshots WHERE as_of = period
+),
+grain_snapshots AS (
+    SELECT unit, account, flow, audit_id, partner, scope, currency, dim_le, dim_nu, source, document_number,
+           gl_account, line_text, period, as_of, SUM(COALESCE(eur, 0)) AS eur
+    FROM snapshots GROUP BY ALL
+),
+revaluations AS (
+    SELECT a.source, 'Revaluation' AS entry_kind, a.unit, a.account, a.flow, a.audit_id, a.partner, a.scope,
+           a.currency, a.dim_le, a.dim_nu, a.as_of AS period, a.period AS origin_period, a.gl_account,
+           CAST(NULL AS VARCHAR) AS profit_center, a.document_number, a.line_text, CAST(NULL AS DOUBLE) AS conso_pct,
+           CAST(NULL AS DECIMAL(28, 6)) AS amount_lc, CAST(NULL AS DOUBLE) AS fx, a.eur - b.eur AS amount_eur
+    FROM grain_snapshots a
+    JOIN grain_snapshots b
+      ON b.as_of = CAST(a.as_of - INTERVAL 1 MONTH AS DATE) AND a.as_of > a.period
+     AND a.unit IS NOT DISTINCT FROM b.unit AND a.account IS NOT DISTINCT FROM b.account
+     AND a.flow IS NOT DISTINCT FROM b.flow AND a.audit_id IS NOT DISTINCT FROM b.audit_id
+     AND a.partner IS NOT DISTINCT FROM b.partner AND a.scope IS NOT DISTINCT FROM b.scope
+     AND a.currency IS NOT DISTINCT FROM b.currency AND a.source IS NOT DISTINCT FROM b.source
+     AND a.document_number IS NOT DISTINCT FROM b.document_number
+     AND a.gl_account IS NOT DISTINCT FROM b.gl_account AND a.line_text IS NOT DISTINCT FROM b.line_text
+     AND a.period = b.period
+),
+booked AS (
+    SELECT unit, account, flow, audit_id, partner, scope, currency, dim_le, dim_nu, period,
+           SUM(COALESCE(amount_eur, 0)) AS eur FROM (
+        SELECT unit, account, flow, audit_id, partner, scope, currency, dim_le, dim_nu, period, amount_eur
+        FROM originals
+        UNION ALL
+        SELECT unit, account, flow, audit_id, partner, scope, currency, dim_le, dim_nu, period, amount_eur
+        FROM revaluations
+    )
+    WHERE unit IS NOT NULL AND account IS NOT NULL AND flow IS NOT NULL AND audit_id IS NOT NULL
+      AND partner IS NOT NULL AND scope IS NOT NULL AND currency IS NOT NULL
+    GROUP BY ALL
+),
+group_c AS (
+    SELECT g.unit, g.account, g.flow, g.audit_id, g.partner, g.scope, d.currency,
+           COALESCE(g.dim_le, '-') AS dim_le, COALESCE(g.dim_nu, '-') AS dim_nu, g.period,
+           SUM(CAST(g.amount_eur AS DOUBLE)) AS eur
+    FROM group_monthly g LEFT JOIN scope_dimension d ON d.unit = g.unit AND d.period = g.period
+    WHERE g.period <= (SELECT last FROM last_local) AND d.currency IS NOT NULL
+    GROUP BY ALL
+),
+consolidation_differences AS (
+    SELECT 'Differences Consol' AS source, 'Original' AS entry_kind,
+           COALESCE(g.unit, b.unit) AS unit, COALESCE(g.account, b.account) AS account,
+           COALESCE(g.flow, b.flow) AS flow, COALESCE(g.audit_id, b.audit_id) AS audit_id,
+           COALESCE(g.partner, b.partner) AS partner, COALESCE(g.scope, b.scope) AS scope,
+           COALESCE(g.currency, b.currency) AS currency, COALESCE(g.dim_le, b.dim_le) AS dim_le,
+           COALESCE(g.dim_nu, b.dim_nu) AS dim_nu, COALESCE(g.period, b.period) AS period,
+           COALESCE(g.period, b.period) AS origin_period, CAST(NULL AS VARCHAR) AS gl_account,
+           CAST(NULL AS VARCHAR) AS profit_center, CAST(NULL AS VARCHAR) AS document_number,
+           CAST(NULL AS VARCHAR) AS line_text, CAST(NULL AS DOUBLE) AS conso_pct,
+           CAST(NULL AS DECIMAL(28, 6)) AS amount_lc, CAST(NULL AS DOUBLE) AS fx,
+           COALESCE(g.eur, 0) - COALESCE(b.eur, 0) AS amount_eur
+    FROM group_c g
+    FULL OUTER JOIN booked b
+      ON g.unit = b.unit AND g.account = b.account AND g.flow = b.flow AND g.audit_id = b.audit_id
+     AND g.partner = b.partner AND g.scope = b.scope AND g.currency = b.currency AND g.dim_le = b.dim_le
+     AND g.dim_nu = b.dim_nu AND g.period = b.period
+),
+revalued_ledger AS (
+    SELECT source, entry_kind, unit, account, flow, audit_id, partner, scope, currency, dim_le, dim_nu, period,
+           origin_period,
+           CASE WHEN gl_account IN ('-', '0') THEN account ELSE gl_account END AS gl_account,
+           CASE WHEN profit_center IN ('', '-') THEN unit || '0000' ELSE profit_center END AS profit_center,
+           document_number, line_text, conso_pct, amount_lc, fx, amount_eur
+    FROM (SELECT * FROM originals UNION ALL SELECT * FROM revaluations
+          UNION ALL SELECT * FROM consolidation_differences)
+    WHERE amount_eur IS NOT NULL AND abs(amount_eur) > 0.01
+)
+"""
+
+REVALUED_LEDGER_SQL = "WITH " + _REVALUED_LEDGER + "SELECT * FROM revalued_ledger"
+
+LEDGER_LITE_SQL = "WITH " + _REVALUED_LEDGER + r"""
+SELECT source, entry_kind, unit, account, flow, audit_id, partner, scope, currency, dim_le, dim_nu, period,
+       gl_account, profit_center, fx, conso_pct,
+       CAST(COALESCE(SUM(amount_lc), 0) AS DECIMAL(38, 6)) AS amount_lc, COALESCE(SUM(amount_eur), 0) AS amount_eur
+FROM revalued_ledger GROUP BY ALL
+"""
+
+PROFIT_CENTER_LIST_SQL = "WITH " + _REVALUED_LEDGER + "SELECT DISTINCT unit, profit_center FROM revalued_ledger"
+
+REVALUATION_BY_CURRENCY_SQL = "WITH " + _REVALUED_LEDGER + r"""
+SELECT currency, scope, period, SUM(amount_eur) AS amount_eur, count(*) AS rows
+FROM revalued_ledger WHERE entry_kind = 'Revaluation' GROUP BY ALL
+"""
+
+
 # Oracles by job name.
 ORACLES: dict[str, str] = {
     "group_extract_ytd": GROUP_EXTRACT_YTD_SQL,
@@ -447,4 +572,8 @@ ORACLES: dict[str, str] = {
     "journal_duplicate_lines": JOURNAL_DUPLICATE_LINES_SQL,
     "journal_parse_errors": JOURNAL_PARSE_ERRORS_SQL,
     "units_without_currency": UNITS_WITHOUT_CURRENCY_SQL,
+    "revalued_ledger": REVALUED_LEDGER_SQL,
+    "ledger_lite": LEDGER_LITE_SQL,
+    "profit_center_list": PROFIT_CENTER_LIST_SQL,
+    "revaluation_by_currency": REVALUATION_BY_CURRENCY_SQL,
 }

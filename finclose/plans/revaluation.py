@@ -56,6 +56,40 @@ def _eur(amount: Column, rate: Column) -> Column:
     return F.coalesce(divide_by_rate(amount, rate), F.lit(0.0))
 
 
+def inverse_rates(rates: DataFrame) -> DataFrame:
+    """Per currency and month, the sum of 1/rate over its rate rows (closing and
+    average), skipping null and zero rates.
+
+    A month's EUR value of a local amount L is then L times this sum: L / r(m)
+    for one rate, 0 without a usable one, and the sum over every row when a
+    month has repeated rates, as a snapshot joined to the rates would count.
+    """
+    def inv(c):
+        return F.sum(F.when(F.col(c) != 0, F.lit(1.0) / F.col(c)))
+
+    return rates.groupBy("currency", "period").agg(
+        inv("rate_close").alias("inv_close"), inv("rate_avg").alias("inv_avg")
+    )
+
+
+def _inverse_at(df: DataFrame, inverses: DataFrame, month: Column, name: str) -> DataFrame:
+    """Attach the summed inverse month rate (by account class) of ``month``."""
+    r = inverses.select(
+        F.col("currency").alias(f"_{name}_cur"), F.col("period").alias(f"_{name}_per"),
+        F.col("inv_close").alias(f"_{name}_close"), F.col("inv_avg").alias(f"_{name}_avg"),
+    )
+    keyed = df.withColumn(f"_{name}_month", month)
+    joined = keyed.join(
+        F.broadcast(r),
+        (keyed["currency"] == r[f"_{name}_cur"]) & (keyed[f"_{name}_month"] == r[f"_{name}_per"]),
+        "left",
+    )
+    return joined.withColumn(
+        name, F.coalesce(month_rate(F.col("account"), F.col(f"_{name}_avg"), F.col(f"_{name}_close")),
+                         F.lit(0.0))
+    ).drop(f"_{name}_cur", f"_{name}_per", f"_{name}_close", f"_{name}_avg", f"_{name}_month")
+
+
 def local_rows(local_ledger: DataFrame, scope_dimension: DataFrame, last) -> DataFrame:
     """Local ledger rows up to ``last`` with the unit's currency; local rows
     carry no group dims, so those are ``-``."""
@@ -122,15 +156,17 @@ def revalued_ledger(local_ledger: DataFrame, group_monthly: DataFrame, scope_dim
     else:
         months = F.explode(month_range(F.greatest(F.add_months(F.col("period"), 1), F.lit(booked_month)),
                                        F.least(end, F.lit(booked_month))))
+    inverses = inverse_rates(rates)
     shifted = detail.select("*", months.alias("_m"))
-    shifted = _rate_at(shifted, rates, F.col("_m"), "_r_m")
-    shifted = _rate_at(shifted, rates, F.add_months(F.col("_m"), -1), "_r_prev")
+    shifted = _inverse_at(shifted, inverses, F.col("_m"), "_inv_m")
+    shifted = _inverse_at(shifted, inverses, F.add_months(F.col("_m"), -1), "_inv_prev")
     revaluations = shifted.select(
         "source", F.lit(rules.revaluation).alias("entry_kind"), *REVALUATION_KEY,
         F.col("_m").alias("period"), F.col("period").alias("origin_period"), "gl_account",
         _null("profit_center", "string"), "document_number", "line_text", _null("conso_pct", "double"),
         _null("amount_lc", MONEY.simpleString()), _null("fx", "double"),
-        (_eur(F.col("_l"), F.col("_r_m")) - _eur(F.col("_l"), F.col("_r_prev"))).alias("amount_eur"),
+        (F.coalesce(F.col("_l").cast("double"), F.lit(0.0))
+         * (F.col("_inv_m") - F.col("_inv_prev"))).alias("amount_eur"),
     )
 
     # (3) Consolidation differences per key and month. By telescoping, the
@@ -144,12 +180,12 @@ def revalued_ledger(local_ledger: DataFrame, group_monthly: DataFrame, scope_dim
     else:
         booked = F.explode(month_range(F.lit(booked_month), F.least(end, F.lit(booked_month))))
     local_side = by_key.select("*", booked.alias("_m"))
-    local_side = _rate_at(local_side, rates, F.col("_m"), "_r_m")
-    local_side = _rate_at(local_side, rates, F.add_months(F.col("_m"), -1), "_r_prev")
+    local_side = _inverse_at(local_side, inverses, F.col("_m"), "_inv_m")
+    local_side = _inverse_at(local_side, inverses, F.add_months(F.col("_m"), -1), "_inv_prev")
+    earlier = F.when(F.col("_m") > F.col("period"), F.col("_inv_prev")).otherwise(F.lit(0.0))
     local_side = local_side.select(
         *DIFF_KEY, F.col("_m").alias("period"),
-        (F.when(F.col("_m") > F.col("period"), _eur(F.col("_l"), F.col("_r_prev"))).otherwise(F.lit(0.0))
-         - _eur(F.col("_l"), F.col("_r_m"))).alias("_eur"),
+        (F.coalesce(F.col("_l").cast("double"), F.lit(0.0)) * (earlier - F.col("_inv_m"))).alias("_eur"),
     )
     group_side = group.filter(no_null_key(DIFF_KEY)).select(
         *DIFF_KEY, "period", F.col("amount_eur").cast("double").alias("_eur")

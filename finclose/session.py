@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the close jobs are tuned for: adaptive execution re-plans joins and
@@ -35,12 +37,19 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder when one is set.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialize ``df`` as a Parquet table in the shared checkpoint folder,
+    when one is set, and continue from the written table.
 
-    A reliable checkpoint survives the loss of executors; without a checkpoint
-    folder the plan is returned unchanged and Spark recomputes from lineage.
+    The table survives the loss of executors and, unlike an RDD checkpoint, is
+    written in one pass and read back with column pruning and statistics.
+    Without a checkpoint folder the plan is returned unchanged and Spark
+    recomputes from lineage.
     """
-    if checkpoint_dir(df.sparkSession) is None:
+    spark = df.sparkSession
+    base = checkpoint_dir(spark)
+    if base is None:
         return df
-    return df.checkpoint(eager=True)
+    path = f"{base.rstrip('/')}/finclose-stages/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

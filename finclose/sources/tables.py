@@ -12,6 +12,24 @@ INPUT_TABLES = (
 )
 
 
+# Inputs whose rows are costly to parse: spread over the cores when the files
+# split into fewer scan tasks than there are cores.
+SPREAD_TABLES = ("journal_lines",)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` redistributed over all cores when its scan has fewer tasks.
+
+    Large inputs arrive in many files and row groups and scan in parallel as
+    they are; a few big files would otherwise leave one task to parse every
+    row. Column pruning still applies below the redistribution.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class InputTables:
     """The raw inputs found under ``root`` as ``<root>/<name>.parquet``."""
 
@@ -23,7 +41,9 @@ class InputTables:
         return f"{self.root}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        df = self.spark.read.parquet(self.path(name))
+        return spread(df) if name in SPREAD_TABLES else df
+
 
     @cached_property
     def extract_lines(self) -> DataFrame:
