@@ -18,6 +18,8 @@ from finclose.plans.close import MonthlyClose, append_closing_month, run_monthly
 from finclose.operators.rates import rate_table as build_rate_table
 from finclose.rules import DEFAULT_RULES
 from finclose.session import checkpoint_dir
+from finclose.sources.landing import land_new_files, unmatched_files
+from finclose.sources.sinks import read_table, write_table
 from finclose.sources.tables import InputTables
 
 R = DEFAULT_RULES
@@ -286,7 +288,6 @@ def close_checks(spark: SparkSession, root: str) -> DataFrame:
     check and the sign-check rows to a second table; returns the summary."""
     lite = _close(spark, root).ledger_lite
     out = work_folder(spark, "close_checks")
-    from finclose.sources.sinks import write_table
     write_table(checks.close_check_summary(lite, R), f"{out}/summary", ["check"])
     write_table(checks.close_check_exceptions(lite, R), f"{out}/exceptions")
     return spark.read.parquet(f"{out}/summary").select("check", "index_value", "period", "amount_eur", "breach")
@@ -305,3 +306,25 @@ def close_restart(spark: SparkSession, root: str) -> DataFrame:
     out = work_folder(spark, "close_restart")
     run_monthly_close(spark, root, out, R, stop_after="local_ledger")
     return run_monthly_close(spark, root, out, R)
+
+
+# Landing.
+
+def journal_file_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Land the journal workbooks into a conformed table, twice over: the rerun
+    finds every file landed and adds nothing. Files on one side only are
+    written next to the table. Returns the landed table."""
+    out = work_folder(spark, "journal_landing")
+    lines = InputTables(spark, root).journal_lines
+    land_new_files(lines, f"{out}/landed")
+    landed = land_new_files(lines, f"{out}/landed")
+    write_table(unmatched_files(lines, landed), f"{out}/unmatched")
+    return landed
+
+
+def unmatched_journal_files(spark: SparkSession, root: str) -> DataFrame:
+    """Journal workbooks without a landed counterpart in a fresh landing
+    folder, matched by file stem."""
+    out = work_folder(spark, "journal_landing")
+    lines = InputTables(spark, root).journal_lines
+    return unmatched_files(lines.select("source_file"), read_table(spark, f"{out}/landed"))

@@ -35,3 +35,8 @@ def sf001():
 @pytest.fixture(scope="session")
 def odd():
     return os.path.join(data_dir(), "odd")
+
+
+@pytest.fixture(scope="session")
+def sf01():
+    return os.path.join(data_dir(), "sf0.1")
