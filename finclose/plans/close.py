@@ -10,11 +10,13 @@ so that an interrupted run resumes where it stopped.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from finclose.operators.dimensions import bounded_broadcast
 from finclose.operators.rates import rate_table
@@ -139,12 +141,15 @@ STAGES: tuple[tuple[str, str | None], ...] = (
 _LOG = "_committed_stages"
 
 
-def committed_stages(spark: SparkSession, out: str) -> set[str]:
-    """Stages a run in ``out`` has finished writing."""
+def committed_stages(spark: SparkSession, out: str) -> dict[str, str]:
+    """Stages a run in ``out`` has finished writing, with their schemas (JSON).
+
+    The schema is kept in the log because an empty partitioned stage leaves no
+    data file to read it from."""
     log = read_table(spark, f"{out}/{_LOG}")
     if log is None:
-        return set()
-    return {r["stage"] for r in log.select("stage").distinct().collect()}
+        return {}
+    return {r["stage"]: r["schema"] for r in log.select("stage", "schema").collect()}
 
 
 def _build_stage(name: str, close: MonthlyClose, read) -> DataFrame:
@@ -196,7 +201,7 @@ def run_monthly_close(spark: SparkSession, root: str, out: str, rules: Rules = D
     report = []
 
     def read(stage: str) -> DataFrame:
-        return spark.read.parquet(f"{out}/{stage}")
+        return spark.read.schema(T.StructType.fromJson(json.loads(done[stage]))).parquet(f"{out}/{stage}")
 
     for name, partition in STAGES:
         if name in done:
@@ -204,8 +209,10 @@ def run_monthly_close(spark: SparkSession, root: str, out: str, rules: Rules = D
         else:
             df = _build_stage(name, close, read)
             write_table(df, f"{out}/{name}", [partition] if partition else ())
-            log = spark.createDataFrame([(name, run_id)], "stage string, run_id string")
+            schema = df.schema.json()
+            log = spark.createDataFrame([(name, run_id, schema)], "stage string, run_id string, schema string")
             write_table(log, f"{out}/{_LOG}", mode="append")
+            done[name] = schema
             report.append((name, True))
         if stop_after == name:
             break

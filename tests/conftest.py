@@ -40,3 +40,8 @@ def odd():
 @pytest.fixture(scope="session")
 def sf01():
     return os.path.join(data_dir(), "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def sf0001():
+    return os.path.join(data_dir(), "sf0.001")
