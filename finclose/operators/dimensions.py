@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +29,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return df
 
 
+@contextmanager
+def broadcast_while_used(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Iterator[DataFrame]:
+    """``bounded_broadcast`` for the actions run inside the ``with`` block; the
+    cached rows are released when it ends, so repeated calls (one per stream
+    batch, say) do not pile up cached tables."""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield F.broadcast(cached) if cached.count() <= max_rows else df
+    finally:
+        cached.unpersist()
+
+
 def fixed_broadcast(df: DataFrame) -> DataFrame:
     """Broadcast a mapping table whose size does not grow with the facts
     (account map, rates, scope aliases)."""
