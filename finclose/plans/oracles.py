@@ -538,13 +538,18 @@ revalued_ledger AS (
 
 REVALUED_LEDGER_SQL = "WITH " + _REVALUED_LEDGER + "SELECT * FROM revalued_ledger"
 
-LEDGER_LITE_SQL = "WITH " + _REVALUED_LEDGER + r"""
-SELECT source, entry_kind, unit, account, flow, audit_id, partner, scope, currency, dim_le, dim_nu, period,
-       gl_account, profit_center, fx, conso_pct,
-       CAST(COALESCE(SUM(amount_lc), 0) AS DECIMAL(38, 6)) AS amount_lc, COALESCE(SUM(amount_eur), 0) AS amount_eur
-FROM revalued_ledger GROUP BY ALL
+_LEDGER_LITE = _REVALUED_LEDGER + r""",
+ledger_lite AS (
+    SELECT source, entry_kind, unit, account, flow, audit_id, partner, scope, currency, dim_le, dim_nu, period,
+           gl_account, profit_center, fx, conso_pct,
+           CAST(COALESCE(SUM(amount_lc), 0) AS DECIMAL(38, 6)) AS amount_lc,
+           COALESCE(SUM(amount_eur), 0) AS amount_eur
+    FROM revalued_ledger GROUP BY ALL
+)
 """
 
+LEDGER_LITE_SQL = "WITH " + _LEDGER_LITE + "SELECT * FROM ledger_lite"
+
 PROFIT_CENTER_LIST_SQL = "WITH " + _REVALUED_LEDGER + "SELECT DISTINCT unit, profit_center FROM revalued_ledger"
 
 REVALUATION_BY_CURRENCY_SQL = "WITH " + _REVALUED_LEDGER + r"""
@@ -553,6 +558,111 @@ FROM revalued_ledger WHERE entry_kind = 'Revaluation' GROUP BY ALL
 """
 
 
+def _period_grid(rows: str) -> str:
+    """CTEs over ``rows`` (a query over ledger_lite giving idx, period and
+    amount_eur): the sum per index value and period on the grid of every period
+    present among the rows (0 where an index value has none), and whether the
+    index value reaches 10 in absolute value in some period. Null index values
+    form a group of their own."""
+    return "WITH " + _LEDGER_LITE + f""",
+check_rows AS (SELECT * FROM ({rows}) WHERE period IS NOT NULL),
+check_periods AS (SELECT list(DISTINCT period) AS periods FROM check_rows),
+check_index AS (SELECT DISTINCT idx FROM check_rows),
+check_sums AS (SELECT idx, period, SUM(amount_eur) AS amount_eur FROM check_rows GROUP BY ALL),
+check_cells AS (SELECT idx, UNNEST((SELECT periods FROM check_periods)) AS period FROM check_index),
+check_grid AS (
+    SELECT c.idx, c.period, CAST(COALESCE(s.amount_eur, 0) AS DOUBLE) AS amount_eur
+    FROM check_cells c LEFT JOIN check_sums s ON s.idx IS NOT DISTINCT FROM c.idx AND s.period = c.period
+),
+check_summary AS (
+    SELECT idx, period, amount_eur, MAX(ABS(amount_eur)) OVER (PARTITION BY idx) >= 10 AS breach
+    FROM check_grid
+)
+"""
+
+
+def _summary_check(index: str, where: str = "TRUE") -> str:
+    rows = f"SELECT {index} AS idx, period, amount_eur FROM ledger_lite WHERE {where}"
+    return _period_grid(rows) + f"SELECT idx AS {index}, period, amount_eur, breach FROM check_summary"
+
+
+PERIOD_SUMMARY_SQL = _period_grid(
+    "SELECT COALESCE(unit, '') AS idx, period, amount_eur FROM ledger_lite"
+) + "SELECT idx AS index_value, period, amount_eur FROM check_summary"
+
+PERIOD_BREACHES_SQL = _period_grid(
+    "SELECT COALESCE(unit, '') AS idx, period, amount_eur FROM ledger_lite"
+) + "SELECT idx AS index_value, period, amount_eur FROM check_summary WHERE breach"
+
+CHECK_TRIAL_BALANCE_SQL = _summary_check("unit")
+
+CHECK_RESULT_ACCOUNTS_SQL = _summary_check("account", "regexp_full_match(account, 'R.{4}')")
+
+CHECK_BALANCE_ACCOUNTS_SQL = _summary_check("account", "regexp_full_match(account, '[AP].{4}')")
+
+# The financial result accounts that flow F28 movements should offset.
+_F28_ACCOUNTS = (
+    "'R6833600', 'R6871000', 'R6872000', 'R6873000', 'R6874000', 'R6875000', 'R6876000', "
+    "'R6876100', 'R6876200', 'R6876300', 'R6876900', 'R6878000', 'R6879000'"
+)
+
+CHECK_F28_OFFSET_SQL = _period_grid(
+    f"SELECT unit AS idx, period, amount_eur FROM ledger_lite WHERE account IN ({_F28_ACCOUNTS}) "
+    "UNION ALL SELECT unit AS idx, period, amount_eur FROM ledger_lite WHERE flow = 'F28'"
+) + "SELECT idx AS unit, period, amount_eur, breach FROM check_summary"
+
+CHECK_F45_NETS_SQL = "WITH " + _LEDGER_LITE + r"""
+SELECT period, CAST(COALESCE(SUM(amount_eur), 0) AS DOUBLE) AS amount_eur,
+       ABS(COALESCE(SUM(amount_eur), 0)) >= 10 AS breach
+FROM ledger_lite WHERE flow = 'F45' GROUP BY period
+"""
+
+CHECK_CONSOL_DIFFERENCES_SQL = _summary_check("scope", "source = 'Differences Consol' AND audit_id = '0LIA01'")
+
+CHECK_PACKAGE_DIFFERENCES_SQL = _summary_check("scope", "source = 'Differences'")
+
+
+def _sign_check(prefix: str, flow: str, wrong: str) -> str:
+    return "WITH " + _LEDGER_LITE + (
+        f"SELECT * FROM ledger_lite WHERE regexp_full_match(account, '{prefix}.{{5}}') "
+        f"AND flow = '{flow}' AND amount_eur {wrong} 0"
+    )
+
+
+CHECK_A42_SIGN_SQL = _sign_check("A42", "F20", "<")
+CHECK_A43_SIGN_SQL = _sign_check("A43", "F30", ">")
+CHECK_A44_SIGN_SQL = _sign_check("A44", "F32", ">")
+
+LEDGER_YTD_BALANCES_SQL = "WITH " + _LEDGER_LITE + r""",
+ytd_monthly AS (
+    SELECT scope, unit, account, flow, partner, period, SUM(amount_eur) AS amount_eur
+    FROM ledger_lite GROUP BY ALL
+),
+ytd_starts AS (
+    SELECT scope, unit, account, flow, partner, year(period) AS fiscal_year, MIN(period) AS first_month
+    FROM ytd_monthly GROUP BY ALL
+),
+ytd_months AS (
+    SELECT scope, unit, account, flow, partner, fiscal_year,
+           CAST(UNNEST(generate_series(first_month,
+                                       LEAST(make_date(fiscal_year, 12, 1), (SELECT MAX(period) FROM ledger_lite)),
+                                       INTERVAL 1 MONTH)) AS DATE) AS period
+    FROM ytd_starts
+),
+ytd_filled AS (
+    SELECT m.*, COALESCE(y.amount_eur, 0) AS amount_eur
+    FROM ytd_months m LEFT JOIN ytd_monthly y
+      ON y.scope IS NOT DISTINCT FROM m.scope AND y.unit IS NOT DISTINCT FROM m.unit
+     AND y.account IS NOT DISTINCT FROM m.account AND y.flow IS NOT DISTINCT FROM m.flow
+     AND y.partner IS NOT DISTINCT FROM m.partner AND y.period = m.period
+)
+SELECT scope, unit, account, flow, partner, period,
+       CAST(SUM(amount_eur) OVER (PARTITION BY scope, unit, account, flow, partner, fiscal_year
+                                  ORDER BY period ROWS UNBOUNDED PRECEDING) AS DOUBLE) AS ytd_eur
+FROM ytd_filled
+"""
+
+
 # Oracles by job name.
 ORACLES: dict[str, str] = {
     "group_extract_ytd": GROUP_EXTRACT_YTD_SQL,
@@ -576,4 +686,17 @@ ORACLES: dict[str, str] = {
     "ledger_lite": LEDGER_LITE_SQL,
     "profit_center_list": PROFIT_CENTER_LIST_SQL,
     "revaluation_by_currency": REVALUATION_BY_CURRENCY_SQL,
+    "period_summary": PERIOD_SUMMARY_SQL,
+    "period_breaches": PERIOD_BREACHES_SQL,
+    "check_trial_balance": CHECK_TRIAL_BALANCE_SQL,
+    "check_result_accounts": CHECK_RESULT_ACCOUNTS_SQL,
+    "check_balance_accounts": CHECK_BALANCE_ACCOUNTS_SQL,
+    "check_f28_offset": CHECK_F28_OFFSET_SQL,
+    "check_f45_nets": CHECK_F45_NETS_SQL,
+    "check_a42_sign": CHECK_A42_SIGN_SQL,
+    "check_a43_sign": CHECK_A43_SIGN_SQL,
+    "check_a44_sign": CHECK_A44_SIGN_SQL,
+    "check_consol_differences": CHECK_CONSOL_DIFFERENCES_SQL,
+    "check_package_differences": CHECK_PACKAGE_DIFFERENCES_SQL,
+    "ledger_ytd_balances": LEDGER_YTD_BALANCES_SQL,
 }
