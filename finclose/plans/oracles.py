@@ -663,6 +663,86 @@ FROM ytd_filled
 """
 
 
+# Currency views over the local and group ledgers.
+_CURRENCY_VIEWS = _REVALUED_LEDGER + r""",
+rate_table AS (""" + RATE_TABLE_SQL + r"""),
+fx_group AS (
+    SELECT g.scope, g.period, g.unit, g.account, g.flow, g.partner, g.audit_id, g.dim_le, g.dim_nu,
+           d.currency, g.amount_eur, r.rate_close,
+           CASE WHEN g.flow = 'F00' THEN r.rate_open WHEN g.flow = 'F80' THEN 0 ELSE r.rate_avg END AS fx
+    FROM group_monthly g
+    LEFT JOIN scope_dimension d ON d.unit = g.unit AND d.period = g.period
+    LEFT JOIN rate_table r ON r.currency = d.currency AND r.period = g.period
+),
+fx_local AS (
+    SELECT l.source, l.unit, l.account, l.flow, l.audit_id, l.partner, l.scope, l.period, d.currency,
+           CASE WHEN l.flow = 'F00' THEN r.rate_open WHEN l.flow = 'F80' THEN 0 ELSE r.rate_avg END AS fx,
+           CAST(l.amount_lc AS DOUBLE) AS amount_lc
+    FROM local_ledger l
+    LEFT JOIN scope_dimension d ON d.unit = l.unit AND d.period = l.period
+    LEFT JOIN rate_table r ON r.currency = d.currency AND r.period = l.period
+),
+fx_local_eur AS (SELECT *, CASE WHEN fx <> 0 THEN amount_lc / fx END AS amount_eur FROM fx_local),
+fx_differences AS (
+    SELECT 'Differences Consol' AS source, unit, account, flow, audit_id, partner, scope, period, currency,
+           CAST(NULL AS DOUBLE) AS fx, SUM(amount_lc) AS amount_lc, SUM(amount_eur) AS amount_eur
+    FROM (
+        SELECT unit, account, flow, audit_id, partner, scope, period, currency,
+               COALESCE(CAST(amount_eur AS DOUBLE) * fx, 0) AS amount_lc, COALESCE(CAST(amount_eur AS DOUBLE), 0) AS amount_eur
+        FROM fx_group
+        UNION ALL
+        SELECT unit, account, flow, audit_id, partner, scope, period, currency,
+               -COALESCE(amount_lc, 0), -COALESCE(amount_eur, 0)
+        FROM fx_local_eur
+    )
+    WHERE unit IS NOT NULL AND account IS NOT NULL AND flow IS NOT NULL AND audit_id IS NOT NULL
+      AND partner IS NOT NULL AND scope IS NOT NULL AND period IS NOT NULL AND currency IS NOT NULL
+    GROUP BY ALL
+)
+"""
+
+FLOW_RATE_FX_LEDGER_SQL = "WITH " + _CURRENCY_VIEWS + r"""
+SELECT source, unit, account, flow, audit_id, partner, scope, period, currency, fx, amount_lc, amount_eur
+FROM fx_local_eur
+UNION ALL
+SELECT * FROM fx_differences
+"""
+
+GROUP_IN_LOCAL_CURRENCY_SQL = "WITH " + _CURRENCY_VIEWS + r"""
+SELECT scope, period, unit, account, flow, partner, audit_id, dim_le, dim_nu, currency, fx, amount_eur,
+       CAST(amount_eur AS DOUBLE) * fx AS amount_lc, CAST(amount_eur AS DOUBLE) * rate_close AS closing_lc
+FROM fx_group
+"""
+
+MISSING_FX_RATES_SQL = "WITH " + _CURRENCY_VIEWS + r""",
+mf_booked AS (
+    SELECT d.currency, l.period, count(*) AS rows
+    FROM local_ledger l JOIN scope_dimension d ON d.unit = l.unit AND d.period = l.period
+    WHERE d.currency IS NOT NULL GROUP BY ALL
+),
+mf_months AS (
+    SELECT list(CAST(m AS DATE)) AS months
+    FROM (SELECT UNNEST(generate_series(DATE '2023-01-01', (SELECT max(period) FROM local_ledger),
+                                        INTERVAL 1 MONTH)) AS m)
+),
+mf_grid AS (
+    SELECT currency, UNNEST((SELECT months FROM mf_months)) AS period
+    FROM (SELECT DISTINCT currency FROM mf_booked)
+)
+SELECT g.currency, g.period, COALESCE(b.rows, 0) AS rows
+FROM mf_grid g LEFT JOIN mf_booked b ON b.currency = g.currency AND b.period = g.period
+WHERE NOT EXISTS (SELECT 1 FROM rate_table r WHERE r.currency = g.currency AND r.period = g.period
+                  AND r.rate_close IS NOT NULL AND r.rate_avg IS NOT NULL)
+"""
+
+# The as-of snapshots of the revalued ledger statement are the cumulative translation.
+CUMULATIVE_TRANSLATION_SQL = "WITH " + _REVALUED_LEDGER + r"""
+SELECT as_of, period, source, unit, account, flow, audit_id, partner, scope, currency, gl_account,
+       document_number, amount_lc, rate AS fx, eur AS amount_eur
+FROM snapshots
+"""
+
+
 # Oracles by job name.
 ORACLES: dict[str, str] = {
     "group_extract_ytd": GROUP_EXTRACT_YTD_SQL,
@@ -699,4 +779,8 @@ ORACLES: dict[str, str] = {
     "check_consol_differences": CHECK_CONSOL_DIFFERENCES_SQL,
     "check_package_differences": CHECK_PACKAGE_DIFFERENCES_SQL,
     "ledger_ytd_balances": LEDGER_YTD_BALANCES_SQL,
+    "flow_rate_fx_ledger": FLOW_RATE_FX_LEDGER_SQL,
+    "group_in_local_currency": GROUP_IN_LOCAL_CURRENCY_SQL,
+    "missing_fx_rates": MISSING_FX_RATES_SQL,
+    "cumulative_translation": CUMULATIVE_TRANSLATION_SQL,
 }

@@ -48,10 +48,33 @@ def rows_of_duckdb(con, sql, columns):
     return [tuple(_norm(row[i]) for i in idx) for row in rel.fetchall()]
 
 
+def _near(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=2e-4)
+    return x == y
+
+
+def _pair_near_rows(missing: Counter, extra: Counter) -> bool:
+    """Whether the rows left unmatched on each side pair up when floats may
+    differ by summation order (rounding to 4 places can split such values)."""
+    by_key: dict[tuple, list] = {}
+    for row in extra.elements():
+        by_key.setdefault(tuple(v for v in row if not isinstance(v, float)), []).append(row)
+    for row in missing.elements():
+        bucket = by_key.get(tuple(v for v in row if not isinstance(v, float)), [])
+        match = next((i for i, cand in enumerate(bucket) if all(map(_near, row, cand))), None)
+        if match is None:
+            return False
+        bucket.pop(match)
+    return True
+
+
 def assert_same_rows(actual, expected, label=""):
     a, e = Counter(actual), Counter(expected)
     if a == e:
         return
+    if len(actual) == len(expected) and _pair_near_rows(e - a, a - e):
+        return
     missing = list((e - a).elements())[:5]
     extra = list((a - e).elements())[:5]
     raise AssertionError(

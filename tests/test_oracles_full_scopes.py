@@ -10,7 +10,8 @@ from finclose.plans.oracles import ORACLES
 from helpers import assert_same_rows, duckdb_for, rows_of_duckdb, rows_of_spark
 
 
-@pytest.mark.parametrize("name", ["group_monthly_movements", "revalued_ledger", "units_without_currency"])
+@pytest.mark.parametrize("name", ["group_monthly_movements", "revalued_ledger", "units_without_currency",
+                                  "flow_rate_fx_ledger", "group_in_local_currency"])
 def test_group_side_matches_oracle(spark, sf01, name):
     df = getattr(jobs, name)(spark, sf01)
     columns = df.columns
