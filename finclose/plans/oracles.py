@@ -743,6 +743,53 @@ FROM snapshots
 """
 
 
+# Dimension audits.
+DIMENSION_KEY_UNIQUENESS_SQL = r"""
+WITH keyed AS (
+    SELECT 'account_map' AS dimension, COALESCE(gl_account, '') AS key_value,
+           to_json(struct_pack(gl_account, group_account)) AS row_value
+    FROM account_map
+    UNION ALL
+    SELECT 'scope',
+           COALESCE(unit_code, '') || '|' || COALESCE(strftime(
+               make_date(CAST(regexp_extract(source_file, '(^|/)([0-9]{4})-[0-9]{2}/', 2) AS INTEGER),
+                         CAST(regexp_extract(regexp_extract(source_file, '([^/]*)$', 1), '([0-9]+)M', 1) AS INTEGER),
+                         1), '%Y-%m-%d'), ''),
+           to_json(struct_pack(unit_code, unit_description, revised_method, revised_conso, revised_own_int,
+                               revised_fin_int, scope, d_cu))
+    FROM scope_lines
+    UNION ALL
+    SELECT 'company', COALESCE(sim_co, ''), to_json(struct_pack(sim_co, currency))
+    FROM company_currencies
+    UNION ALL
+    SELECT 'rates', COALESCE(currency, '') || '|' || COALESCE(strftime(period, '%Y-%m-%d'), ''),
+           to_json(struct_pack(scenario, currency, period, fx_rate_final, fx_rate_avg))
+    FROM fx_rates WHERE scenario IS DISTINCT FROM 'Budget'
+)
+SELECT dimension, key_value, count(*) AS occurrences, count(DISTINCT row_value) AS distinct_rows
+FROM keyed GROUP BY dimension, key_value HAVING count(*) > 1
+"""
+
+UNIT_SCOPE_CHANGES_SQL = "WITH " + _SCOPE_DIMENSION + r""",
+unit_states AS (
+    SELECT unit, period,
+           list_sort(list(DISTINCT struct_pack(scope := scope, method := method, currency := currency))) AS triples,
+           array_to_string(list_sort(list(DISTINCT COALESCE(scope, '') || '|' || COALESCE(method, '') || '|'
+                                               || COALESCE(currency, ''))), ';') AS state
+    FROM scope_dimension GROUP BY unit, period
+)
+SELECT s.unit, s.period, p.state AS prev_state, s.state AS new_state
+FROM unit_states s JOIN unit_states p ON p.unit = s.unit AND p.period = CAST(s.period - INTERVAL 1 MONTH AS DATE)
+WHERE s.triples IS DISTINCT FROM p.triples
+"""
+
+CHECK_RESULT_FLOW_SQL = "WITH " + _ENRICHED_JOURNAL + r"""
+SELECT source_file, count(DISTINCT flow) AS flows
+FROM enriched_journal WHERE starts_with(account, 'R') AND flow IS NOT NULL
+GROUP BY source_file HAVING count(DISTINCT flow) > 1
+"""
+
+
 # Oracles by job name.
 ORACLES: dict[str, str] = {
     "group_extract_ytd": GROUP_EXTRACT_YTD_SQL,
@@ -783,4 +830,7 @@ ORACLES: dict[str, str] = {
     "group_in_local_currency": GROUP_IN_LOCAL_CURRENCY_SQL,
     "missing_fx_rates": MISSING_FX_RATES_SQL,
     "cumulative_translation": CUMULATIVE_TRANSLATION_SQL,
+    "dimension_key_uniqueness": DIMENSION_KEY_UNIQUENESS_SQL,
+    "unit_scope_changes": UNIT_SCOPE_CHANGES_SQL,
+    "check_result_flow": CHECK_RESULT_FLOW_SQL,
 }
