@@ -790,6 +790,74 @@ GROUP BY source_file HAVING count(DISTINCT flow) > 1
 """
 
 
+_AUDITED = ("unit", "account", "flow", "audit_id", "partner", "scope", "period", "currency")
+
+
+def _null_counts(input_name: str, table: str, columns) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{input_name}' AS input, '{c}' AS column, count(*) - count({c}) AS nulls, count(*) AS rows "
+        f"FROM {table}"
+        for c in columns
+    )
+
+
+NULL_AUDIT_SQL = "WITH " + _CURRENCY_VIEWS + r""",
+na_group AS (
+    SELECT g.* EXCLUDE (currency), d.currency
+    FROM (SELECT *, NULL AS currency FROM group_monthly) g
+    LEFT JOIN scope_dimension d ON d.unit = g.unit AND d.period = g.period
+),
+na_rates AS (
+    SELECT currency, period, max(rate_close) AS rate_close, max(rate_avg) AS rate_avg FROM rate_table GROUP BY ALL
+),
+na_local AS (
+    SELECT l.* EXCLUDE (currency), d.currency,
+           CASE WHEN l.account IS NULL OR starts_with(l.account, 'R') THEN r.rate_avg ELSE r.rate_close END AS fx
+    FROM local_ledger l
+    LEFT JOIN scope_dimension d ON d.unit = l.unit AND d.period = l.period
+    LEFT JOIN na_rates r ON r.currency = d.currency AND r.period = l.period
+)
+""" + _null_counts("group", "na_group", _AUDITED) + " UNION ALL " + _null_counts("local", "na_local", _AUDITED + ("fx",))
+
+CUMULATIVE_RECONCILIATION_SQL = "WITH " + _REVALUED_LEDGER + r""",
+cr_translated AS (
+    SELECT as_of, source, unit, account, flow, audit_id, partner, scope, period, currency,
+           '-' AS dim_le, '-' AS dim_nu, eur AS amount_eur
+    FROM snapshots
+),
+cr_group AS (
+    SELECT g.unit, g.account, g.flow, g.audit_id, g.partner, g.scope, g.period, d.currency,
+           COALESCE(g.dim_le, '-') AS dim_le, COALESCE(g.dim_nu, '-') AS dim_nu,
+           CAST(g.amount_eur AS DOUBLE) AS amount_eur
+    FROM group_monthly g LEFT JOIN scope_dimension d ON d.unit = g.unit AND d.period = g.period
+    WHERE g.period <= (SELECT last FROM last_local)
+),
+cr_group_as_of AS (
+    SELECT *, CAST(UNNEST(generate_series(period, LEAST(make_date(year(period), 12, 1), (SELECT last FROM last_local)),
+                                          INTERVAL 1 MONTH)) AS DATE) AS as_of
+    FROM cr_group
+),
+cr_differences AS (
+    SELECT as_of, 'Differences Consol' AS source, unit, account, flow, audit_id, partner, scope, period, currency,
+           dim_le, dim_nu, COALESCE(SUM(amount_eur), 0) AS amount_eur
+    FROM (
+        SELECT as_of, unit, account, flow, audit_id, partner, scope, period, currency, dim_le, dim_nu, amount_eur
+        FROM cr_group_as_of
+        UNION ALL
+        SELECT as_of, unit, account, flow, audit_id, partner, scope, period, currency, dim_le, dim_nu,
+               -COALESCE(amount_eur, 0)
+        FROM cr_translated
+    )
+    WHERE unit IS NOT NULL AND account IS NOT NULL AND flow IS NOT NULL AND audit_id IS NOT NULL
+      AND partner IS NOT NULL AND scope IS NOT NULL AND period IS NOT NULL AND currency IS NOT NULL
+    GROUP BY ALL
+)
+SELECT * FROM cr_translated
+UNION ALL
+SELECT * FROM cr_differences
+"""
+
+
 # Oracles by job name.
 ORACLES: dict[str, str] = {
     "group_extract_ytd": GROUP_EXTRACT_YTD_SQL,
@@ -833,4 +901,6 @@ ORACLES: dict[str, str] = {
     "dimension_key_uniqueness": DIMENSION_KEY_UNIQUENESS_SQL,
     "unit_scope_changes": UNIT_SCOPE_CHANGES_SQL,
     "check_result_flow": CHECK_RESULT_FLOW_SQL,
+    "null_audit": NULL_AUDIT_SQL,
+    "cumulative_reconciliation": CUMULATIVE_RECONCILIATION_SQL,
 }
