@@ -858,6 +858,22 @@ SELECT * FROM cr_differences
 """
 
 
+# The close's summary table: every summary check under its name, index value as text.
+CLOSE_CHECKS_SQL = " UNION ALL ".join(
+    f'SELECT \'{name}\' AS "check", CAST({index} AS VARCHAR) AS index_value, period, amount_eur, breach '
+    f"FROM ({sql})"
+    for name, index, sql in (
+        ("check_trial_balance", "unit", CHECK_TRIAL_BALANCE_SQL),
+        ("check_result_accounts", "account", CHECK_RESULT_ACCOUNTS_SQL),
+        ("check_balance_accounts", "account", CHECK_BALANCE_ACCOUNTS_SQL),
+        ("check_f28_offset", "unit", CHECK_F28_OFFSET_SQL),
+        ("check_f45_nets", "NULL", CHECK_F45_NETS_SQL),
+        ("check_consol_differences", "scope", CHECK_CONSOL_DIFFERENCES_SQL),
+        ("check_package_differences", "scope", CHECK_PACKAGE_DIFFERENCES_SQL),
+    )
+)
+
+
 # Oracles by job name.
 ORACLES: dict[str, str] = {
     "group_extract_ytd": GROUP_EXTRACT_YTD_SQL,
@@ -903,4 +919,5 @@ ORACLES: dict[str, str] = {
     "check_result_flow": CHECK_RESULT_FLOW_SQL,
     "null_audit": NULL_AUDIT_SQL,
     "cumulative_reconciliation": CUMULATIVE_RECONCILIATION_SQL,
+    "close_checks": CLOSE_CHECKS_SQL,
 }
