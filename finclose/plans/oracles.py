@@ -874,6 +874,12 @@ CLOSE_CHECKS_SQL = " UNION ALL ".join(
 )
 
 
+# Booking the latest local month alone gives the full ledger's rows of that month.
+REVALUED_LEDGER_MONTH_APPEND_SQL = "WITH " + _REVALUED_LEDGER + r"""
+SELECT * FROM revalued_ledger WHERE period = (SELECT last FROM last_local)
+"""
+
+
 # Oracles by job name.
 ORACLES: dict[str, str] = {
     "group_extract_ytd": GROUP_EXTRACT_YTD_SQL,
@@ -920,4 +926,5 @@ ORACLES: dict[str, str] = {
     "null_audit": NULL_AUDIT_SQL,
     "cumulative_reconciliation": CUMULATIVE_RECONCILIATION_SQL,
     "close_checks": CLOSE_CHECKS_SQL,
+    "revalued_ledger_month_append": REVALUED_LEDGER_MONTH_APPEND_SQL,
 }
