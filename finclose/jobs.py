@@ -283,6 +283,13 @@ def check_package_differences(spark: SparkSession, root: str) -> DataFrame:
     return checks.check_package_differences(_close(spark, root).ledger_lite, R)
 
 
+def intercompany_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and pair of group units, their EUR positions against each
+    other and the net that elimination needs to be zero."""
+    c = _close(spark, root)
+    return checks.intercompany_balance(c.ledger_lite, c.scope_dimension, R)
+
+
 def close_checks(spark: SparkSession, root: str) -> DataFrame:
     """All checks of the close: the summary table is written partitioned by
     check and the sign-check rows to a second table; returns the summary."""

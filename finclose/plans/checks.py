@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finclose.functions.codes import joined_text
+from finclose.operators.dimensions import bounded_broadcast
 from finclose.operators.summary import period_grid
 from finclose.rules import Rules
 
@@ -141,3 +142,37 @@ def close_check_exceptions(lite: DataFrame, rules: Rules) -> DataFrame:
         part = sign_check(lite, prefix, flow, sign).select(F.lit(name).alias("check"), *lite.columns)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def intercompany_balance(lite: DataFrame, scope_dimension: DataFrame, rules: Rules) -> DataFrame:
+    """Per month and pair of group units, the EUR each books against the other
+    and their net, which must be zero for the pair to eliminate on
+    consolidation; ``breach`` flags a net at or above the threshold.
+
+    A row counts when its partner is a unit of the scope dimension in that
+    month and not the unit itself; the pair is (lower code, higher code). One
+    aggregation with map-side partial sums: no self-join, and a pair holding a
+    large share of the rows costs one partial sum per task. The units by month
+    are broadcast behind a size check.
+    """
+    units = bounded_broadcast(scope_dimension.select(
+        F.col("unit").alias("_partner"), F.col("period").alias("_period")
+    ).distinct())
+    rows = lite.filter(F.col("unit").isNotNull() & F.col("partner").isNotNull()
+                       & (F.col("unit") != F.col("partner")))
+    internal = rows.join(
+        units, (rows["partner"] == units["_partner"]) & (rows["period"] == units["_period"]), "left_semi"
+    ).select(
+        F.least("unit", "partner").alias("unit_a"), F.greatest("unit", "partner").alias("unit_b"),
+        "period", "unit", "amount_eur",
+    )
+    amount = F.col("amount_eur").cast("double")
+    sums = internal.groupBy("unit_a", "unit_b", "period").agg(
+        F.coalesce(F.sum(F.when(F.col("unit") == F.col("unit_a"), amount)), F.lit(0.0)).alias("a_against_b"),
+        F.coalesce(F.sum(F.when(F.col("unit") == F.col("unit_b"), amount)), F.lit(0.0)).alias("b_against_a"),
+    )
+    net = F.col("a_against_b") + F.col("b_against_a")
+    return sums.select(
+        "unit_a", "unit_b", "period", "a_against_b", "b_against_a", net.alias("net_eur"),
+        (F.abs(net) >= F.lit(rules.breach_threshold)).alias("breach"),
+    )

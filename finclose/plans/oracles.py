@@ -880,6 +880,27 @@ SELECT * FROM revalued_ledger WHERE period = (SELECT last FROM last_local)
 """
 
 
+INTERCOMPANY_BALANCE_SQL = "WITH " + _LEDGER_LITE + r""",
+ic_units AS (SELECT DISTINCT unit, period FROM scope_dimension),
+ic_rows AS (
+    SELECT least(l.unit, l.partner) AS unit_a, greatest(l.unit, l.partner) AS unit_b, l.period, l.unit,
+           CAST(l.amount_eur AS DOUBLE) AS amount_eur
+    FROM ledger_lite l
+    WHERE l.unit IS NOT NULL AND l.partner IS NOT NULL AND l.unit <> l.partner
+      AND EXISTS (SELECT 1 FROM ic_units u WHERE u.unit = l.partner AND u.period = l.period)
+),
+ic_sums AS (
+    SELECT unit_a, unit_b, period,
+           COALESCE(SUM(CASE WHEN unit = unit_a THEN amount_eur END), 0) AS a_against_b,
+           COALESCE(SUM(CASE WHEN unit = unit_b THEN amount_eur END), 0) AS b_against_a
+    FROM ic_rows GROUP BY unit_a, unit_b, period
+)
+SELECT unit_a, unit_b, period, a_against_b, b_against_a, a_against_b + b_against_a AS net_eur,
+       abs(a_against_b + b_against_a) >= 10 AS breach
+FROM ic_sums
+"""
+
+
 # Oracles by job name.
 ORACLES: dict[str, str] = {
     "group_extract_ytd": GROUP_EXTRACT_YTD_SQL,
@@ -927,4 +948,5 @@ ORACLES: dict[str, str] = {
     "cumulative_reconciliation": CUMULATIVE_RECONCILIATION_SQL,
     "close_checks": CLOSE_CHECKS_SQL,
     "revalued_ledger_month_append": REVALUED_LEDGER_MONTH_APPEND_SQL,
+    "intercompany_balance": INTERCOMPANY_BALANCE_SQL,
 }

@@ -249,3 +249,37 @@ def test_thresholds(spark):
     ]
     summary = checks.period_summary(lite, ["unit"]).collect()
     assert ("u3", 2, 0.0) in {(r.index_value, r.period.month, r.amount_eur) for r in summary}
+
+
+def test_intercompany_balance_against_brute_force(spark):
+    # Made-up units u1..u3 in January and February; u3 joins the group in February.
+    dims = spark.createDataFrame(
+        [(u, D(2024, m, 1)) for u in ("u1", "u2") for m in (1, 2)] + [("u3", D(2024, 2, 1))],
+        "unit string, period date",
+    )
+    rows = [
+        ("u1", "u2", D(2024, 1, 1), 100.0), ("u2", "u1", D(2024, 1, 1), -100.0),
+        ("u1", "u2", D(2024, 2, 1), 50.0), ("u1", "u2", D(2024, 2, 1), 50.0),  # repeated row
+        ("u2", "u1", D(2024, 2, 1), -80.0),
+        ("u3", "u1", D(2024, 1, 1), 7.0),  # u1 is a unit, so this counts for (u1, u3)
+        ("u1", "u3", D(2024, 1, 1), 5.0),  # u3 is not a unit in January
+        ("u1", "u3", D(2024, 2, 1), 12.0), ("u3", "u1", D(2024, 2, 1), None),
+        ("u1", None, D(2024, 1, 1), 9.0), ("u1", "u1", D(2024, 1, 1), 4.0), ("u2", "S9999", D(2024, 1, 1), 3.0),
+        (None, "u2", D(2024, 2, 1), 1.0),
+    ]
+    lite = spark.createDataFrame(rows, "unit string, partner string, period date, amount_eur double")
+    got = {
+        (r.unit_a, r.unit_b, r.period.month): (r.a_against_b, r.b_against_a, r.net_eur, r.breach)
+        for r in checks.intercompany_balance(lite, dims, R).collect()
+    }
+    members = {(r.unit, r.period) for r in dims.collect()}
+    want: dict = {}
+    for unit, partner, period, amount in rows:
+        if unit is None or partner is None or unit == partner or (partner, period) not in members:
+            continue
+        a, b = sorted((unit, partner))
+        sums = want.setdefault((a, b, period.month), [0.0, 0.0])
+        sums[0 if unit == a else 1] += amount or 0.0
+    want = {k: (x, y, x + y, abs(x + y) >= R.breach_threshold) for k, (x, y) in want.items()}
+    assert got == want
+    assert got[("u1", "u2", 2)] == (100.0, -80.0, 20.0, True)

@@ -12,7 +12,7 @@ from helpers import assert_same_rows, duckdb_for, rows_of_duckdb, rows_of_spark
 
 @pytest.mark.parametrize("name", ["group_monthly_movements", "revalued_ledger", "units_without_currency",
                                   "flow_rate_fx_ledger", "group_in_local_currency", "null_audit",
-                                  "revalued_ledger_month_append"])
+                                  "revalued_ledger_month_append", "intercompany_balance"])
 def test_group_side_matches_oracle(spark, sf01, name):
     df = getattr(jobs, name)(spark, sf01)
     columns = df.columns
