@@ -43,3 +43,18 @@ def test_revaluation_plan_size_does_not_depend_on_months(spark, sf001):
                                          close.rates, R, last=last)
         sizes.append(len(_plan(df).splitlines()))
     assert sizes[0] == sizes[1]
+
+
+def test_landing_and_intercompany_joins_are_broadcast(spark, sf001):
+    from finclose.operators.dimensions import broadcast_while_used
+    from finclose.plans import checks
+    from finclose.sources.landing import conform_journal_files, file_flags
+    from finclose.sources.tables import InputTables
+
+    lines = InputTables(spark, sf001).journal_lines
+    with broadcast_while_used(file_flags(lines)) as flags:
+        plan = _plan(conform_journal_files(lines, flags))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    close = MonthlyClose(spark, sf001, materialize=False)
+    plan = _plan(checks.intercompany_balance(close.ledger_lite, close.scope_dimension, R))
+    assert "LeftSemi" in plan and "SortMergeJoin" not in plan
