@@ -4,8 +4,12 @@ holds ``<table>.parquet`` and applies one operator to a whole table."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from finclose.llm.boilerplate import drop_boilerplate
 from finclose.llm.jaccard_join import jaccard_components
+from finclose.llm.licenses import scan_licenses
+from finclose.llm.quality_rules import quality_verdicts
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -15,3 +19,29 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Documents grouped by near copies: four-word shingles, 85 % similar."""
     return jaccard_components(_table(spark, root, "documents"), shingle_words=4, percent=85)
+
+
+def quality_rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of every document and whether it passes the quality rules."""
+    base = F.array_contains("failed", "too_short") | F.array_contains("failed", "repeats_itself")
+    return quality_verdicts(_table(spark, root, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base.alias("base_failed"), "kept", "failed")
+
+
+def license_detections(spark: SparkSession, root: str) -> DataFrame:
+    """License phrases and signatures of every document, with their labels."""
+    def labels(*arrays):
+        names = F.array_distinct(F.flatten(F.array(*(F.transform(a, lambda d: d["label"]) for a in arrays))))
+        return F.array_join(F.array_sort(names), ",")
+
+    best = F.array_max(F.transform(F.concat("phrases", "detections"), lambda d: d["score"]))
+    starts = F.transform("phrases", lambda d: d["first"].cast("bigint"))
+    return scan_licenses(_table(spark, root, "documents")).select(
+        "doc_id", "n_words", F.size("phrases").cast("bigint").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels("phrases").alias("base_labels"), labels("phrases", "detections").alias("labels"),
+        F.coalesce(best, F.lit(0.0)).alias("score"), "detections")
+
+
+def pages_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's text without lines that its site repeats."""
+    return drop_boilerplate(_table(spark, root, "pages"))
