@@ -3,13 +3,18 @@ holds ``<table>.parquet`` and applies one operator to a whole table."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finclose.llm.boilerplate import drop_boilerplate
 from finclose.llm.jaccard_join import jaccard_components
+from finclose.llm.katz import score_texts
 from finclose.llm.licenses import scan_licenses
 from finclose.llm.quality_rules import quality_verdicts
+from finclose.llm.tables import work_folder
+from finclose.llm.token_files import read_documents, write_tokens
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -45,3 +50,21 @@ def license_detections(spark: SparkSession, root: str) -> DataFrame:
 def pages_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     """Every page's text without lines that its site repeats."""
     return drop_boilerplate(_table(spark, root, "pages"))
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Writes all documents as packed token files and reads them back: where each
+    document's ids start, how many there are, and their checksum."""
+    path = work_folder(spark, "tokens")
+    write_tokens(_table(spark, root, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
+    return read_documents(spark, path)
+
+
+def _id_bucket(buckets: int):
+    """Documents dealt into equal buckets by their id."""
+    return F.crc32(F.col("doc_id").cast("string")) % buckets
+
+
+def text_log_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Every document scored by a language model learnt from four fifths of them."""
+    return score_texts(_table(spark, root, "documents"), held_out=_id_bucket(5) == 1)
