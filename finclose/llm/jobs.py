@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finclose.llm.boilerplate import drop_boilerplate
+from finclose.llm.decontamination import find_leaks
 from finclose.llm.jaccard_join import jaccard_components
 from finclose.llm.katz import score_texts
 from finclose.llm.licenses import scan_licenses
+from finclose.llm.line_crf import learn, score_quality
 from finclose.llm.quality_rules import quality_verdicts
+from finclose.llm.source_mix import mix_sources
 from finclose.llm.tables import work_folder
 from finclose.llm.token_files import read_documents, write_tokens
 
@@ -68,3 +71,23 @@ def _id_bucket(buckets: int):
 def text_log_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """Every document scored by a language model learnt from four fifths of them."""
     return score_texts(_table(spark, root, "documents"), held_out=_id_bucket(5) == 1)
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item, word for word or reworded."""
+    return find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """How often each document enters a mix of one and a half times the corpus, with
+    sources weighing 5, 2 and 1 in turn."""
+    return mix_sources(_table(spark, root, "documents"), F.array("source")).select(
+        "doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.col("mix.copies")).alias("taken"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality score, learnt from labels of three quarters of them."""
+    docs, held_out = _table(spark, root, "documents"), _id_bucket(4) == 2
+    chain = learn(docs, _table(spark, root, "labels").filter(~held_out))
+    return score_quality(docs, chain).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

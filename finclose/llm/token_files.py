@@ -31,7 +31,9 @@ _BLOCKS = ("shard int, start bigint, doc_ids array<bigint>, offsets array<bigint
 # A piece is a word with the blanks before it. Byte-level BPE never merges across the
 # place where a blank follows a word, so a text's ids are those of its pieces in a row.
 _PIECE = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
-_RARE_BLANKS = re.compile("[\x1c-\x1f\x85\xa0 ᠎ -‏ -  -⁤　﻿]")
+# Other blanks, and characters that some tools count as blank: such texts are encoded whole.
+_RARE_BLANKS = re.compile("[%s]" % "".join(map(chr, (
+    *range(0x1C, 0x20), 0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x2010), 0x2028, 0x2029, 0x202F, 0x205F, 0x2060, 0x3000, 0xFEFF))))
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:

@@ -4,8 +4,8 @@ Texts arrive in Arrow batches. Their UTF-8 bytes are hashed in place, a chunk of
 documents at a time, so that no Python object is made for a word and the memory
 in use is bounded by the chunk size or by the longest single text.
 
-Words are runs of bytes other than the ASCII blanks (space and 0x09 to 0x0D),
-with A-Z lower-cased. A null text has no words.
+Words are runs of bytes other than the ASCII blanks (space and 0x09 to 0x0D), or
+other than all of ASCII but letters and digits, with A-Z lower-cased. A null text has no words.
 """
 
 from __future__ import annotations
@@ -21,15 +21,16 @@ _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 3
 
 
-def _byte_values() -> np.ndarray:
-    """A random odd value for each byte, equal for both cases of a letter; 0 for blanks."""
+def byte_values(separators: bytes) -> np.ndarray:
+    """A random odd value for each byte, equal for both cases of a letter; 0 for separators."""
     values = np.random.default_rng(20240101).integers(0, 1 << 63, 256, dtype=_U) * _U(2) + _U(1)
     values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
-    values[[0x20, *range(0x09, 0x0E)]] = 0
+    values[list(separators)] = 0
     return values
 
 
-_VALUES = _byte_values()
+BLANK_SEPARATED = byte_values(b" \t\n\x0b\x0c\r")
+PUNCTUATION_SEPARATED = byte_values(bytes(b for b in range(128) if not chr(b).isalnum()))
 _powers = {"up": np.ones(1, _U), "down": np.ones(1, _U)}
 
 
@@ -75,13 +76,14 @@ def chunks(offsets: np.ndarray, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tupl
         first = last
 
 
-def word_hashes(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def word_hashes(texts: pa.Array, table: np.ndarray = BLANK_SEPARATED) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """For each chunk of texts ``[first, last)``: the hashes of their words in
-    order, and the offsets that separate the texts' words."""
+    order, and the offsets that separate the texts' words. ``table`` says which
+    bytes separate words."""
     data, offsets = text_buffers(texts)
     for first, last in chunks(offsets):
         base = offsets[first]
-        values = _VALUES[data[base:offsets[last]]]
+        values = table[data[base:offsets[last]]]
         inside = values != 0
         starts = inside.copy()
         starts[1:] &= ~inside[:-1]
