@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_IDS = 1 << 17
-_CACHED_PIECES = 500_000
+_CACHED_PIECES = 800_000
 _BLOCKS = ("shard int, start bigint, doc_ids array<bigint>, offsets array<bigint>, bits int, packed binary")
 
 # A piece is a word with the blanks before it. Byte-level BPE never merges across the
@@ -64,24 +64,37 @@ class PieceEncoder:
         from tokenizers import Tokenizer
         self.tokenizer, self.known = Tokenizer.from_str(tokenizer_json), {}
         self.by_pieces = '"type":"ByteLevel"' in re.sub(r"\s", "", tokenizer_json[:5000]) and self.tokenizer.normalizer is None
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        # In byte-level vocabularies a token has one character for each byte it stands for.
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.token_bytes = np.zeros(max(vocabulary.values(), default=-1) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Remembers the ids of ``pieces``. Those that begin with a blank and end with a
+        word can stand in one text, which is cut again where their bytes end."""
+        joined = [p for p in pieces if p[0] in " \t\n\x0b\x0c\r" and p[-1] not in " \t\n\x0b\x0c\r"]
+        alone = list(set(pieces).difference(joined))
+        self.known.update(zip(alone, (ids.tobytes() for ids in self._encode(alone))))
+        for at in range(0, len(joined), 2000):
+            some = joined[at:at + 2000]
+            ids = self._encode(["".join(some)])[0]
+            ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum([len(p.encode()) for p in some])) + 1
+            data, cuts = ids.tobytes(), (4 * np.concatenate([[0], ends])).tolist()
+            self.known.update(zip(some, (data[a:b] for a, b in zip(cuts, cuts[1:]))))
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        for text in texts:
-            if not self.by_pieces or _RARE_BLANKS.search(text):
-                yield self._encode([text])[0]
-                continue
-            pieces = _PIECE.findall(text)
-            missing = list(set(pieces).difference(self.known))
-            if missing:
-                if len(self.known) + len(missing) > _CACHED_PIECES:
-                    self.known.clear()
-                    missing = list(set(pieces))
-                self.known.update(zip(missing, self._encode(missing)))
-            yield b"".join(map(self.known.__getitem__, pieces))
+        split = [_PIECE.findall(text) if self.by_pieces and not _RARE_BLANKS.search(text) else None for text in texts]
+        missing = set().union(*filter(None, split)).difference(self.known)
+        if len(self.known) + len(missing) > _CACHED_PIECES:
+            self.known.clear()
+            missing = set().union(*filter(None, split))
+        self._learn(list(missing))
+        for text, pieces in zip(texts, split):
+            yield self._encode([text])[0].tobytes() if pieces is None else b"".join(map(self.known.__getitem__, pieces))
 
 
 _encoders: dict[int, PieceEncoder] = {}
@@ -126,7 +139,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
         for batch in batches:
             for at in range(0, len(batch), 100):
                 some = batch.slice(at, 100)
-                texts = (text or "" for text in some.column("text").to_pylist())
+                texts = [text or "" for text in some.column("text").to_pylist()]
                 for doc_id, encoded in zip(some.column("doc_id").to_pylist(), encoder(texts)):
                     ids.append(doc_id)
                     parts.append(encoded + end)
