@@ -15,36 +15,39 @@ _PAIRS_AT_ONCE = 1 << 16
 
 
 class _Level:
-    def __init__(self, slots, sizes, tops, last):
-        self.first_slot, self.last_slot = slots
-        self.least_size, self.tops, self.last = sizes, tops, last
+    """Nodes of one height: ranges of slot, size and label, largest counts, last row."""
 
+    def __init__(self, slots, sizes, labels, tops, last):
+        self.slots, self.sizes, self.labels, self.tops, self.last = slots, sizes, labels, tops, last
 
-def _pack(slot_lo, slot_hi, sizes, tops, last) -> _Level:
-    starts = np.arange(0, len(sizes), FANOUT)
-    ends = np.minimum(starts + FANOUT, len(sizes)) - 1
-    return _Level((slot_lo[starts], slot_hi[ends]), np.minimum.reduceat(sizes, starts),
-                  np.maximum.reduceat(tops, starts, axis=0), last[ends])
+    def above(self) -> _Level:
+        starts = np.arange(0, len(self.last), FANOUT)
+
+        def ranges(pair):
+            return np.minimum.reduceat(pair[0], starts), np.maximum.reduceat(pair[1], starts)
+
+        ends = np.minimum(starts + FANOUT, len(self.last)) - 1
+        return _Level(ranges(self.slots), ranges(self.sizes), ranges(self.labels),
+                      np.maximum.reduceat(self.tops, starts, axis=0), self.last[ends])
 
 
 def overlap_pairs(slots: np.ndarray, sizes: np.ndarray, labels: np.ndarray, points: np.ndarray,
-                  percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all pairs that share a slot, differ in label, and whose bound
-    allows ``100 * intersection >= percent * union``.
+                  percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All pairs of rows that share a slot, differ in label, and whose bound allows
+    ``100 * intersection >= percent * union``: both positions, and the bound.
 
-    Rows must be sorted by slot and, within it, by size. ``slots`` is the tree's
-    first dimension, an exact one; the other dimensions are the counts.
+    Rows must be sorted by slot. ``slots`` is the tree's first dimension, an exact
+    one; the other dimensions are the counts. Rows of one label are best kept
+    together within a slot, since a query skips nodes that hold its own label only.
     """
+    nothing = np.zeros(0, np.int64)
+    found = [(nothing, nothing, nothing)]
     count = len(slots)
-    if count < 2:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    levels = [_Level((slots, slots), sizes, points, np.arange(count))]
+    levels = [_Level((slots, slots), (sizes, sizes), (labels, labels), points, np.arange(count))]
     while len(levels[-1].last) > FANOUT:
-        below = levels[-1]
-        levels.append(_pack(below.first_slot, below.last_slot, below.least_size, below.tops, below.last))
-    found = []
-    todo = [(len(levels) - 1, np.repeat(np.arange(count), len(levels[-1].last)),
-             np.tile(np.arange(len(levels[-1].last)), count))]
+        levels.append(levels[-1].above())
+    width = len(levels[-1].last)
+    todo = [(len(levels) - 1, np.repeat(np.arange(count), width), np.tile(np.arange(width), count))]
     while todo:
         depth, query, node = todo.pop()
         if len(query) > _PAIRS_AT_ONCE:
@@ -52,21 +55,18 @@ def overlap_pairs(slots: np.ndarray, sizes: np.ndarray, labels: np.ndarray, poin
             todo += [(depth, query[:half], node[:half]), (depth, query[half:], node[half:])]
             continue
         level = levels[depth]
-        keep = ((level.last[node] > query) & (level.first_slot[node] <= slots[query])
-                & (level.last_slot[node] >= slots[query])
-                & (percent * level.least_size[node] <= 100 * sizes[query]))
-        if depth == 0:
-            keep &= labels[node] != labels[query]
+        keep = (level.last[node] > query) & (level.slots[0][node] <= slots[query]) & (level.slots[1][node] >= slots[query])
+        query, node = query[keep], node[keep]
+        keep = ((level.labels[0][node] != labels[query]) | (level.labels[1][node] != labels[query])) & (
+            percent * level.sizes[0][node] <= 100 * sizes[query]) & (percent * sizes[query] <= 100 * level.sizes[1][node])
         query, node = query[keep], node[keep]
-        bound = np.minimum(points[query], level.tops[node]).sum(axis=1)
-        keep = (100 + percent) * bound >= percent * (sizes[query] + level.least_size[node])
+        bound = np.minimum(points[query], level.tops[node]).sum(axis=1, dtype=np.int64)
+        keep = (100 + percent) * bound >= percent * (sizes[query] + level.sizes[0][node])
         query, node = query[keep], node[keep]
         if depth == 0:
-            found.append((query, node))
+            found.append((query, node, bound[keep]))
         elif len(query):
             children = node[:, None] * FANOUT + np.arange(FANOUT)
             inside = children < len(levels[depth - 1].last)
             todo.append((depth - 1, np.repeat(query, FANOUT)[inside.ravel()], children[inside]))
-    if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return np.concatenate([q for q, _ in found]), np.concatenate([n for _, n in found])
+    return tuple(np.concatenate(column) for column in zip(*found))

@@ -13,8 +13,9 @@ before only save comparisons and lose no link:
 4. The shingle sets of the pairs left are intersected.
 
 Groups of near copies would make a pair of any two members. They are first
-linked through the smallest member under a shared min-hash, so that step 3
-meets only pairs that could still connect two components.
+linked through the smallest member under a shared min-hash, then each node with
+its most promising partner in another component, so that the search for all
+remaining pairs meets only those that could still connect two components.
 """
 
 from __future__ import annotations
@@ -136,30 +137,48 @@ def _min_hash_pairs(nodes: DataFrame, percent: int) -> DataFrame:
             .select(F.col("f.node").alias("a"), F.col("node").alias("b")).distinct())
 
 
-def _tree_pairs(nodes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes of different components that share a rare shingle and whose
-    count vectors allow enough overlap, with the other node's component."""
+def _shared_rare(nodes: DataFrame) -> DataFrame:
+    """The rare shingles (``key``) that several nodes have, with those nodes."""
+    rare = nodes.select("node", F.explode("rarest").alias("key"))
+    shared = stored(rare.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key"), "shared")
+    return rare.join(small_or_not(shared), "key")
+
+
+def _nearest(i: np.ndarray, j: np.ndarray, bound: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row in any pair, the pair that can be the most similar."""
+    i, j, bound = np.concatenate([i, j]), np.concatenate([j, i]), np.concatenate([bound, bound])
+    order = np.lexsort((-bound / (sizes[i] + sizes[j] - bound), i))
+    first = np.unique(i[order], return_index=True)[1]
+    return i[order][first], j[order][first]
+
+
+def _tree_pairs(shared: DataFrame, nodes: DataFrame, roots: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """Pairs ``a`` < ``b`` of nodes of different components that share a rare shingle
+    and whose count vectors allow enough overlap: all of them, or the best for each
+    node and shingle."""
     def search(batches):
         held = None
         for batch in batches:
-            table = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+            table = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
             slots = table["slot"].to_numpy()
-            whole = int(np.searchsorted(slots, slots[-1], "left"))  # the last slot may go on in the next batch
+            whole = int(np.searchsorted(slots, slots[-1], "left")) if len(slots) else 0  # the last slot may go on
             held = table.slice(whole)
             if whole:
-                yield from match(table.slice(0, whole))
+                yield match(table.slice(0, whole))
         if held is not None and len(held):
-            yield from match(held)
+            yield match(held)
 
     def match(table):
-        points = table["counts"].combine_chunks().flatten().to_numpy().reshape(len(table), COUNT_GROUPS)
-        node, root = table["node"].to_numpy(), table["root"].to_numpy()
-        i, j = overlap_pairs(table["slot"].to_numpy(), table["n_shingles"].to_numpy(), root, points, percent)
-        pairs = np.unique(np.stack([node[i], node[j], root[i], root[j]]), axis=1) if len(i) else np.zeros((4, 0), np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(column) for column in pairs], ["a", "b", "root_a", "root_b"])
-
-    labelled = stored(_with_roots(nodes.select("node", "n_shingles", "rarest", "counts"), roots), "labelled")
-    rare = labelled.select("node", "root", F.explode("rarest").alias("key"))
+        node, sizes = table["node"].to_numpy(), table["n_shingles"].to_numpy()
+        points = pa.concat_arrays(table["counts"].chunks).flatten().to_numpy().reshape(len(table), COUNT_GROUPS)
+        i, j, bound = overlap_pairs(table["slot"].to_numpy(), sizes, table["root"].to_numpy(), points, percent)
+        if nearest:
+            i, j = _nearest(i, j, bound, sizes)
+        pairs = np.unique(np.stack([np.minimum(node[i], node[j]), np.maximum(node[i], node[j])]), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+    labelled = stored(_with_roots(nodes.select("node", "n_shingles", "counts"), roots), "labelled")
+    rare = shared.join(labelled.select("node", "root"), "node")
     meeting = stored(
         rare.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), F.count("*").alias("n"))
         .filter("lo <> hi").select("key", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")), "meeting")
@@ -167,12 +186,12 @@ def _tree_pairs(nodes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     others = F.expr("CASE WHEN blocks = 1 THEN array(0) ELSE filter(sequence(0, blocks - 1), o -> o <> block) END")
     slot = F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other"))
-    rows = (rare.join(small_or_not(meeting), "key").withColumn("block", block)
+    rows = (shared.join(small_or_not(meeting), "key").withColumn("block", block)
             .select("node", "key", "block", F.explode(others).alias("other"))
-            .select("node", slot.alias("slot")).join(labelled.drop("rarest"), "node"))
+            .select("node", slot.alias("slot")).join(labelled, "node"))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (rows.repartition(partitions, "slot").sortWithinPartitions("slot", "n_shingles")
-            .mapInArrow(search, "a bigint, b bigint, root_a bigint, root_b bigint").distinct())
+    return (rows.repartition(partitions, "slot").sortWithinPartitions("slot", "root")
+            .mapInArrow(search, "a bigint, b bigint").distinct())
 
 
 def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -194,21 +213,30 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
         F.first("rarest").alias("rarest"), F.first("counts").alias("counts")), "nodes")
     ids = nodes.select("node", "doc_id")
 
-    links = stored(_same_enough(_min_hash_pairs(nodes, percent), docs, ids, shingle_words, percent), "similar")
-    roots = connected_components(links)
+    def similar(pairs):
+        return _same_enough(pairs, docs, ids, shingle_words, percent)
 
-    # First the most promising half: one partner in each other component; it mostly links the two.
-    pairs = stored(_tree_pairs(nodes, roots, percent), "candidates")
-    first = pairs.groupBy("a", "root_b").agg(F.min("b").alias("b")).select("a", "b")
-    links = stored(links.union(_same_enough(first, docs, ids, shingle_words, percent)), "similar")
-    roots = connected_components(links)
-    a, b = (roots.select(F.col("node").alias(x), F.col("root").alias(f"now_{x}")) for x in "ab")
-    rest = (pairs.join(a, "a", "left").join(b, "b", "left")
-            .filter(F.coalesce("now_a", "a") != F.coalesce("now_b", "b")).select("a", "b").exceptAll(first))
-    links = links.union(_same_enough(rest, docs, ids, shingle_words, percent))
+    links = stored(similar(_min_hash_pairs(nodes, percent)), "similar")
+    shared = stored(_shared_rare(nodes), "shared_rows")
+    tried = stored(_tree_pairs(shared, nodes, connected_components(links), percent, nearest=True), "nearest")
+    links = stored(links.union(similar(tried)), "similar")
+    rest = _tree_pairs(shared, nodes, connected_components(links), percent, nearest=False)
+    links = links.union(similar(rest.join(tried, ["a", "b"], "left_anti")))
     roots = connected_components(links)
 
     grouped = _with_roots(ids, roots)
     names = grouped.join(grouped.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("node", "component_id")
     return (table.select("doc_id", "n_shingles", "node").join(names, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def without_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with the document of the smallest doc_id from each group of near copies.
+
+    All columns stay. Documents without words are nobody's copies and stay. Rows that
+    share a doc_id stay or go together; a null doc_id goes where another one is there.
+    """
+    groups = jaccard_components(docs, shingle_words, percent)
+    dropped = stored(groups.filter(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+                     .select(F.col("doc_id").alias("copy_id")).distinct(), "copies")
+    return docs.join(small_or_not(dropped), docs["doc_id"].eqNullSafe(dropped["copy_id"]), "left_anti")
