@@ -45,11 +45,12 @@ def decimal_text(text: Column) -> Column:
 
 
 def hundredths(text: Column) -> Column:
-    """Signed integer text in hundredths as money; a lone ``-`` or null is 0."""
+    """Signed decimal text in hundredths, with or without thousands commas, as
+    money; a lone ``-`` or null is 0."""
     cents = F.when(text.isNull() | (text == "-"), F.lit(0)).otherwise(
-        text.try_cast("decimal(28,0)")
+        F.regexp_replace(text, ",", "").try_cast("decimal(28,4)")
     )
-    return (cents.cast(MONEY) / F.lit(100)).cast(MONEY)
+    return (cents / F.lit(100)).cast(MONEY)
 
 
 def any_date(text: Column, formats: Iterable[tuple[str, str]]) -> Column:

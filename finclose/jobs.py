@@ -295,9 +295,10 @@ def close_checks(spark: SparkSession, root: str) -> DataFrame:
     check and the sign-check rows to a second table; returns the summary."""
     lite = _close(spark, root).ledger_lite
     out = work_folder(spark, "close_checks")
-    write_table(checks.close_check_summary(lite, R), f"{out}/summary", ["check"])
+    summary = checks.close_check_summary(lite, R)
+    write_table(summary, f"{out}/summary", ["check"])
     write_table(checks.close_check_exceptions(lite, R), f"{out}/exceptions")
-    return spark.read.parquet(f"{out}/summary").select("check", "index_value", "period", "amount_eur", "breach")
+    return spark.read.schema(summary.schema).parquet(f"{out}/summary").select("check", "index_value", "period", "amount_eur", "breach")
 
 
 # Whole close.

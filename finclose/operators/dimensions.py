@@ -14,19 +14,14 @@ BROADCAST_ROW_LIMIT = 200_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` cached and marked for broadcast when it has at most ``max_rows`` rows.
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    Derived dimensions (units by month, rates) are small but feed many joins:
-    caching them means the count that proves the bound also builds them once
-    for every later lookup, and a lost cache block is rebuilt from lineage. A
-    larger dimension is left uncached to a shuffled join, which adaptive
-    execution may still turn into a broadcast from runtime sizes.
+    Nothing is cached: a dimension is small enough to be built anew for each
+    lookup, and a session that runs several closes always reads the files as they
+    are. A larger dimension is left to a shuffled join, which adaptive execution
+    may still turn into a broadcast from runtime sizes.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if cached.count() <= max_rows:
-        return F.broadcast(cached)
-    cached.unpersist()
-    return df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 @contextmanager
@@ -39,9 +34,3 @@ def broadcast_while_used(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
         yield F.broadcast(cached) if cached.count() <= max_rows else df
     finally:
         cached.unpersist()
-
-
-def fixed_broadcast(df: DataFrame) -> DataFrame:
-    """Broadcast a mapping table whose size does not grow with the facts
-    (account map, rates, scope aliases)."""
-    return F.broadcast(df)

@@ -61,20 +61,3 @@ def month_rate(account: Column, rate_avg: Column, rate_close: Column) -> Column:
 def divide_by_rate(amount: Column, rate: Column) -> Column:
     """Amount divided by a rate as double; null without a rate or for rate 0."""
     return F.when(rate != 0, amount.cast("double") / rate)
-
-
-def with_previous_month(rates: DataFrame) -> DataFrame:
-    """Each currency month of ``rates`` with the closing and average rates of the
-    month before as ``prev_close`` and ``prev_avg`` (null where missing)."""
-    prev = rates.select(
-        F.col("currency").alias("_currency"),
-        F.add_months(F.col("period"), 1).alias("_period"),
-        F.col("rate_close").alias("prev_close"),
-        F.col("rate_avg").alias("prev_avg"),
-    )
-    joined = rates.join(
-        prev,
-        (rates["currency"] == prev["_currency"]) & (rates["period"] == prev["_period"]),
-        "left",
-    )
-    return joined.select("currency", "period", "rate_close", "rate_avg", "prev_close", "prev_avg")

@@ -227,4 +227,5 @@ def append_closing_month(spark: SparkSession, root: str, ledger_path: str, month
     the year: only the partition of ``month`` is replaced."""
     rows = MonthlyClose(spark, root, rules).month_rows(month)
     write_table(rows, ledger_path, ["period"])
-    return spark.read.parquet(ledger_path).filter(F.col("period") == F.lit(month))
+    written = spark.read.schema(rows.schema).parquet(ledger_path)
+    return written.filter(F.col("period") == F.lit(month)).select(rows.columns)

@@ -78,3 +78,24 @@ def test_mixed_dialects_keep_four_column_files(spark):
         for key, _, amount, _ in rows
     )
     assert got == want
+
+
+def test_dialects_of_long_accented_and_latin1_files(spark, tmp_path):
+    """Made-up extracts: first lines beyond 4,096 bytes with accents at any place, and Latin-1."""
+    from finclose.sources.dialects import read_mixed_csv
+
+    long = "é" * 5000
+    (tmp_path / "long.csv").write_bytes(f"{long};b;c;d\n1;x;2;y\n".encode())
+    (tmp_path / "odd.csv").write_bytes(f"a{long},b,c,d\n3,x,4,y\n".encode())
+    (tmp_path / "latin.csv").write_bytes("ação;b;c;d\nção;x;6;y\n".encode("latin-1"))
+    rows = read_mixed_csv(spark, str(tmp_path)).select("c0", "c2").collect()
+    assert sorted(map(tuple, rows)) == [("1", "2"), ("3", "4"), ("ção", "6")]
+
+
+def test_hundredths_keep_decimals(spark):
+    from finclose.functions.codes import hundredths
+    from pyspark.sql import functions as F
+
+    rows = spark.createDataFrame([("12.50",), ("1,234",), ("-",), (None,), ("-7",), ("x",)], "t string")
+    got = [None if r[0] is None else float(r[0]) for r in rows.select(hundredths(F.col("t"))).collect()]
+    assert got == [0.125, 12.34, 0.0, 0.0, -0.07, None]
