@@ -10,6 +10,8 @@ before only save comparisons and lose no link:
    documents; any order would be right, a good one keeps common passages out.
 3. Where rows of different components meet, an R-tree over their count vectors
    (see ``count_tree``) drops pairs whose largest possible overlap is too small.
+   At the rarest shingle that two sets share, neither can share its rarer ones, so
+   what each has left bounds the overlap too, and most pairs pass at few shingles.
 4. The shingle sets of the pairs left are intersected.
 
 Groups of near copies would make a pair of any two members. They are first
@@ -138,8 +140,9 @@ def _min_hash_pairs(nodes: DataFrame, percent: int) -> DataFrame:
 
 
 def _shared_rare(nodes: DataFrame) -> DataFrame:
-    """The rare shingles (``key``) that several nodes have, with those nodes."""
-    rare = nodes.select("node", F.explode("rarest").alias("key"))
+    """The rare shingles (``key``) that several nodes have, with those nodes and
+    how many rarer ones each has (``place``)."""
+    rare = nodes.select("node", F.posexplode("rarest").alias("place", "key"))
     shared = stored(rare.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key"), "shared")
     return rare.join(small_or_not(shared), "key")
 
@@ -171,7 +174,8 @@ def _tree_pairs(shared: DataFrame, nodes: DataFrame, roots: DataFrame, percent:
     def match(table):
         node, sizes = table["node"].to_numpy(), table["n_shingles"].to_numpy()
         points = pa.concat_arrays(table["counts"].chunks).flatten().to_numpy().reshape(len(table), COUNT_GROUPS)
-        i, j, bound = overlap_pairs(table["slot"].to_numpy(), sizes, table["root"].to_numpy(), points, percent)
+        i, j, bound = overlap_pairs(table["slot"].to_numpy(), sizes, table["root"].to_numpy(), points,
+                                    sizes - table["place"].to_numpy(), percent)
         if nearest:
             i, j = _nearest(i, j, bound, sizes)
         pairs = np.unique(np.stack([np.minimum(node[i], node[j]), np.maximum(node[i], node[j])]), axis=1)
@@ -187,8 +191,8 @@ def _tree_pairs(shared: DataFrame, nodes: DataFrame, roots: DataFrame, percent:
     others = F.expr("CASE WHEN blocks = 1 THEN array(0) ELSE filter(sequence(0, blocks - 1), o -> o <> block) END")
     slot = F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other"))
     rows = (shared.join(small_or_not(meeting), "key").withColumn("block", block)
-            .select("node", "key", "block", F.explode(others).alias("other"))
-            .select("node", slot.alias("slot")).join(labelled, "node"))
+            .select("node", "place", "key", "block", F.explode(others).alias("other"))
+            .select("node", "place", slot.alias("slot")).join(labelled, "node"))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (rows.repartition(partitions, "slot").sortWithinPartitions("slot", "root")
             .mapInArrow(search, "a bigint, b bigint").distinct())
