@@ -15,9 +15,10 @@ before only save comparisons and lose no link:
 4. The shingle sets of the pairs left are intersected.
 
 Groups of near copies would make a pair of any two members. They are first
-linked through the smallest member under a shared min-hash, then each node with
-its most promising partner in another component, so that the search for all
-remaining pairs meets only those that could still connect two components.
+linked through the smallest member under a shared min-hash. Then follow all pairs
+at shingles that few nodes share and, at the others, each node with its most
+promising partner in another component, so that the search for the remaining
+pairs meets only those that could still connect two components.
 """
 
 from __future__ import annotations
@@ -37,9 +38,11 @@ from finclose.llm.words import mix, shingles, word_hashes
 RARITY_BITS = 18
 COUNT_GROUPS = 64
 MIN_HASHES = 2
+LEAST = 8
+FEW_ROWS = 16
 BLOCK_ROWS = 2000
 
-_SKETCH = ("doc_id bigint, node bigint, n_shingles bigint, min_hashes array<bigint>, "
+_SKETCH = ("doc_id bigint, node bigint, n_shingles bigint, least array<bigint>, "
            "rarest array<bigint>, counts array<int>")
 
 
@@ -82,7 +85,7 @@ def group_frequencies(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """One row per document: its set's id and size, min-hashes, rarest shingles
+    """One row per document: its set's id and size, least hashes, rarest shingles
     and group counts. A set that links with it shares one of ``rarest``."""
     frequencies = docs.sparkSession.sparkContext.broadcast(group_frequencies(docs, size).astype(np.int64))
 
@@ -93,14 +96,14 @@ def sketches(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 n = len(s)
                 order = np.argsort(frequencies.value[_groups(s)], kind="stable")
                 rarest.append(s[order[:n - (percent * n + 99) // 100 + 1]])
-                least.append(s[:MIN_HASHES])
+                least.append(s[:LEAST])
                 counts.append(np.bincount((s % np.uint64(COUNT_GROUPS)).astype(np.int64), minlength=COUNT_GROUPS).astype(np.int32))
             yield pa.RecordBatch.from_arrays([
                 ids.cast(pa.int64()),
                 pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
                 pa.array([len(s) for s in sets], pa.int64()),
                 _lists(least, np.int64), _lists(rarest, np.int64), _lists(counts, np.int32),
-            ], ["doc_id", "node", "n_shingles", "min_hashes", "rarest", "counts"])
+            ], ["doc_id", "node", "n_shingles", "least", "rarest", "counts"])
 
     return docs.select("doc_id", "text").mapInArrow(sketch, _SKETCH)
 
@@ -131,20 +134,31 @@ def _with_roots(df: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _min_hash_pairs(nodes: DataFrame, percent: int) -> DataFrame:
-    """Each node with the smallest one that has the same min-hash, if sizes allow a link."""
-    buckets = nodes.select("node", "n_shingles", F.explode("min_hashes").alias("h"))
-    first = buckets.groupBy("h").agg(F.min(F.struct("node", "n_shingles")).alias("f"), F.count("*").alias("n")).filter("n > 1")
+    """Each node with the smallest one that has the same min-hash, if sizes allow a
+    link and the least hashes of both make one likely. The searches after this one
+    find the links that it leaves out."""
+    buckets = nodes.select("node", "n_shingles", "least", F.explode(F.slice("least", 1, MIN_HASHES)).alias("h"))
+    first = buckets.groupBy("h").agg(F.min(F.struct("node", "n_shingles", "least")).alias("f"), F.count("*").alias("n")).filter("n > 1")
+    alike = 100 * F.size(F.array_intersect("least", "f.least")) >= (percent - 15) * F.size("least")
     return (buckets.join(first, "h").filter("node <> f.node")
             .filter(percent * F.greatest("n_shingles", "f.n_shingles") <= 100 * F.least("n_shingles", "f.n_shingles"))
+            .filter(alike)
             .select(F.col("f.node").alias("a"), F.col("node").alias("b")).distinct())
 
 
-def _shared_rare(nodes: DataFrame) -> DataFrame:
+def _shared_rare(nodes: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
     """The rare shingles (``key``) that several nodes have, with those nodes and
-    how many rarer ones each has (``place``)."""
-    rare = nodes.select("node", F.posexplode("rarest").alias("place", "key"))
-    shared = stored(rare.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key"), "shared")
-    return rare.join(small_or_not(shared), "key")
+    how many rarer ones each has (``place``).
+
+    Of two sets that link, the smaller one has their rarest common shingle among its
+    very first, so a shingle that is early in no set is of no use."""
+    early = (100 + percent) * (F.col("n_shingles") - F.col("place")) >= 2 * percent * F.col("n_shingles")
+    rare = nodes.select("row", "n_shingles", F.posexplode("rarest").alias("place", "key")).withColumn("early", early)
+    shared = stored(rare.groupBy("key").agg(F.count("*").alias("n"), F.max("early").alias("early"))
+                    .filter("n > 1 AND early").select("key"), "shared")
+    # Row numbers are nearly in order and so take less room in a shuffle than the ids of sets.
+    return (rare.select("row", "place", "key").join(small_or_not(shared), "key")
+            .join(small_or_not(firsts.select("row", "node")), "row").select("node", "place", "key"))
 
 
 def _nearest(i: np.ndarray, j: np.ndarray, bound: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -155,10 +169,12 @@ def _nearest(i: np.ndarray, j: np.ndarray, bound: np.ndarray, sizes: np.ndarray)
     return i[order][first], j[order][first]
 
 
-def _tree_pairs(shared: DataFrame, nodes: DataFrame, roots: DataFrame, percent: int, nearest: bool) -> DataFrame:
+def _tree_pairs(shared: DataFrame, nodes: DataFrame, roots: DataFrame, percent: int, first: bool) -> DataFrame:
     """Pairs ``a`` < ``b`` of nodes of different components that share a rare shingle
-    and whose count vectors allow enough overlap: all of them, or the best for each
-    node and shingle."""
+    and whose count vectors allow enough overlap.
+
+    The first search gives all pairs at shingles that at most FEW_ROWS nodes have, and
+    the best for each node at the others; the second one gives all pairs at the others."""
     def search(batches):
         held = None
         for batch in batches:
@@ -176,8 +192,10 @@ def _tree_pairs(shared: DataFrame, nodes: DataFrame, roots: DataFrame, percent:
         points = pa.concat_arrays(table["counts"].chunks).flatten().to_numpy().reshape(len(table), COUNT_GROUPS)
         i, j, bound = overlap_pairs(table["slot"].to_numpy(), sizes, table["root"].to_numpy(), points,
                                     sizes - table["place"].to_numpy(), percent)
-        if nearest:
-            i, j = _nearest(i, j, bound, sizes)
+        if first:
+            few = table["few"].to_numpy()[i]
+            best = _nearest(i[~few], j[~few], bound[~few], sizes)
+            i, j = np.concatenate([i[few], best[0]]), np.concatenate([j[few], best[1]])
         pairs = np.unique(np.stack([np.minimum(node[i], node[j]), np.maximum(node[i], node[j])]), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
@@ -185,14 +203,15 @@ def _tree_pairs(shared: DataFrame, nodes: DataFrame, roots: DataFrame, percent:
     rare = shared.join(labelled.select("node", "root"), "node")
     meeting = stored(
         rare.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), F.count("*").alias("n"))
-        .filter("lo <> hi").select("key", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")), "meeting")
+        .filter("lo <> hi").filter(F.lit(first) | (F.col("n") > FEW_ROWS))
+        .select("key", (F.col("n") <= FEW_ROWS).alias("few"), F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")), "meeting")
     # A shingle with many rows is dealt out in blocks; any two blocks meet in one slot.
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     others = F.expr("CASE WHEN blocks = 1 THEN array(0) ELSE filter(sequence(0, blocks - 1), o -> o <> block) END")
     slot = F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other"))
     rows = (shared.join(small_or_not(meeting), "key").withColumn("block", block)
-            .select("node", "place", "key", "block", F.explode(others).alias("other"))
-            .select("node", "place", slot.alias("slot")).join(labelled, "node"))
+            .select("node", "place", "few", "key", "block", F.explode(others).alias("other"))
+            .select("node", "place", "few", slot.alias("slot")).join(labelled, "node"))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (rows.repartition(partitions, "slot").sortWithinPartitions("slot", "root")
             .mapInArrow(search, "a bigint, b bigint").distinct())
@@ -210,21 +229,20 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     answered one by one; a null doc_id never names a component unless all its
     members have none. An empty table gives an empty result.
     """
-    table = stored(sketches(docs, shingle_words, percent), "sketches")
+    table = stored(sketches(docs, shingle_words, percent).withColumn("row", F.monotonically_increasing_id()), "sketches")
     members = table.filter("node IS NOT NULL")
-    nodes = stored(members.groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("min_hashes").alias("min_hashes"),
-        F.first("rarest").alias("rarest"), F.first("counts").alias("counts")), "nodes")
-    ids = nodes.select("node", "doc_id")
+    firsts = stored(members.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("row").alias("row")), "nodes")
+    ids = firsts.select("node", "doc_id")
+    nodes = members.drop("doc_id").join(small_or_not(firsts.select("row")), "row", "left_semi")
 
     def similar(pairs):
         return _same_enough(pairs, docs, ids, shingle_words, percent)
 
     links = stored(similar(_min_hash_pairs(nodes, percent)), "similar")
-    shared = stored(_shared_rare(nodes), "shared_rows")
-    tried = stored(_tree_pairs(shared, nodes, connected_components(links), percent, nearest=True), "nearest")
+    shared = stored(_shared_rare(nodes, firsts, percent), "shared_rows")
+    tried = stored(_tree_pairs(shared, nodes, connected_components(links), percent, first=True), "tried")
     links = stored(links.union(similar(tried)), "similar")
-    rest = _tree_pairs(shared, nodes, connected_components(links), percent, nearest=False)
+    rest = _tree_pairs(shared, nodes, connected_components(links), percent, first=False)
     links = links.union(similar(rest.join(tried, ["a", "b"], "left_anti")))
     roots = connected_components(links)
 
