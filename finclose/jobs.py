@@ -60,6 +60,12 @@ def missing_extract_months(spark: SparkSession, root: str) -> DataFrame:
     return group.missing_extract_months(t.extract_lines, t.scope_aliases)
 
 
+def close_calendar_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Months that the source of a ledger does not cover."""
+    t = InputTables(spark, root)
+    return audits.calendar_gaps(t.extract_lines, t.package_rows, t.journal_lines, R)
+
+
 # Dimensions.
 
 def scope_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -126,6 +132,11 @@ def local_ledger(spark: SparkSession, root: str) -> DataFrame:
     return _close(spark, root).local_ledger
 
 
+def offsetting_differences(spark: SparkSession, root: str) -> DataFrame:
+    """Package differences that cancel each other within a unit and month."""
+    return ledger.offsetting_differences(_close(spark, root).local_ledger, R)
+
+
 def unexplained_balance(spark: SparkSession, root: str) -> DataFrame:
     """Package balance the journal does not explain, per unit, account and month."""
     return ledger.unexplained_balance(_close(spark, root).local_ledger, R)

@@ -8,10 +8,13 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finclose.functions.codes import month_range
+from finclose.functions.codes import is_true, month_range
+from finclose.functions.paths import is_local_currency_copy, month_folder
 from finclose.operators.rates import month_rate
 from finclose.operators.summary import null_counts
 from finclose.plans.fx_ledger import with_currency
+from finclose.plans.journal import parse_journal
+from finclose.rules import Rules
 from finclose.schema import MONEY_SUM
 
 AUDITED_KEYS = ["unit", "account", "flow", "audit_id", "partner", "scope", "period", "currency"]
@@ -37,6 +40,35 @@ def null_audit(group_monthly: DataFrame, local_ledger: DataFrame, scope_dimensio
     )
 
 
+def calendar_gaps(extract_lines: DataFrame, package_rows: DataFrame, journal_lines: DataFrame,
+                  rules: Rules) -> DataFrame:
+    """Months that a ledger's source does not cover, over the months from the first
+    to the last that any of the three covers; without this, an empty month reads as
+    zero movement. ``covered_by`` counts the other ledgers that have the month.
+
+    Group extracts and packages cover their folder's month (local-currency copies
+    do not count), the journal its posting months outside the opening files.
+    """
+    folder = month_folder(F.col("source_file")).alias("period")
+    sources = {
+        "group": extract_lines.filter(~is_true(is_local_currency_copy(F.col("source_file")))).select(folder),
+        "package": package_rows.select(folder),
+        "journal": parse_journal(journal_lines, rules).filter(~is_true(F.col("opening"))).select(
+            F.trunc("posting_date", "month").alias("period")),
+    }
+    months = None
+    for ledger, periods in sources.items():
+        part = periods.distinct().select(F.lit(ledger).alias("ledger"), "period")
+        months = part if months is None else months.unionByName(part)
+    covered = months.filter(F.col("period").isNotNull()).groupBy("period").agg(F.collect_set("ledger").alias("have"))
+    calendar = covered.agg(F.min("period").alias("first"), F.max("period").alias("last")).select(
+        F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("period"))
+    have = F.coalesce("have", F.array().cast("array<string>"))
+    return calendar.join(covered, "period", "left").select(
+        F.explode(F.array_except(F.array(*map(F.lit, sources)), have)).alias("ledger"),
+        "period", F.size(have).alias("covered_by"))
+
+
 def control_totals(group_monthly: DataFrame, package_monthly: DataFrame,
                    local_ledger: DataFrame) -> DataFrame:
     """Balance and row count per stage, scope and month."""

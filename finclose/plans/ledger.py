@@ -17,6 +17,24 @@ def package_differences(package_monthly: DataFrame, enriched_journal: DataFrame)
     return difference_rows(package_monthly, enriched_journal, LOCAL_KEY, ["amount_lc"])
 
 
+def offsetting_differences(local_ledger: DataFrame, rules: Rules) -> DataFrame:
+    """Package differences that others of the same unit and month cancel exactly,
+    the usual sign of a posting on the wrong key; ``offsets`` counts those others.
+
+    Opposite amounts are counted before the join, so it adds no rows however often
+    an amount repeats.
+    """
+    rows = local_ledger.filter((F.col("source") == rules.package_difference) & (F.col("amount_lc") != 0)).select(
+        *LOCAL_KEY, F.col("amount_lc").cast(MONEY).alias("amount_lc"))
+    opposite = rows.groupBy(
+        F.col("unit").alias("_unit"), F.col("period").alias("_period"), (-F.col("amount_lc")).alias("_amount")
+    ).agg(F.count("*").alias("offsets"))
+    return rows.join(
+        opposite, (F.col("unit") == F.col("_unit")) & (F.col("period") == F.col("_period"))
+        & (F.col("amount_lc") == F.col("_amount")),
+    ).select("unit", "account", "flow", "audit_id", "partner", "scope", "period", "amount_lc", "offsets")
+
+
 def local_ledger(package_monthly: DataFrame, enriched_journal: DataFrame, rules: Rules) -> DataFrame:
     """Journal postings plus difference rows that make them add up to the
     packages on every key, then without the excluded G/L accounts.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from finclose.operators.contributions import ytd_movements
 from finclose.operators.rates import rate_table
-from finclose.plans import checks, group, journal, ledger, revaluation
+from finclose.plans import audits, checks, group, journal, ledger, revaluation
 from finclose.rules import DEFAULT_RULES as R
 
 D = dt.date
@@ -283,3 +283,27 @@ def test_intercompany_balance_against_brute_force(spark):
     want = {k: (x, y, x + y, abs(x + y) >= R.breach_threshold) for k, (x, y) in want.items()}
     assert got == want
     assert got[("u1", "u2", 2)] == (100.0, -80.0, 20.0, True)
+
+
+def test_months_that_a_source_does_not_cover(spark):
+    extracts = _extract(spark, [("x", "1")], "extracts/2024/01/BR.csv").unionByName(
+        _extract(spark, [("x", "1")], "extracts/2024/02/LC/BR.csv"))
+    packages = spark.createDataFrame([("packages/2024/01/a.csv",), ("packages/2024/04/a.csv",), (None,)], "source_file string")
+    lines = [dict.fromkeys(JOURNAL_COLS) | {"source_file": f, "posting_date": d} for f, d in (
+        ("book/A.xlsx", "2024/02/10"), ("book/A.xlsx", "15/02/2024"), ("book/OPENING 2023.xlsx", None))]
+    journal_lines = _journal(spark, [tuple(r[c] for c in JOURNAL_COLS) for r in lines])
+    got = {tuple(r) for r in audits.calendar_gaps(extracts, packages, journal_lines, R).collect()}
+    assert got == {("journal", D(2024, 1, 1), 2), ("group", D(2024, 2, 1), 1), ("package", D(2024, 2, 1), 1),
+                   ("group", D(2024, 3, 1), 0), ("package", D(2024, 3, 1), 0), ("journal", D(2024, 3, 1), 0),
+                   ("group", D(2024, 4, 1), 1), ("journal", D(2024, 4, 1), 1)}
+    assert audits.calendar_gaps(*(t.limit(0) for t in (extracts, packages, journal_lines)), R).count() == 0
+
+
+def test_differences_that_cancel_each_other(spark):
+    rows = [("Differences", "1", a, D(2024, m, 1), Decimal(x)) for a, m, x in (
+        ("A1", 1, "5"), ("A2", 1, "-5"), ("A3", 1, "-5"), ("A4", 1, "7"), ("A5", 2, "-7"), ("A6", 1, "0"))]
+    rows.append(("SAP", "1", "A7", D(2024, 1, 1), Decimal("-7")))
+    local = spark.createDataFrame(rows, "source string, unit string, account string, period date, amount_lc decimal(28,6)").select(
+        "*", *[F.lit("x").alias(c) for c in ("flow", "audit_id", "partner", "scope")])
+    got = {(r.account, r.offsets) for r in ledger.offsetting_differences(local, R).collect()}
+    assert got == {("A1", 2), ("A2", 1), ("A3", 1)}
