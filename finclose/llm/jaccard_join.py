@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from finclose.llm.components import connected_components
 from finclose.llm.count_tree import overlap_pairs
 from finclose.llm.tables import small_or_not, stored
-from finclose.llm.words import mix, shingles, word_hashes
+from finclose.llm.words import mix, shingles, word_hashes, word_runs
 
 RARITY_BITS = 18
 COUNT_GROUPS = 64
@@ -41,8 +41,9 @@ MIN_HASHES = 2
 LEAST = 8
 FEW_ROWS = 16
 BLOCK_ROWS = 2000
+PAIRS_AT_ONCE = 200
 
-_SKETCH = ("doc_id bigint, node bigint, n_shingles bigint, least array<bigint>, "
+_SKETCH = ("doc_id bigint, text_hash bigint, node bigint, n_shingles bigint, least array<bigint>, "
            "rarest array<bigint>, counts array<int>")
 
 
@@ -55,12 +56,10 @@ def _node(hashes: np.ndarray) -> int:
     return int(mix(mix(hashes).sum(keepdims=True) + np.uint64(len(hashes))).view(np.int64)[0])
 
 
-def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
-    """Document ids and shingle sets, a chunk of texts at a time."""
-    for batch in batches:
-        for first, last, words, bounds in word_hashes(batch.column("text")):
-            yield (batch.column("doc_id").slice(first, last - first),
-                   [shingles(words[a:b], size) for a, b in zip(bounds[:-1], bounds[1:])])
+def _sets(texts: pa.Array, size: int) -> Iterator[tuple[int, int, list[np.ndarray]]]:
+    """The shingle sets of texts ``[first, last)``, a chunk at a time."""
+    for first, last, words, bounds in word_hashes(texts):
+        yield first, last, [shingles(words[a:b], size) for a, b in zip(bounds[:-1], bounds[1:])]
 
 
 def _lists(parts: list[np.ndarray], dtype) -> pa.ListArray:
@@ -69,16 +68,17 @@ def _lists(parts: list[np.ndarray], dtype) -> pa.ListArray:
 
 
 def group_frequencies(docs: DataFrame, size: int) -> np.ndarray:
-    """How many shingles of all documents fall into each of 2**RARITY_BITS hash
-    groups; the array has that length whatever the corpus size."""
+    """How many runs of ``size`` words of all documents fall into each of 2**RARITY_BITS
+    hash groups; the array has that length whatever the corpus size."""
     def count(batches):
         totals = np.zeros(1 << RARITY_BITS, np.int64)
-        for _, sets in _sets(batches, size):
-            totals += np.bincount(_groups(np.concatenate(sets)), minlength=len(totals))
+        for batch in batches:
+            for _, _, words, bounds in word_hashes(batch.column("text")):
+                totals += np.bincount(_groups(word_runs(words, bounds, size)), minlength=len(totals))
         seen = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], ["grp", "n"])
 
-    rows = docs.select("doc_id", "text").mapInArrow(count, "grp bigint, n bigint").groupBy("grp").agg(F.sum("n").alias("n")).toArrow()
+    rows = docs.select("text").mapInArrow(count, "grp bigint, n bigint").groupBy("grp").agg(F.sum("n").alias("n")).toArrow()
     totals = np.zeros(1 << RARITY_BITS, np.int64)
     totals[rows["grp"].to_numpy()] = rows["n"].to_numpy()
     return totals
@@ -90,7 +90,7 @@ def sketches(docs: DataFrame, size: int, percent: int) -> DataFrame:
     frequencies = docs.sparkSession.sparkContext.broadcast(group_frequencies(docs, size).astype(np.int64))
 
     def sketch(batches):
-        for ids, sets in _sets(batches, size):
+        for batch, first, last, sets in ((batch, *part) for batch in batches for part in _sets(batch.column("text"), size)):
             rarest, least, counts = [], [], []
             for s in sets:
                 n = len(s)
@@ -99,34 +99,38 @@ def sketches(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 least.append(s[:LEAST])
                 counts.append(np.bincount((s % np.uint64(COUNT_GROUPS)).astype(np.int64), minlength=COUNT_GROUPS).astype(np.int32))
             yield pa.RecordBatch.from_arrays([
-                ids.cast(pa.int64()),
+                batch.column("doc_id").slice(first, last - first).cast(pa.int64()),
+                batch.column("text_hash").slice(first, last - first),
                 pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
                 pa.array([len(s) for s in sets], pa.int64()),
                 _lists(least, np.int64), _lists(rarest, np.int64), _lists(counts, np.int32),
-            ], ["doc_id", "node", "n_shingles", "least", "rarest", "counts"])
+            ], ["doc_id", "text_hash", "node", "n_shingles", "least", "rarest", "counts"])
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, _SKETCH)
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(sketch, _SKETCH)
 
 
 def _same_enough(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of nodes whose whole shingle sets are similar enough."""
-    def collect_sets(batches):
-        for ids, sets in _sets(batches, size):
-            yield pa.RecordBatch.from_arrays([
-                pa.array([_node(s) if len(s) else None for s in sets], pa.int64()), _lists(sets, np.int64)], ["node", "items"])
+    """The pairs ``a``, ``b`` of nodes whose whole shingle sets are similar enough.
+
+    Texts travel to the comparison, since they compress to less than half of their hashes."""
+    def compare(batches):
+        for batch in batches:
+            for at in range(0, len(batch), PAIRS_AT_ONCE):
+                some = batch.slice(at, PAIRS_AT_ONCE)
+                x, y = ([s for _, _, sets in _sets(some.column(side), size) for s in sets] for side in ("x", "y"))
+                shared = np.array([len(np.intersect1d(s, t, assume_unique=True)) for s, t in zip(x, y)])
+                total = np.array([len(s) + len(t) for s, t in zip(x, y)])
+                yield some.select(["a", "b"]).filter(pa.array((100 + percent) * shared >= percent * total))
 
     pairs = stored(pairs, "pairs")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = stored(wanted.join(nodes, "node").select("node", "doc_id"), "wanted")
-    texts = docs.select("doc_id", "text").join(
-        small_or_not(wanted.select(F.col("doc_id").alias("wanted_id"))), F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
-    # A repeated or null doc_id brings other texts along; the join on node leaves them out.
-    sets = texts.mapInArrow(collect_sets, "node bigint, items array<bigint>").dropDuplicates(["node"])
-    shared = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("items").alias("x")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("items").alias("y")), "b")
-            .filter((100 + percent) * shared >= percent * (F.size("x") + F.size("y")))
-            .select("a", "b"))
+    wanted = stored(wanted.join(nodes, "node").select("node", F.col("doc_id").alias("wanted_id"), "text_hash"), "wanted")
+    # The hash of the text tells rows with the same or no doc_id apart.
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(
+        small_or_not(wanted), ["text_hash"]).filter(F.col("doc_id").eqNullSafe(F.col("wanted_id"))).select("node", "text").dropDuplicates(["node"])
+    return (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("x")), "a")
+            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("y")), "b")
+            .mapInArrow(compare, "a bigint, b bigint"))
 
 
 def _with_roots(df: DataFrame, roots: DataFrame) -> DataFrame:
@@ -231,8 +235,9 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     """
     table = stored(sketches(docs, shingle_words, percent).withColumn("row", F.monotonically_increasing_id()), "sketches")
     members = table.filter("node IS NOT NULL")
-    firsts = stored(members.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("row").alias("row")), "nodes")
-    ids = firsts.select("node", "doc_id")
+    firsts = stored(members.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("text"), F.min("row").alias("row"))
+                    .select("node", "row", "text.*"), "nodes")
+    ids = firsts.select("node", "doc_id", "text_hash")
     nodes = members.drop("doc_id").join(small_or_not(firsts.select("row")), "row", "left_semi")
 
     def similar(pairs):

@@ -101,13 +101,23 @@ def word_hashes(texts: pa.Array, table: np.ndarray = BLANK_SEPARATED) -> Iterato
         yield first, last, hashes, bounds
 
 
+def _runs(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash for each run of ``size`` words, in order."""
+    total = np.full(max(0, len(words) - size + 1), size, _U)
+    for i in range(size):
+        total = total * _U(0x9E3779B97F4A7C15) + words[i:i + len(total)]
+    return mix(total)
+
+
+def word_runs(words: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words within the texts that ``bounds`` separate,
+    repeated ones included. They are those of ``shingles``, but texts with fewer words have none."""
+    runs = _runs(words, size)
+    ends = np.repeat(bounds[1:], np.diff(bounds))[:len(runs)]
+    return runs[np.arange(size, size + len(runs)) <= ends]
+
+
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
     """Hashes of the distinct runs of ``size`` words, sorted; with fewer words,
     of the whole sequence; without words, none."""
-    if not len(words):
-        return words
-    size = min(size, len(words))
-    total = np.full(len(words) - size + 1, size, _U)
-    for i in range(size):
-        total = total * _U(0x9E3779B97F4A7C15) + words[i:len(words) - size + 1 + i]
-    return np.unique(mix(total))
+    return np.unique(_runs(words, min(size, len(words)))) if len(words) else words
