@@ -8,6 +8,7 @@ folder (``spark.checkpoint.dir``), in a fresh subfolder per call.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -224,12 +225,13 @@ def cumulative_reconciliation(spark: SparkSession, root: str) -> DataFrame:
                                                  c.rates, R)
 
 
-def revalued_ledger_month_append(spark: SparkSession, root: str) -> DataFrame:
-    """Book the latest local month into a revalued ledger table, replacing
-    only that month's partition."""
-    c = _close(spark, root)
-    month = c.local_ledger.agg(F.max("period")).first()[0]
-    return append_closing_month(spark, root, work_folder(spark, "revalued_ledger") + "/ledger", month, R)
+def revalued_ledger_month_append(spark: SparkSession, root: str, month: dt.date | None = None,
+                                 ledger_path: str | None = None) -> DataFrame:
+    """Book ``month`` (the latest local one by default) into the revalued ledger table
+    at ``ledger_path`` (a new one by default), replacing only that month's partition."""
+    month = month or _close(spark, root).local_ledger.agg(F.max("period")).first()[0]
+    ledger_path = ledger_path or work_folder(spark, "revalued_ledger") + "/ledger"
+    return append_closing_month(spark, root, ledger_path, month, R)
 
 
 # Checks.
@@ -314,9 +316,11 @@ def close_checks(spark: SparkSession, root: str) -> DataFrame:
 
 # Whole close.
 
-def monthly_close(spark: SparkSession, root: str) -> DataFrame:
-    """Run the whole close into stage tables; one row per stage."""
-    return run_monthly_close(spark, root, work_folder(spark, "monthly_close"), R)
+def monthly_close(spark: SparkSession, root: str, closing_month: dt.date | None = None,
+                  out: str | None = None) -> DataFrame:
+    """Run the whole close for ``closing_month`` (the latest by default) into stage
+    tables under ``out`` (a new folder by default); one row per stage."""
+    return run_monthly_close(spark, root, out or work_folder(spark, "monthly_close"), R, closing_month)
 
 
 def close_restart(spark: SparkSession, root: str) -> DataFrame:
@@ -341,9 +345,8 @@ def journal_file_ingest(spark: SparkSession, root: str) -> DataFrame:
     return landed
 
 
-def unmatched_journal_files(spark: SparkSession, root: str) -> DataFrame:
-    """Journal workbooks without a landed counterpart in a fresh landing
-    folder, matched by file stem."""
-    out = work_folder(spark, "journal_landing")
+def unmatched_journal_files(spark: SparkSession, root: str, landed_path: str | None = None) -> DataFrame:
+    """Journal workbooks without a counterpart in the landed table at ``landed_path``,
+    and the reverse, matched by file stem. Without a landed table, all are unmatched."""
     lines = InputTables(spark, root).journal_lines
-    return unmatched_files(lines.select("source_file"), read_table(spark, f"{out}/landed"))
+    return unmatched_files(lines.select("source_file"), read_table(spark, landed_path) if landed_path else None)

@@ -23,7 +23,7 @@ from finclose.operators.rates import rate_table
 from finclose.plans import audits, checks, fx_ledger, group, journal, ledger, packages, revaluation, scopes
 from finclose.rules import DEFAULT_RULES, Rules
 from finclose.session import cut_lineage
-from finclose.sources.sinks import read_table, write_table
+from finclose.sources.sinks import read_table, replace_partition, write_table
 from finclose.sources.tables import InputTables
 
 
@@ -141,14 +141,16 @@ STAGES: tuple[tuple[str, str | None], ...] = (
 _LOG = "_committed_stages"
 
 
-def committed_stages(spark: SparkSession, out: str) -> dict[str, str]:
-    """Stages a run in ``out`` has finished writing, with their schemas (JSON).
+def committed_stages(spark: SparkSession, out: str, closing_month: dt.date | None = None) -> dict[str, str]:
+    """Stages that runs in ``out`` for ``closing_month`` (None: the latest one) have
+    finished writing, with their schemas (JSON).
 
     The schema is kept in the log because an empty partitioned stage leaves no
     data file to read it from."""
     log = read_table(spark, f"{out}/{_LOG}")
     if log is None:
         return {}
+    log = log.filter(F.col("closing_month").eqNullSafe(F.lit(closing_month).cast("date")))
     return {r["stage"]: r["schema"] for r in log.select("stage", "schema").collect()}
 
 
@@ -189,14 +191,15 @@ def run_monthly_close(spark: SparkSession, root: str, out: str, rules: Rules = D
 
     Each stage reads the written tables of the stages before it, so lineage is
     cut at every stage and a lost executor costs at most the current stage.
-    Stages already in the commit log of ``out`` are kept, so rerunning an
-    interrupted close finishes it with the tables one uninterrupted run gives.
+    Stages already in the commit log of ``out`` for this closing month are kept, so
+    rerunning an interrupted close finishes it with the tables one uninterrupted run
+    gives. The next closing month runs in the same folder and adds its rows.
     ``stop_after`` ends the run after that stage (to stage a close in steps).
     Returns one row per stage: its name, whether this run wrote it, and its
     row count.
     """
-    close = MonthlyClose(spark, root, rules, last=closing_month)
-    done = committed_stages(spark, out)
+    close = MonthlyClose(spark, root, rules, last=closing_month, materialize=False)
+    done = committed_stages(spark, out, closing_month)
     run_id = uuid.uuid4().hex
     report = []
 
@@ -210,7 +213,8 @@ def run_monthly_close(spark: SparkSession, root: str, out: str, rules: Rules = D
             df = _build_stage(name, close, read)
             write_table(df, f"{out}/{name}", [partition] if partition else ())
             schema = df.schema.json()
-            log = spark.createDataFrame([(name, run_id, schema)], "stage string, run_id string, schema string")
+            log = spark.createDataFrame([(name, run_id, closing_month, schema)],
+                                        "stage string, run_id string, closing_month date, schema string")
             write_table(log, f"{out}/{_LOG}", mode="append")
             done[name] = schema
             report.append((name, True))
@@ -224,8 +228,8 @@ def run_monthly_close(spark: SparkSession, root: str, out: str, rules: Rules = D
 def append_closing_month(spark: SparkSession, root: str, ledger_path: str, month: dt.date,
                          rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Book one closing month into a revalued ledger table without recomputing
-    the year: only the partition of ``month`` is replaced."""
+    the year: only the partition of ``month`` is replaced, also by no rows."""
     rows = MonthlyClose(spark, root, rules).month_rows(month)
-    write_table(rows, ledger_path, ["period"])
+    replace_partition(rows, ledger_path, "period", month)
     written = spark.read.schema(rows.schema).parquet(ledger_path)
     return written.filter(F.col("period") == F.lit(month)).select(rows.columns)

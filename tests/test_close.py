@@ -1,6 +1,7 @@
 """The staged close: a run stopped after a stage and resumed writes the same
 stage tables as one uninterrupted run, and keeps the stages it finished."""
 
+import datetime as dt
 import json
 import tempfile
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from finclose.plans.close import STAGES, committed_stages, run_monthly_close
+from finclose.sources.sinks import replace_partition
 
 
 def test_resumed_close_equals_uninterrupted_run(spark, sf0001):
@@ -30,3 +32,23 @@ def test_resumed_close_equals_uninterrupted_run(spark, sf0001):
         b = b.select(*[F.round(c, 6).alias(c) if c in doubles else c for c in a.columns])
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
     assert set(logged) == {name for name, _ in STAGES}
+
+
+def test_the_next_month_closes_in_the_same_folder(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    march, april = dt.date(2024, 3, 1), dt.date(2024, 4, 1)
+    for month in (march, april):
+        report = run_monthly_close(spark, sf0001, out, closing_month=month, stop_after="revalued_ledger").collect()
+        assert all(r.written for r in report)
+        booked = {r.period for r in spark.read.parquet(f"{out}/revalued_ledger").select("period").distinct().collect()}
+        assert max(booked) == month
+    assert {march, april} <= booked
+
+
+def test_a_rerun_without_rows_clears_its_month(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ledger"
+    rows = spark.createDataFrame([(1, dt.date(2024, 3, 1)), (2, dt.date(2024, 4, 1))], "amount int, period date")
+    for month in (dt.date(2024, 3, 1), dt.date(2024, 4, 1)):
+        replace_partition(rows.filter(rows.period == month), path, "period", month)
+    replace_partition(rows.limit(0), path, "period", dt.date(2024, 4, 1))
+    assert [tuple(r) for r in spark.read.schema(rows.schema).parquet(path).collect()] == [(1, dt.date(2024, 3, 1))]
