@@ -28,9 +28,11 @@ BLOCK_IDS = 1 << 17
 _CACHED_PIECES = 800_000
 _BLOCKS = ("shard int, start bigint, doc_ids array<bigint>, offsets array<bigint>, bits int, packed binary")
 
-# A piece is a word with the blanks before it. Byte-level BPE never merges across the
-# place where a blank follows a word, so a text's ids are those of its pieces in a row.
-_PIECE = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
+# A piece is a word with the blanks before it, cut once more where other ASCII characters
+# follow its letters. Byte-level BPE never merges across the places where a blank follows
+# a word or another character follows a letter, so a text's ids are those of its pieces in
+# a row. Without the second cut a word would be new with each sign after it.
+_PIECE = re.compile(r"[ \t-\r]*+[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]++(?![^\x00-\x7F])|[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 # Other blanks, and characters that some tools count as blank: such texts are encoded whole.
 _RARE_BLANKS = re.compile("[%s]" % "".join(map(chr, (
     *range(0x1C, 0x20), 0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x2010), 0x2028, 0x2029, 0x202F, 0x205F, 0x2060, 0x3000, 0xFEFF))))

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from finclose.llm import katz
 from finclose.llm.jobs import document_tokens, text_log_probabilities
 from finclose.llm.tables import work_folder
-from finclose.llm.token_files import pack, read_documents, unpack, write_tokens
+from finclose.llm.token_files import PieceEncoder, pack, read_documents, unpack, write_tokens
 from finclose.llm.words import word_hashes
 
 ENCODER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -35,6 +35,17 @@ def expected_rows(rows, end):
     return out
 
 
+def test_pieces_give_the_ids_of_whole_texts():
+    """Texts put together at random from signs that begin, end or continue a token."""
+    signs = ["a", "é", "ß", "'", "'s", "'re", "ll", " ", "  ", "\n", "\t", "1", "²", "½", "-", ".", "_", "漢", "×", "İ", "ɐ", "e\u0301", "😀", "<|endoftext|>"]
+    draw = np.random.default_rng(3)
+    texts = ["".join(signs[i] for i in draw.integers(0, len(signs), draw.integers(0, 40))) for _ in range(3000)]
+    with open(ENCODER, encoding="utf-8") as file:
+        encoder = PieceEncoder(file.read())
+    whole = Tokenizer.from_file(ENCODER).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder(texts)] == [e.ids for e in whole]
+
+
 def test_token_files_of_documents(spark, sf001):
     rows = [tuple(r) for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()]
     assert sorted(map(tuple, document_tokens(spark, sf001).collect())) == expected_rows(rows, 2)
