@@ -235,8 +235,8 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     """
     table = stored(sketches(docs, shingle_words, percent).withColumn("row", F.monotonically_increasing_id()), "sketches")
     members = table.filter("node IS NOT NULL")
-    firsts = stored(members.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("text"), F.min("row").alias("row"))
-                    .select("node", "row", "text.*"), "nodes")
+    firsts = stored(members.groupBy("node").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("text"), F.min("row").alias("row"))
+                    .select("node", "row", "text.doc_id", "text.text_hash"), "nodes")
     ids = firsts.select("node", "doc_id", "text_hash")
     nodes = members.drop("doc_id").join(small_or_not(firsts.select("row")), "row", "left_semi")
 
