@@ -2,17 +2,17 @@
 
 Words are hashed to 64 bits. Each text is its words and an end token. The model is
 
-    p(w | h) = d * count(h w) / (count(h) + 0.5)     if the n-gram is kept,
+    p(w | h) = d * count(h w) / (count(h) + 0.5)     if the n-gram was seen,
                backoff(h) * p(w | shorter h)         otherwise,
 
 with Good-Turing discounts d for small counts and backoff weights that make every
 distribution sum to exactly 1. What single words leave over is the probability of
 an unseen word.
 
-N-grams of two and three words are kept if they make up at least ``SHARE`` of all
-training tokens, so that there are at most 1 / ``SHARE`` of each length however
-large the corpus is. The same holds for the common words that scoring looks up
-in place; rarer words are joined with the word table.
+All n-grams of two and three words are kept, in tables that grow with the corpus;
+texts look them up by a join. Those that make up at least ``SHARE`` of all training
+tokens, at most 1 / ``SHARE`` of each length, are also looked up in place, so that no
+key of the join is frequent. The same holds for common and rarer words.
 """
 
 from __future__ import annotations
@@ -21,12 +21,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finclose.llm.tables import stored, work_folder
+from finclose.llm.tables import small_or_not, stored
 from finclose.llm.words import mix, word_hashes
 
 COMMON_SHARE = 1e-6
@@ -111,12 +110,18 @@ def discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return counts * np.where(counts < len(factors), factors[small], 1.0)
 
 
+def _discounted(factors: np.ndarray) -> Column:
+    """``discounted`` of the column ``n``."""
+    factor = F.element_at(F.array(*map(F.lit, factors.tolist())), F.least("n", F.lit(len(factors) - 1)).cast("int") + 1)
+    return F.col("n") * F.when(F.col("n") < len(factors), factor).otherwise(1.0)
+
+
 class Model(NamedTuple):
-    """What scoring needs at hand, of bounded size; logarithms are to base 10."""
+    """The frequent part of the model, of bounded size; logarithms are to base 10."""
     counts: Table        # common words: training count
     words: Table         # common words: probability
-    grams: tuple[Table, Table]     # kept n-grams of two and three words: log probability
-    backoffs: tuple[Table, Table]  # their histories: log backoff weight
+    grams: tuple[Table, Table]     # n-grams of two and three words: log probability
+    backoffs: tuple[Table, Table]  # histories: log backoff weight
 
     def log_known(self, depth: int, word, word_log, history: list[np.ndarray]) -> np.ndarray:
         """log p(word | history), from the longest history down; ``word_log`` is the
@@ -134,83 +139,84 @@ def _sorted(keys, values) -> Table:
     return Table(keys[order], values[order])
 
 
+class Level(NamedTuple):
+    """All n-grams of one length."""
+    grams: DataFrame     # key, history, n, p
+    backoffs: DataFrame  # key of the history, n, log_backoff
+
+
+def _level(found: DataFrame, lower: DataFrame) -> Level:
+    """Probabilities of the n-grams ``found`` (key, history, suffix, n) and backoff weights
+    of their histories; ``lower`` has the suffixes' own probabilities.
+
+    A history is always followed by a token, so its count is the sum of its n-grams'."""
+    low = found.filter(F.col("n") <= GOOD_TURING_BELOW).groupBy("n").count().collect()
+    mass = _discounted(discounts({r["n"]: r["count"] for r in low}))
+    lower = small_or_not(lower.select(F.col("key").alias("suffix"), F.col("p").alias("lower")))
+    sums = found.join(lower, "suffix").groupBy("history").agg(F.sum("n").alias("n"), F.sum(mass).alias("mass"), F.sum("lower").alias("lower"))
+    left, covered = 1 - F.col("mass") / (F.col("n") + 0.5), 1 - F.col("lower")
+    backoffs = stored(sums.select(F.col("history").alias("key"), "n", F.log10(
+        F.greatest(left, F.lit(1e-300)) / F.greatest(covered, F.lit(1e-12))).alias("log_backoff")), "backoffs")
+    histories = small_or_not(backoffs.select(F.col("key").alias("history"), F.col("n").alias("n_history")))
+    return Level(stored(found.join(histories, "history").select(
+        "key", "history", "n", (mass / (F.col("n_history") + 0.5)).alias("p")), "ngrams"), backoffs)
+
+
+def _frequent(level: Level, least: float) -> tuple[Table, Table]:
+    grams, backoffs = (t.filter(F.col("n") >= least).toArrow() for t in level)
+    return (_sorted(grams["key"].to_numpy().view(_U), np.log10(grams["p"].to_numpy())),
+            _sorted(backoffs["key"].to_numpy().view(_U), backoffs["log_backoff"].to_numpy()))
+
+
 def train(docs: DataFrame) -> tuple[Model, DataFrame, dict]:
-    """The model over all of ``docs``, the table of all words (``key``, ``n``), and totals."""
-    spark = docs.sparkSession
+    """The model over all of ``docs``: its frequent part, the table of all words (``key``,
+    ``n``, ``p``), and totals with the ``levels`` of all pairs and triples."""
     words = stored(_counted(docs, lambda tokens, before, earlier: [tokens], ["key"]), "words")
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first().asDict()
     few = {r["n"]: r["count"] for r in words.filter(F.col("n") <= GOOD_TURING_BELOW).groupBy("n").count().collect()}
     factors, scale = discounts(few), total["tokens"] + 0.5
     small = sum(factors[r] * r * few.get(r, 0) - r * few.get(r, 0) for r in range(1, GOOD_TURING_BELOW))
-    total |= {"factors": factors, "log_unseen": float(np.log10((0.5 - small) / scale))}
+    words = words.withColumn("p", _discounted(factors) / scale)
 
     common = words.filter(F.col("n") >= max(1, COMMON_SHARE * total["tokens"])).toArrow()
     counts = _sorted(common["key"].to_numpy().view(_U), common["n"].to_numpy())
     probabilities = Table(counts.keys, discounted(counts.values, factors) / scale)
-    least = max(1, SHARE * total["tokens"])
-    starts = docs.count()
-    frequent = np.sort(np.append(counts.keys[counts.values >= least], _START))
-
-    def kept(found: DataFrame) -> tuple[pa.Table, np.ndarray]:
-        found = stored(found, "ngrams")
-        low = found.filter(F.col("n") <= GOOD_TURING_BELOW).groupBy("n").count().collect()
-        return found.filter(F.col("n") >= least).toArrow(), discounts({r["n"]: r["count"] for r in low})
-
-    def level(found, factors, history_counts: Table, lower):
-        """Log probabilities of the kept n-grams and log backoff weights of their histories."""
-        key, history, n = (found[c].to_numpy() for c in ("key", "history", "n"))
-        key, history = key.view(_U), history.view(_U)
-        p = discounted(n, factors) / (history_counts.get(history) + 0.5)
-        names, group = np.unique(history, return_inverse=True)
-        left, covered = 1 - np.bincount(group, p, len(names)), 1 - np.bincount(group, lower, len(names))
-        return _sorted(key, np.log10(p)), Table(names, np.log10(np.maximum(left, 1e-300) / np.maximum(covered, 1e-12)))
-
-    frequent_words = spark.sparkContext.broadcast(Table(frequent, frequent))
-
-    def pairs(tokens, before, earlier):
-        both = frequent_words.value.find(tokens)[0] & frequent_words.value.find(before)[0]
-        return [_joined(before[both], tokens[both]), before[both], tokens[both]]
-
-    found2, factors2 = kept(_counted(docs, pairs, ["key", "history", "word"]))
-    history_counts = _sorted(np.append(counts.keys, _START), np.append(counts.values, starts))
-    lower = probabilities.get(found2["word"].to_numpy().view(_U))
-    grams2, backoffs2 = level(found2, factors2, history_counts, lower)
-    pair_counts = _sorted(found2["key"].to_numpy().view(_U), found2["n"].to_numpy())
-    known_pairs = spark.sparkContext.broadcast(pair_counts)
 
     def triples(tokens, before, earlier):
-        known = np.flatnonzero(known_pairs.value.find(_joined(before, tokens))[0])
-        known = known[known_pairs.value.find(_joined(earlier[known], before[known]))[0]]
-        e, b, t = earlier[known], before[known], tokens[known]
+        inside = before != _START
+        e, b, t = earlier[inside], before[inside], tokens[inside]
         return [_joined(e, b, t), _joined(e, b), _joined(b, t)]
 
-    found3, factors3 = kept(_counted(docs, triples, ["key", "history", "suffix"]))
-    lower = 10 ** grams2.get(found3["suffix"].to_numpy().view(_U))
-    grams3, backoffs3 = level(found3, factors3, pair_counts, lower)
+    pairs = stored(_counted(docs, lambda tokens, before, earlier: [_joined(before, tokens), before, tokens], ["key", "history", "suffix"]), "counts")
+    two = _level(pairs, words)
+    three = _level(stored(_counted(docs, triples, ["key", "history", "suffix"]), "counts"), two.grams)
+    least = max(1, SHARE * total["tokens"])
+    (grams2, backoffs2), (grams3, backoffs3) = _frequent(two, least), _frequent(three, least)
+    total |= {"log_unseen": float(np.log10((0.5 - small) / scale)), "levels": (two, three)}
     return Model(counts, probabilities, (grams2, grams3), (backoffs2, backoffs3)), words, total
 
 
-def write_model(spark: SparkSession, model: Model, path: str) -> None:
-    """Writes the model as one table of keys and values, partitioned by n-gram
-    length and by what the values are."""
-    tables = [(1, "count", model.counts), (1, "p", model.words)]
-    for length, grams, backoffs in zip((2, 3), model.grams, model.backoffs):
-        tables += [(length, "log10_p", grams), (length, "log10_backoff", backoffs)]
-    rows = pa.concat_tables([pa.table({
-        "length": pa.array([length] * len(t.keys), pa.int32()), "kind": pa.array([kind] * len(t.keys), pa.string()),
-        "key": t.keys.view(np.int64), "value": t.values.astype(float)}) for length, kind, t in tables])
-    spark.createDataFrame(rows).repartition("length", "kind").write.partitionBy("length", "kind").parquet(path)
-
+def _looked_up(scored: DataFrame, words: DataFrame, total: dict) -> DataFrame:
+    """For each row the sum of log probabilities of the tokens that weren't scored in place."""
+    two, three = total["levels"]
+    start = F.lit(int(_START.view(np.int64)))
+    longest = three.grams.select("key", "p").unionAll(two.grams.filter(F.col("history") == start).select("key", "p"))
 
-def read_model(spark: SparkSession, path: str) -> Model:
-    rows = spark.read.schema("key bigint, value double, length int, kind string").parquet(path).toArrow()
+    def with_value(tokens: DataFrame, table: DataFrame, key: str, value: str, name: str) -> DataFrame:
+        return tokens.join(small_or_not(table.select(F.col("key").alias(key), F.col(value).alias(name))), key, "left").drop(key)
 
-    def part(length, kind):
-        found = rows.filter(pc.and_(pc.equal(rows["length"], length), pc.equal(rows["kind"], kind)))
-        return _sorted(found["key"].to_numpy().view(_U), found["value"].to_numpy())
-
-    return Model(part(1, "count"), part(1, "p"), (part(2, "log10_p"), part(3, "log10_p")),
-                 (part(2, "log10_backoff"), part(3, "log10_backoff")))
+    # Every n-gram of a training text is in the model; others may have to back off.
+    seen = with_value(scored.select("row", F.explode("seen").alias("longest")), longest, "longest", "p", "p3")
+    other = with_value(scored.select("row", F.inline("other")), longest, "longest", "p", "p3")
+    other = with_value(other, three.backoffs, "history", "log_backoff", "backoff3")
+    other = with_value(other, two.grams, "pair", "p", "p2")
+    other = with_value(other, two.backoffs, "before", "log_backoff", "backoff2")
+    other = with_value(other, words, "word", "p", "p1")
+    one = F.coalesce(F.log10("p1"), F.lit(total["log_unseen"]))
+    shorter = F.coalesce(F.log10("p2"), F.coalesce("backoff2", F.lit(0.0)) + one)
+    log = F.coalesce(F.log10("p3"), F.coalesce("backoff3", F.lit(0.0)) + shorter)
+    return seen.select("row", F.log10("p3").alias("log")).unionAll(other.select("row", log.alias("log"))).groupBy("row").agg(
+        F.sum("log").alias("score_joined"))
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -226,11 +232,10 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     model, words, total = train(docs.filter("NOT held_out").select("text"))
-    path = work_folder(docs.sparkSession, "katz-model")
-    write_model(docs.sparkSession, model, path)
-    shared = docs.sparkSession.sparkContext.broadcast(read_model(docs.sparkSession, path))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
     tokens_n, distinct = total["tokens"], total["distinct"]
     base_scale = tokens_n + 0.5 * (distinct + 1)
+    complete = SHARE * tokens_n <= 1  # the frequent part is the whole model
 
     def score(batches):
         model, row = shared.value, TaskContext.get().partitionId() << 33
@@ -241,24 +246,32 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 base = np.where(there, np.log10((model.counts.values + 0.5) / base_scale)[at], 0.0)
             else:
                 own = base = np.zeros(len(tokens))
-            logs = model.log_known(1, tokens, own, [earlier, before])
+            pair = _joined(before, tokens)
+            longest = np.where(before == _START, pair, _joined(earlier, before, tokens))
+            placed = there if complete else model.grams[1].find(longest)[0] | ((before == _START) & model.grams[0].find(pair)[0])
+            logs = np.where(placed, model.log_known(1, tokens, own, [earlier, before]), 0.0)
             sums = [np.add.reduceat(x, offsets[:-1]) for x in (there.astype(np.int64), base, logs)]
-            rare = np.concatenate([[0], np.cumsum(~there)])[offsets].astype(np.int32)
+            held = np.repeat(batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool), np.diff(offsets))
+
+            def lists(chosen, *columns):
+                ends = np.concatenate([[0], np.cumsum(chosen)])[offsets].astype(np.int32)
+                values = [pa.array(c[chosen].view(np.int64)) for c in columns]
+                return pa.ListArray.from_arrays(ends, values[0] if len(values) == 1 else pa.StructArray.from_arrays(values, names))
+
+            names = ["longest", "history", "pair", "before", "word"]
             yield pa.RecordBatch.from_arrays([
                 pa.array(row + np.arange(len(batch))), batch.column("doc_id").cast(pa.int64()), batch.column("held_out"),
-                pa.array(np.diff(offsets)), *map(pa.array, sums),
-                pa.ListArray.from_arrays(rare, tokens[~there].view(np.int64))],
-                ["row", "doc_id", "held_out", "n_tokens", "n_common", "base_common", "score_common", "rare"])
+                pa.array(np.diff(offsets)), *map(pa.array, sums), lists(~there, tokens), lists(~placed & ~held, longest),
+                lists(~placed & held, longest, _joined(earlier, before), pair, before, tokens)],
+                ["row", "doc_id", "held_out", "n_tokens", "n_common", "base_common", "score_common", "rare", "seen", "other"])
             row += len(batch)
 
     scored = stored(docs.mapInArrow(score, "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_common bigint, "
-                                           "base_common double, score_common double, rare array<bigint>"), "scored")
-    factor = F.element_at(F.array(*map(F.lit, total["factors"].tolist())), F.least("n", F.lit(GOOD_TURING_BELOW - 1)).cast("int") + 1)
-    p = F.col("n") * F.when(F.col("n") < GOOD_TURING_BELOW, factor).otherwise(1.0) / (tokens_n + 0.5)
+                                           "base_common double, score_common double, rare array<bigint>, seen array<bigint>, "
+                                           "other array<struct<longest:bigint,history:bigint,pair:bigint,before:bigint,word:bigint>>"), "scored")
     rare = (scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left").groupBy("row").agg(
-        F.count("n").alias("n_rare"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / base_scale)).alias("base_rare"),
-        F.sum(F.coalesce(F.log10(p), F.lit(total["log_unseen"]))).alias("score_rare")))
-    return scored.drop("rare").join(rare, "row", "left").select(
+        F.count("n").alias("n_rare"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / base_scale)).alias("base_rare")))
+    return scored.drop("rare", "seen", "other").join(rare, "row", "left").join(_looked_up(scored, words, total), "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(tokens_n).cast("bigint").alias("train_tokens"), (F.col("base_common") + F.coalesce("base_rare", F.lit(0.0))).alias("base_score"),
-        (F.col("score_common") + F.coalesce("score_rare", F.lit(0.0))).alias("score"))
+        (F.col("score_common") + F.coalesce("score_joined", F.lit(0.0))).alias("score"))

@@ -3,6 +3,7 @@
 import math
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -99,6 +100,40 @@ def test_distributions_sum_to_one(spark):
         assert math.isclose(p.sum(), 1, abs_tol=1e-9)
 
 
+def test_scores_use_every_ngram(spark, sf001):
+    """Against the definition, with all n-grams of the training texts, rare ones too."""
+    split = lambda t: [w for w in "".join(c.lower() if "A" <= c <= "Z" else c for c in t or "").translate({i: " " for i in range(9, 14)}).split(" ") if w] + [None]
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()}
+    held_out = {i for i in texts if zlib.crc32(str(i).encode()) % 5 == 1}
+    counts = [Counter(), Counter(), Counter()]
+    for i, text in texts.items():
+        if i not in held_out:
+            words = ["<start>", *split(text)]
+            for size in (1, 2, 3):
+                counts[size - 1].update(tuple(words[k:k + size]) for k in range(size == 1, len(words) - size + 1))
+    total, p, backoff = sum(counts[0].values()), [{}, {}, {}], {}
+    for size, found in enumerate(counts):
+        factors, histories = katz.discounts(Counter(found.values())), Counter()
+        for gram, n in found.items():
+            histories[gram[:-1]] += n
+        left, covered = dict.fromkeys(histories, 1.0), dict.fromkeys(histories, 1.0)
+        for gram, n in found.items():
+            p[size][gram] = n * (factors[n] if n < len(factors) else 1) / (histories[gram[:-1]] + 0.5)
+            left[gram[:-1]] -= p[size][gram]
+            covered[gram[:-1]] -= p[size - 1][gram[1:]] if size else 0
+        backoff |= {h: left[h] / covered[h] for h in histories}
+
+    def log(gram):
+        if gram in p[len(gram) - 1]:
+            return math.log10(p[len(gram) - 1][gram])
+        return math.log10(backoff.get(gram[:-1], 1)) + (log(gram[1:]) if len(gram) > 1 else 0)
+
+    assert total > 1 / katz.SHARE  # more than is looked up in place
+    for r in text_log_probabilities(spark, sf001).collect():
+        words = ["<start>", *split(texts[r.doc_id])]
+        assert math.isclose(r.score, sum(log(tuple(words[max(0, i - 2):i + 1])) for i in range(1, len(words))), rel_tol=1e-6)
+
+
 def test_model_of_odd_rows(spark):
     from pyspark.sql import functions as F
     schema = "doc_id bigint, text string, row int, key int"
