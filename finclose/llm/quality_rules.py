@@ -15,19 +15,27 @@ from finclose.llm.expressions import BLANKS, let, parts
 
 
 class Rule(NamedTuple):
-    """``measure`` must lie between ``low`` and ``high``; None is no bound."""
+    """``measure`` must lie between ``low`` and ``high``; None is no bound. Texts with fewer
+    than ``from_words`` words aren't judged, nor are those in other ``languages`` or in an
+    unknown one; None is all languages."""
     name: str
     measure: str
     low: float | None
     high: float | None
+    from_words: int = 0
+    languages: tuple[str, ...] | None = None
 
 
+# A good part of the words of prose are stop words, so that texts of this length
+# seldom lack them by chance.
+FROM_WORDS = 30
+
 RULES = (
     Rule("too_short", "n_words", 10, None),
     Rule("repeats_itself", "repeat_words_percent", None, 20),
     Rule("odd_word_length", "mean_word_length", 2, 15),
     Rule("symbols", "symbols_per_100_words", None, 10),
-    Rule("few_stop_words", "stop_words_per_100_words", 1, None),
+    Rule("few_stop_words", "stop_words_per_100_words", 1, None, from_words=FROM_WORDS, languages=("en", "de", "fr", "es")),
     Rule("repeated_lines", "dup_lines_percent", None, 50),
 )
 
@@ -39,6 +47,7 @@ STOP_WORDS = tuple(
     "le la les de et un une des du en que qui est dans pour pas au par sur avec "
     "el los las y a del se con no por su para al lo como es".split())
 
+_AROUND_WORDS = ".,;:!?\"'()[]{}<>*_/-–—…«»‹›“”„‘’‚¿¡"
 _WINDOW = 5
 
 
@@ -68,7 +77,7 @@ def measures(text: Column) -> Column:
     words = let(parts(text, r"[ \t-\r]"), lambda words: F.struct(
         F.size(words).alias("n_words"),
         F.length(F.array_join(words, "")).alias("word_chars"),
-        F.size(F.filter(words, lambda word: word.isin(*STOP_WORDS))).alias("n_stop_words"),
+        F.size(F.filter(words, lambda word: F.lower(F.btrim(word, F.lit(_AROUND_WORDS))).isin(*STOP_WORDS))).alias("n_stop_words"),
         repeated_window_words(words).alias("n_repeat_words")))
     lines = F.filter(F.split(text, "\n", -1), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
     lines = let(lines, lambda rows: F.struct(
@@ -80,8 +89,8 @@ def measures(text: Column) -> Column:
             ("lines", "n_lines"), ("lines", "n_dup_lines"))), m["n_symbols"].cast("bigint").alias("n_symbols")))
 
 
-def _failed(m: Column, rule: Rule) -> Column:
-    """Whether the counts ``m`` break ``rule``; compared without division."""
+def _failed(m: Column, rule: Rule, lang: Column) -> Column:
+    """Whether the counts ``m`` of a text in ``lang`` break ``rule``; compared without division."""
     value, per = {
         "n_words": (m["n_words"], F.lit(1)),
         "mean_word_length": (m["word_chars"], m["n_words"]),
@@ -95,17 +104,26 @@ def _failed(m: Column, rule: Rule) -> Column:
         failed |= value < rule.low * per
     if rule.high is not None:
         failed |= value > rule.high * per
+    if rule.from_words:
+        failed &= m["n_words"] >= rule.from_words
+    if rule.languages is not None:
+        failed &= F.coalesce(F.lower(F.regexp_substr(lang, F.lit("^[A-Za-z]+"))).isin(*rule.languages), F.lit(False))
     return failed
 
 
-def quality(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+def _language(docs: DataFrame) -> Column:
+    return F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
+
+
+def quality(text: Column, lang: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     """A struct of the text's counts, ``failed`` (names of the rules it breaks, in
     the table's order) and ``kept`` (it breaks none).
 
+    ``lang`` is the text's language as a code such as "en" or "en-GB", or null.
     Null and empty texts have counts of 0 and break a rule that asks for words.
     """
     def judged(m: Column) -> Column:
-        names = F.array_compact(F.array(*(F.when(_failed(m, rule), F.lit(rule.name)) for rule in rules)))
+        names = F.array_compact(F.array(*(F.when(_failed(m, rule, lang), F.lit(rule.name)) for rule in rules)))
         return let(names, lambda failed: F.struct(m.alias("counts"), failed.alias("failed"), (F.size(failed) == 0).alias("kept")))
 
     return let(measures(text), judged)
@@ -113,10 +131,10 @@ def quality(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
 
 def quality_verdicts(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``doc_id``, the counts, ``failed`` and ``kept`` for each row of ``docs``, which
-    needs ``doc_id`` and ``text``. Rows are judged one by one; repeats stay."""
-    return docs.select("doc_id", quality(F.col("text"), rules).alias("q")).select("doc_id", "q.counts.*", "q.failed", "q.kept")
+    needs ``doc_id`` and ``text`` and may have ``lang``. Rows are judged one by one; repeats stay."""
+    return docs.select("doc_id", quality(F.col("text"), _language(docs), rules).alias("q")).select("doc_id", "q.counts.*", "q.failed", "q.kept")
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` that break no rule, with all their columns."""
-    return docs.filter(quality(F.col("text"), rules)["kept"])
+    return docs.filter(quality(F.col("text"), _language(docs), rules)["kept"])

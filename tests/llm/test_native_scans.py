@@ -41,6 +41,16 @@ def test_quality_odd_rows(spark):
     assert keep_good(docs).collect() == [] and keep_good(docs).columns == docs.columns
 
 
+def test_stop_words_of_prose(spark):
+    prose = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))  # made-up words
+    texts = [  # text, language, whether it is kept
+        (prose, "en", False), (prose, "de-AT", False), (prose, "pl", True), (prose, None, True),
+        (f"THE {prose}".upper(), "en", True), (f"«De, {prose}", "FR", True), (" ".join(prose.split()[:12]), "en", True)]
+    docs = spark.createDataFrame([(i, text, lang) for i, (text, lang, _) in enumerate(texts)], "doc_id int, text string, lang string")
+    assert [(r.doc_id, r.kept) for r in quality_verdicts(docs).collect()] == [(i, kept) for i, (_, _, kept) in enumerate(texts)]
+    assert keep_good(docs).count() == 5
+
+
 def test_license_phrases(spark, sf001):
     phrases = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()}
