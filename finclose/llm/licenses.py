@@ -35,20 +35,26 @@ PHRASES = (
 
 # label, keyword, the license's name as a regex over lower-case words, its SPDX ids
 LICENSES = (
-    ("agpl", "affero", "gnu affero general public license", "agpl"),
-    ("lgpl", "gnu", "gnu (lesser|library) general public license", "lgpl"),
+    ("agpl", "affero", "(gnu )?affero general public license", "agpl"),
+    ("agpl", "agpl", "(gnu )?agpl( ?v?[0-9])?", "agpl"),
+    ("lgpl", "general", "(gnu )?(lesser|library) general public license", "lgpl"),
+    ("lgpl", "lgpl", "(gnu )?lgpl( ?v?[0-9])?", "lgpl"),
     ("gpl", "general", "(gnu )?general public license", "gpl"),
     ("gpl", "gpl", "(gnu )?gpl( ?v?[123])?", "gpl"),
-    ("gfdl", "gnu", "gnu free documentation license", "gfdl"),
+    ("gfdl", "free", "(gnu )?free documentation license", "gfdl"),
+    ("gfdl", "gfdl", "(gnu )?gfdl", "gfdl"),
     ("apache", "apache", "apache (software )?license", "apache"),
     ("mit", "mit", "mit( expat)? license", "mit"),
     ("bsd", "bsd", "(new |simplified |revised |modified )?([0234] clause )?bsd( [0234] clause)?( license)?", "bsd"),
     ("isc", "isc", "isc license", "isc"),
     ("mpl", "mozilla", "mozilla public license", "mpl"),
+    ("mpl", "mpl", "mpl ?v?[12]", "mpl"),
     ("epl", "eclipse", "eclipse public license", "epl"),
     ("cddl", "distribution", "common development and distribution license", "cddl"),
+    ("cddl", "cddl", "cddl", "cddl"),
     ("cpl", "common", "common public license", "cpl"),
     ("eupl", "union", "european union public licen[cs]e", "eupl"),
+    ("eupl", "eupl", "eupl", "eupl"),
     ("osl", "open", "open software license", "osl"),
     ("afl", "academic", "academic free license", "afl"),
     ("artistic", "artistic", "(clarified )?artistic license", "artistic"),
@@ -60,6 +66,7 @@ LICENSES = (
     ("ms-pl", "microsoft", "microsoft public license", "ms pl"),
     ("ms-rl", "microsoft", "microsoft reciprocal license", "ms rl"),
     ("odbl", "database", "open (data commons open )?database license", "odbl"),
+    ("odbl", "odbl", "odbl", "odbl"),
     ("odc-by", "commons", "open data commons attribution license", "odc by"),
     ("ofl", "font", "(sil )?open font license", "ofl"),
     ("unlicense", "unlicense", "(the )?unlicense", "unlicense"),
@@ -85,6 +92,24 @@ LICENSES = (
     ("cc-by", "creative", "creative commons attribution", "cc by"),
 )
 
+# label, short name: words that also mean other things, so they count only where
+# the text says that something is licensed so.
+SHORT_NAMES = (
+    ("mit", "mit"), ("mit", "expat"), ("apache", "apache"), ("isc", "isc"), ("mpl", "mpl"), ("epl", "epl"), ("cpl", "cpl"), ("osl", "osl"),
+    ("afl", "afl"), ("ofl", "ofl"), ("upl", "upl"), ("zlib", "zlib"), ("ncsa", "ncsa"), ("x11", "x11"), ("python", "psf"),
+)
+
+# label, keyword, a sentence that only this license's own text or notice has
+SENTENCES = (
+    ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("boost", "hereby", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("isc", "hereby", "permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("zlib", "implied", "this software is provided as is without any express or implied warranty in no event will the authors be held liable"),
+    ("apache", "compliance", "you may not use this file except in compliance with the license"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+)
+
 _VERSION = "(,? v?(ersion )?[0-9]+( [0-9]+)*)?( or (any )?later( version)?)?"
 
 # Around a license's name: what makes a detection sure, longest forms first.
@@ -95,16 +120,23 @@ FORMS = (
     ("(permission|terms|conditions) of the {name}{version}", 0.9),
     ("{name}{version}", 0.8),
 )
+SHORT_FORMS = (*FORMS[1:3], ("{name}{version} licensed", 0.9))
 
 # A text without any of these has no signature; tried before the text is split into words.
-ANY_KEYWORD = rf"(?i)licen[cs]|spdx|gpl|cc0|bsd|wtfpl|cecill|openrail|creative{SEPARATORS}+commons|cc{SEPARATORS}+by"
+ANY_KEYWORD = (
+    rf"(?i)licen[cs]|spdx|gpl|cc0|bsd|wtfpl|cecill|openrail|creative{SEPARATORS}+commons|cc{SEPARATORS}+by|gfdl|cddl|eupl|odbl"
+    rf"|(?<![a-z0-9])mpl|(released|distributed|published|available|provided){SEPARATORS}+under"
+    rf"|hereby{SEPARATORS}+granted|redistribution{SEPARATORS}+and{SEPARATORS}+use|implied{SEPARATORS}+warranty|unencumbered")
 
 
 def signature_table() -> tuple[Signature, ...]:
-    """All rules in order of priority: every form of every license."""
-    return tuple(
+    """All rules in order of priority: every form of every license, then short names and sentences."""
+    named = tuple(
         Signature(label, "spdx" if form.startswith("spdx") else keyword, form.format(name=name, spdx=spdx, version=_VERSION), score)
         for form, score in FORMS for label, keyword, name, spdx in LICENSES)
+    short = tuple(Signature(label, name, form.format(name=f"{name}( ?v[0-9])?", version=_VERSION), score)
+                  for form, score in SHORT_FORMS for label, name in SHORT_NAMES)
+    return named + short + tuple(Signature(*sentence, 1.0) for sentence in SENTENCES)
 
 
 def _as_array(rules: tuple[Signature, ...]) -> Column:

@@ -82,6 +82,20 @@ def test_license_overlaps(spark):
     assert all(not got[i].phrases and not got[i].detections for i in (3, 4, 5))
 
 
+def test_license_short_names_and_texts(spark):
+    texts = {  # made-up notices and the licenses' own sentences
+        "Licensed under the LGPL": "lgpl", "GNU LGPL v2.1": "lgpl", "Lesser General Public License": "lgpl", "Released under AGPLv3": "agpl",
+        "Licensed under MIT": "mit", "Licensed under Apache 2.0": "apache", "released under\nApache-2.0": "apache", "MPL 2.0": "mpl", "MIT-licensed": "mit",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files": "mit",
+        "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that": "bsd",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable": "zlib",
+        "Simple MPL of an Apache 2.0 server": None, "available under the mitre": None, "Permission is hereby granted to enter": None}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: [d.label for d in r.detections] for r in scan_licenses(docs).collect()}
+    assert got == {i: [label] if label else [] for i, label in enumerate(texts.values())}
+
+
 def test_boilerplate(spark):
     rows, expected = [], {}
     lines = defaultdict(Counter)
