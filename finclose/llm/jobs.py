@@ -14,6 +14,7 @@ from finclose.llm.jaccard_join import jaccard_components
 from finclose.llm.katz import score_texts
 from finclose.llm.licenses import scan_licenses
 from finclose.llm.line_crf import learn, score_quality
+from finclose.llm.piece_codec import decode_pieces, encode_pieces
 from finclose.llm.quality_rules import quality_verdicts
 from finclose.llm.source_mix import mix_sources
 from finclose.llm.tables import work_folder
@@ -91,3 +92,13 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     chain = learn(docs, _table(spark, root, "labels").filter(~held_out))
     return score_quality(docs, chain).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as ids of a SentencePiece model and back: how many ids each has, and
+    checksums of its ids and of the text they stand for."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    coded = decode_pieces(encode_pieces(_table(spark, root, "documents"), model), model)
+    return coded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
