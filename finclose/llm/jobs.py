@@ -3,12 +3,14 @@ holds ``<table>.parquet`` and applies one operator to a whole table."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finclose.llm.boilerplate import drop_boilerplate
+from finclose.llm.centroid_clusters import cluster_vectors
 from finclose.llm.decontamination import find_leaks
 from finclose.llm.jaccard_join import jaccard_components
 from finclose.llm.katz import score_texts
@@ -102,3 +104,14 @@ def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return coded.select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's cluster of sixteen, its squared distance to the centroid, the sums of
+    these distances, and a checksum of the centroid."""
+    found = cluster_vectors(_table(spark, root, "embeddings"), clusters=16, rounds=3, components=64, scale=64)
+    sums = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids.tolist()]
+    of_cluster = lambda values, kind: F.get(F.array(*map(F.lit, values)).cast(f"array<{kind}>"), F.col("cluster"))
+    return found.members.select(
+        "vec_id", "cluster", "distance", of_cluster(found.inertia, "bigint").alias("cluster_inertia"),
+        F.lit(sum(found.inertia)).cast("bigint").alias("inertia"), of_cluster(sums, "string").alias("centroid_sha256"))
