@@ -21,6 +21,7 @@ from finclose.llm.quality_rules import quality_verdicts
 from finclose.llm.source_mix import mix_sources
 from finclose.llm.tables import work_folder
 from finclose.llm.token_files import read_documents, write_tokens
+from finclose.llm.whitening import fit_whitening, identity_error, whiten
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -115,3 +116,15 @@ def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
     return found.members.select(
         "vec_id", "cluster", "distance", of_cluster(found.inertia, "bigint").alias("cluster_inertia"),
         F.lit(sum(found.inertia)).cast("bigint").alias("inertia"), of_cluster(sums, "string").alias("centroid_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's place along the 32 strongest principal components of all, a row for
+    each. ``deviation`` is null where it passes 64 bits."""
+    vectors = _table(spark, root, "embeddings")
+    fitted = fit_whitening(vectors, scale=64, most=32)
+    places = whiten(vectors, fitted).select("vec_id", F.expr("try_cast(deviation AS bigint)").alias("deviation"), F.posexplode("whitened"))
+    shares = F.array(*map(F.lit, fitted.explained)).cast("array<double>")
+    return places.select(
+        "vec_id", (F.col("pos") + 1).alias("component"), F.lit(fitted.count).cast("bigint").alias("n"), "deviation",
+        F.col("col").alias("whitened"), F.get(shares, F.col("pos")).alias("explained"), F.lit(identity_error(vectors, fitted)).alias("identity_error"))
