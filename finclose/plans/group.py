@@ -113,33 +113,31 @@ def missing_extract_months(extract_lines: DataFrame, scope_aliases: DataFrame) -
     return expected.join(files, ["scope", "period"], "left_anti").select("scope", "period")
 
 
-def complete_month(extract_lines: DataFrame, scope_aliases: DataFrame) -> dt.date | None:
-    """The latest month in which every scope has a (non-LC) extract file.
+def delivered_scopes(extract_lines: DataFrame, scope_aliases: DataFrame) -> tuple[list[str], dt.date | None]:
+    """The scopes that deliver extracts (LC copies do not count), and the latest
+    month for which each of them has a file; no month without any file.
 
-    Raises when a scope lacks a file for a month up to that month: the monthly
-    conversion would read the gap as a reversal of every balance. The check
-    reads only file metadata: one row per scope and month.
+    Raises when one of these scopes lacks a file for a month up to that month: the
+    monthly conversion would read the gap as a reversal of every balance. The
+    check reads only file metadata: one row per scope and month.
     """
-    scopes = sorted({r["scope"] for r in scope_aliases.select("scope").collect()})
-    files = extract_files(extract_lines).filter(~F.col("lc")).select("scope", "period").collect()
+    listed = scope_aliases.select("scope").distinct()
+    files = (extract_files(extract_lines).filter(~F.col("lc") & F.col("period").isNotNull())
+             .join(listed, "scope", "left_semi").select("scope", "period").collect())
     by_period: dict[dt.date, set[str]] = {}
     for r in files:
         by_period.setdefault(r["period"], set()).add(r["scope"])
-    complete = [p for p, s in by_period.items() if p is not None and set(scopes) <= s]
+    scopes = sorted({r["scope"] for r in files})
+    complete = [p for p, found in by_period.items() if len(found) == len(scopes)]
     if not complete:
-        return None
-    last = max(complete)
-    first = min(p for p in by_period if p is not None)
-    missing = []
-    month = first
+        return scopes, None
+    month, last, missing = min(by_period), max(complete), []
     while month <= last:
-        for scope in scopes:
-            if scope not in by_period.get(month, set()):
-                missing.append(f"{scope} {month:%Y-%m}")
+        missing += [f"{scope} {month:%Y-%m}" for scope in scopes if scope not in by_period.get(month, set())]
         month = (month.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
     if missing:
         raise ValueError("group extract files missing for: " + ", ".join(missing))
-    return last
+    return scopes, last
 
 
 def group_monthly(extract_lines: DataFrame, scope_aliases: DataFrame, rules: Rules) -> DataFrame:
@@ -150,23 +148,22 @@ def group_monthly(extract_lines: DataFrame, scope_aliases: DataFrame, rules: Rul
     consolidated minus the sum of the individual scopes, per key. Because every
     step is a signed sum, third-party residuals, monthly differences and the
     bridge are emitted as contributions and summed in one aggregation. Amounts
-    are rounded half-even to cents and zeros dropped.
+    are rounded half-even to cents and zeros dropped. Scopes that deliver no
+    extracts are left out, as are scopes that ``scope_aliases`` doesn't list.
     """
     spark = extract_lines.sparkSession
-    last = complete_month(extract_lines, scope_aliases)
+    scopes, last = delivered_scopes(extract_lines, scope_aliases)
     if last is None:
         return spark.createDataFrame(
             [], "scope string, period date, unit string, account string, flow string, "
                 "partner string, audit_id string, dim_le string, dim_nu string, "
                 "amount_eur decimal(28,6)"
         )
-    alias_rows = scope_aliases.select("scope", "is_consolidated").collect()
-    consolidated = [r["scope"] for r in alias_rows if r["is_consolidated"]]
-    individual = [r["scope"] for r in alias_rows if not r["is_consolidated"]]
+    consolidated = [r["scope"] for r in scope_aliases.filter("is_consolidated").select("scope").distinct().collect()]
 
     kept = (
         parse_extract_lines(extract_lines, rules)
-        .filter(F.col("reason").isNull() & ~F.col("lc") & (F.col("period") <= F.lit(last)))
+        .filter(F.col("reason").isNull() & ~F.col("lc") & (F.col("period") <= F.lit(last)) & F.col("scope").isin(scopes))
         .select("scope", "period", *GROUP_KEY, F.col("amount_eur").alias("amount"))
     )
     residual = third_party_contributions(kept, "partner", "amount", rules.third_party)
@@ -179,7 +176,7 @@ def group_monthly(extract_lines: DataFrame, scope_aliases: DataFrame, rules: Rul
             {"scope": F.lit(rules.bridge_scope),
              "amount": F.when(scope.isin(consolidated), F.col("amount")).otherwise(-F.col("amount"))},
         ],
-        keep=[~scope.isin(consolidated), scope.isin(consolidated + individual)],
+        keep=[~scope.isin(consolidated), None],
     )
     summed = bridged.groupBy("scope", "period", *GROUP_KEY).agg(F.sum("amount").alias("amount"))
     return (

@@ -89,7 +89,8 @@ files AS (
 last_month AS (
     SELECT max(period) AS last FROM (
         SELECT f.period FROM files f JOIN scope_aliases a ON a.scope = f.scope
-        GROUP BY f.period HAVING count(DISTINCT f.scope) = (SELECT count(DISTINCT scope) FROM scope_aliases)
+        GROUP BY f.period HAVING count(DISTINCT f.scope) =
+            (SELECT count(DISTINCT f.scope) FROM files f JOIN scope_aliases a ON a.scope = f.scope)
     )
 ),
 ytd AS (

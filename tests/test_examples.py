@@ -5,8 +5,10 @@ All codes, amounts and rates are made up for the tests.
 
 import datetime as dt
 from decimal import Decimal
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finclose.operators.contributions import ytd_movements
@@ -110,6 +112,23 @@ def _scopes(spark, rows):
               "own_int_pct double, fin_int_pct double, scope string, currency string")
 
 
+def test_scopes_without_extracts_are_left_out(spark):
+    """NA never delivers, so that BR and TOP alone make the group ledger; a month that BR misses still fails."""
+    aliases = spark.createDataFrame([("raw-br", "BR", False), ("raw-na", "NA", False), ("raw-top", "TOP", True)],
+                                    "raw_scope string, scope string, is_consolidated boolean")
+    balances = {("BR", 1): "100", ("TOP", 1): "400", ("BR", 2): "300", ("TOP", 2): "400", ("XX", 1): "900"}
+    files = {key: _extract(spark, [("3001/A1100000/F15//0LIA01//", cents)], f"extracts/2024/{key[1]:02}/{key[0]} YTD {key[1]:02}M 2024.csv")
+             for key, cents in balances.items()}
+    lines = reduce(DataFrame.unionByName, files.values())
+    got = {(r.scope, r.period.month, float(r.amount_eur)) for r in group.group_monthly(lines, aliases, R).collect()}
+    assert got == {("BR", 1, 1.0), ("CH", 1, 3.0), ("BR", 2, 2.0), ("CH", 2, -2.0)}
+    later = lines.filter("source_file NOT LIKE '%/02/BR %'").union(
+        _extract(spark, [("3001/A1100000/F15//0LIA01//", "1")], "extracts/2024/03/BR YTD 03M 2024.csv")).union(
+        _extract(spark, [("3001/A1100000/F15//0LIA01//", "1")], "extracts/2024/03/TOP YTD 03M 2024.csv"))
+    with pytest.raises(ValueError, match="BR 2024-02"):
+        group.group_monthly(later, aliases, R)
+
+
 def test_flow_classification(spark):
     account_map = spark.createDataFrame(
         [("100", "R7100000"), ("200", "A1100000"), ("300", "A4200000")], "gl_account string, group_account string"
