@@ -5,15 +5,15 @@ import os
 import tempfile
 import zipfile
 
-from finclose.sources.dialects import read_mixed_csv
-from finclose.sources.workbook import read_sheet, sheet_table
+from finclose.sources.dialects import read_mixed_csv, read_named_csv
+from finclose.sources.workbook import read_named_sheet, read_sheet, sheet_rows, sheet_table
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PKG = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 
-def _workbook(path, sheets, shared=()):
+def _workbook(path, sheets, shared=(), styles=""):
     """A minimal .xlsx with the given {sheet name: sheetData XML} parts."""
     with zipfile.ZipFile(path, "w") as z:
         entries = "".join(
@@ -27,6 +27,8 @@ def _workbook(path, sheets, shared=()):
         z.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{PKG}">{rels}</Relationships>')
         for i, data in enumerate(sheets.values(), start=1):
             z.writestr(f"xl/worksheets/sheet{i}.xml", f'<worksheet xmlns="{MAIN}"><sheetData>{data}</sheetData></worksheet>')
+        if styles:
+            z.writestr("xl/styles.xml", f'<styleSheet xmlns="{MAIN}">{styles}</styleSheet>')
         if shared:
             items = "".join(f"<si>{s}</si>" for s in shared)
             z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{MAIN}">{items}</sst>')
@@ -99,3 +101,50 @@ def test_hundredths_keep_decimals(spark):
     rows = spark.createDataFrame([("12.50",), ("1,234",), ("-",), (None,), ("-7",), ("x",)], "t string")
     got = [None if r[0] is None else float(r[0]) for r in rows.select(hundredths(F.col("t"))).collect()]
     assert got == [0.125, 12.34, 0.0, 0.0, -0.07, None]
+
+
+def test_csv_with_quotes_or_without_a_heading(spark, tmp_path):
+    """Made-up extracts whose first line is data and holds separators inside quotes."""
+    (tmp_path / "two words+.csv").write_text('"1,234";"a;b";"say ""so""";\n01; x;NA;"2,5"\n')
+    got = {tuple(r) for r in read_mixed_csv(spark, str(tmp_path), header=False).collect()}
+    path = f"file:{tmp_path}/two words+.csv"
+    assert {(name.replace("file:///", "file:/"), *cells) for name, *cells in got} == {
+        (path, "1,234", "a;b", 'say "so"', None), (path, "01", " x", "NA", "2,5")}
+
+
+def test_csv_columns_by_name(spark, tmp_path):
+    """Files that order their columns differently, in three encodings, and one that is something else."""
+    (tmp_path / "a.csv").write_text('unit;"name";amount\n01;ação;5\n', encoding="utf-8")
+    (tmp_path / "b.csv").write_text("amount,other,name,unit\n6,x,ação,02\n", encoding="utf-16")
+    (tmp_path / "c.csv").write_text("name;unit;amount;note\nação;03;;n\n", encoding="latin-1")
+    (tmp_path / "d.csv").write_text("unit_name;amount_unit\n1;2\n")
+    got = read_named_csv(spark, str(tmp_path), ["unit", "name", "amount"], optional=["note"]).drop("source_file").collect()
+    assert sorted(map(tuple, got)) == [("01", "ação", "5", None), ("02", "ação", "6", None), ("03", "ação", None, "n")]
+
+
+def test_sheet_columns_by_name_and_real_dates(spark, tmp_path):
+    """Made-up workbooks: one holds date text, the other real dates in two formats, and lacks a column."""
+    text = lambda ref, value: f'<c r="{ref}" t="inlineStr"><is><t>{value}</t></is></c>'
+    _workbook(tmp_path / "a.xlsx", {"JE": f'<row r="1">{text("A1", "gl")}{text("B1", "date")}{text("C1", "item")}</row>'
+                                          f'<row r="2">{text("A2", "007")}{text("B2", "2024/02/29")}{text("C2", "i")}</row>'})
+    styles = ('<numFmts><numFmt numFmtId="170" formatCode="[$-816]dd\\-mm&quot;0&quot;yyyy"/><numFmt numFmtId="171" formatCode="#,##0.00 &quot;days&quot;"/></numFmts>'
+              '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="170"/><xf numFmtId="171"/></cellXfs>')
+    _workbook(tmp_path / "b.xlsx", {"JE": f'<row r="1">{text("A1", "date")}{text("B1", "gl")}</row>'
+                                          f'<row r="2"><c r="A2" s="1"><v>45351</v></c><c r="B2" s="3"><v>45351</v></c></row>'
+                                          f'<row r="3"><c r="A3" s="2"><v>45351.5</v></c>{text("B3", "")}</row>'}, styles=styles)
+    got = read_named_sheet(spark, str(tmp_path), "JE", ["gl", "date", "item"]).drop("source_file").collect()
+    assert sorted(map(tuple, got), key=str) == [(2, "007", "2024/02/29", "i"), (2, "45351", "2024-02-29", None), (3, None, "2024-02-29 12:00:00", None)]
+
+
+def test_long_sheets_are_read_as_a_stream(tmp_path):
+    """A sheet of 60,000 rows takes less memory than a tenth of what its rows take together."""
+    import tracemalloc
+
+    row = '<row><c t="inlineStr"><is><t>{0:0100}</t></is></c><c><v>{0}</v></c></row>'
+    _workbook(tmp_path / "long.xlsx", {"JE": "".join(map(row.format, range(60_000)))})
+    content = (tmp_path / "long.xlsx").read_bytes()
+    tracemalloc.start()
+    count = sum(number == i and cells == [f"{i - 1:0100}", str(i - 1)] for i, (number, cells) in enumerate(sheet_rows(content, "JE"), 1))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 60_000 and peak < 2_000_000
