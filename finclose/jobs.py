@@ -19,6 +19,7 @@ from finclose.plans.close import MonthlyClose, append_closing_month, run_monthly
 from finclose.operators.rates import rate_table as build_rate_table
 from finclose.rules import DEFAULT_RULES
 from finclose.session import checkpoint_dir
+from finclose.sources.delivered import DeliveredFiles, packages_up_to
 from finclose.sources.landing import land_new_files, unmatched_files
 from finclose.sources.sinks import read_table, write_table
 from finclose.sources.tables import InputTables
@@ -323,6 +324,23 @@ def monthly_close(spark: SparkSession, root: str, closing_month: dt.date | None
     return run_monthly_close(spark, root, out or work_folder(spark, "monthly_close"), R, closing_month)
 
 
+def close_from_files(spark: SparkSession, files: str, closing_month: dt.date | None = None,
+                     out: str | None = None) -> DataFrame:
+    """The published EUR ledger straight from the delivery folder ``files`` (see
+    ``finclose.sources.delivered``), without packages after ``closing_month``.
+
+    Writes the lite ledger by period to ``<out>/ledger_lite`` and the journal workbooks none of
+    whose lines reached the ledger to ``<out>/unread_workbooks``, and returns the former."""
+    out = out or work_folder(spark, "close_from_files")
+    tables = DeliveredFiles(spark, files)
+    tables.package_rows = packages_up_to(tables.package_rows, closing_month)
+    close = MonthlyClose(spark, files, R, tables=tables)
+    lost = unmatched_files(tables.journal_workbooks(), close.enriched_journal).filter("side = 'input'")
+    write_table(lost.select("source_file"), f"{out}/unread_workbooks")
+    write_table(close.ledger_lite, f"{out}/ledger_lite", ["period"])
+    return spark.read.schema(close.ledger_lite.schema).parquet(f"{out}/ledger_lite").select(close.ledger_lite.columns)
+
+
 def close_restart(spark: SparkSession, root: str) -> DataFrame:
     """Stop a close after the local ledger and resume it: the resumed run keeps
     the finished stages and writes only the rest. One row per stage."""

@@ -37,9 +37,9 @@ class MonthlyClose:
     """
 
     def __init__(self, spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES,
-                 last: dt.date | None = None, materialize: bool = True):
+                 last: dt.date | None = None, materialize: bool = True, tables: InputTables | None = None):
         self.spark = spark
-        self.tables = InputTables(spark, root)
+        self.tables = tables or InputTables(spark, root)
         self.rules = rules
         self.last = last
         self.materialize = materialize
