@@ -41,6 +41,17 @@ def is_local_currency_copy(path: Column) -> Column:
     return path.contains("/LC/")
 
 
+def journal_file_month(path: Column) -> Column:
+    """Month of a journal workbook named ``JE <unit> <yyyy>-<mm>``; null for other names."""
+    pattern = r"^JE .+ ([0-9]{4})-([0-9]{2})(?:[^0-9]|$)"
+    return _make_date(F.regexp_extract(file_name(path), pattern, 1), F.regexp_extract(file_name(path), pattern, 2))
+
+
+def journal_file_unit(path: Column) -> Column:
+    """Unit of a journal workbook named ``JE <unit> <yyyy>-<mm>``; empty for other names."""
+    return F.regexp_extract(file_name(path), r"^JE (.+) [0-9]{4}-[0-9]{2}(?:[^0-9]|$)", 1)
+
+
 def opening_file(path: Column, marker: str) -> Column:
     """Journal files whose name carries the opening marker."""
     return file_name(path).contains(marker)

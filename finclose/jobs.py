@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from finclose.plans import audits, checks, fx_ledger, group, journal, ledger, packages, revaluation, scopes
 from finclose.plans.close import MonthlyClose, append_closing_month, run_monthly_close
 from finclose.operators.rates import rate_table as build_rate_table
+from finclose.functions.paths import journal_file_month, month_folder
 from finclose.rules import DEFAULT_RULES
 from finclose.session import checkpoint_dir
 from finclose.sources.delivered import DeliveredFiles, packages_up_to
-from finclose.sources.landing import land_new_files, unmatched_files
-from finclose.sources.sinks import read_table, write_table
+from finclose.sources.landing import land_new_files, read_landed, unmatched_files
+from finclose.sources.sinks import write_table
 from finclose.sources.tables import InputTables
 
 R = DEFAULT_RULES
@@ -365,6 +366,14 @@ def journal_file_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def unmatched_journal_files(spark: SparkSession, root: str, landed_path: str | None = None) -> DataFrame:
     """Journal workbooks without a counterpart in the landed table at ``landed_path``,
-    and the reverse, matched by file stem. Without a landed table, all are unmatched."""
-    lines = InputTables(spark, root).journal_lines
-    return unmatched_files(lines.select("source_file"), read_table(spark, landed_path) if landed_path else None)
+    and the reverse, matched by file stem.
+
+    By default compares with a new landed table of the workbooks posted up to the last package
+    month, as a close would have it: those for later months are left."""
+    t = InputTables(spark, root)
+    lines = t.journal_lines
+    if landed_path is None:
+        landed_path = work_folder(spark, "journal_landing") + "/landed"
+        last = t.package_rows.agg(F.max(month_folder(F.col("source_file")))).first()[0]
+        land_new_files(lines.filter(~F.coalesce(journal_file_month(F.col("source_file")) > F.lit(last), F.lit(False))), landed_path)
+    return unmatched_files(lines.select("source_file"), read_landed(spark, landed_path))

@@ -23,7 +23,8 @@ from finclose.operators.rates import rate_table
 from finclose.plans import audits, checks, fx_ledger, group, journal, ledger, packages, revaluation, scopes
 from finclose.rules import DEFAULT_RULES, Rules
 from finclose.session import cut_lineage
-from finclose.sources.sinks import read_table, replace_partition, write_table
+from finclose.sources.delivered import packages_up_to
+from finclose.sources.sinks import append_log, read_months, read_table, replace_month, write_table
 from finclose.sources.tables import InputTables
 
 
@@ -45,15 +46,15 @@ class MonthlyClose:
         self.materialize = materialize
 
     def _stage(self, df: DataFrame, name: str) -> DataFrame:
-        return cut_lineage(df, name) if self.materialize else df
+        return cut_lineage(df, name, "period" if "period" in df.columns else None) if self.materialize else df
 
     # Dimensions, size-checked for broadcast.
     @cached_property
     def scope_dimension(self) -> DataFrame:
         t = self.tables
-        return bounded_broadcast(scopes.build_scope_dimension(
-            t.scope_lines, t.extra_units, t.company_currencies, t.scope_aliases, self.rules
-        ))
+        dimension = scopes.build_scope_dimension(t.scope_lines, t.extra_units, t.company_currencies,
+                                                 t.scope_aliases, self.rules)
+        return bounded_broadcast(cut_lineage(dimension, "scope_dimension") if self.materialize else dimension)
 
     @cached_property
     def account_map(self) -> DataFrame:
@@ -66,7 +67,7 @@ class MonthlyClose:
     # Group books.
     @cached_property
     def group_ytd(self) -> DataFrame:
-        return group.normalize_group_extracts(self.tables.extract_lines, self.rules)
+        return self._stage(group.normalize_group_extracts(self.tables.extract_lines, self.rules), "group_ytd")
 
     @cached_property
     def group_monthly(self) -> DataFrame:
@@ -76,7 +77,8 @@ class MonthlyClose:
     # Local books.
     @cached_property
     def package_monthly(self) -> DataFrame:
-        return packages.package_monthly(self.tables.package_rows, self.scope_dimension, self.rules)
+        return self._stage(packages.package_monthly(self.tables.package_rows, self.scope_dimension, self.rules),
+                           "package_monthly")
 
     @cached_property
     def enriched_journal(self) -> DataFrame:
@@ -109,7 +111,7 @@ class MonthlyClose:
 
     @cached_property
     def profit_center_list(self) -> DataFrame:
-        return revaluation.profit_center_list(self.revalued_ledger)
+        return self._stage(revaluation.profit_center_list(self.revalued_ledger), "profit_center_list")
 
     @cached_property
     def null_audit(self) -> DataFrame:
@@ -131,6 +133,7 @@ STAGES: tuple[tuple[str, str | None], ...] = (
     ("package_monthly", "period"),
     ("enriched_journal", "period"),
     ("local_ledger", "period"),
+    ("null_audit", None),
     ("revalued_ledger", "period"),
     ("ledger_lite", "period"),
     ("profit_center_list", None),
@@ -141,17 +144,23 @@ STAGES: tuple[tuple[str, str | None], ...] = (
 _LOG = "_committed_stages"
 
 
-def committed_stages(spark: SparkSession, out: str, closing_month: dt.date | None = None) -> dict[str, str]:
-    """Stages that runs in ``out`` for ``closing_month`` (None: the latest one) have
-    finished writing, with their schemas (JSON).
+def committed_stages(spark: SparkSession, out: str, closing_month: dt.date | None = None) -> dict[str, DataFrame]:
+    """The stage tables that runs in ``out`` for ``closing_month`` (None: the latest one)
+    have finished writing.
 
-    The schema is kept in the log because an empty partitioned stage leaves no
-    data file to read it from."""
+    Every write of a stage has a folder of its own, and the log points to it once it is whole.
+    So a table is never seen half written, and closing a month again leaves others as they are."""
     log = read_table(spark, f"{out}/{_LOG}")
     if log is None:
         return {}
     log = log.filter(F.col("closing_month").eqNullSafe(F.lit(closing_month).cast("date")))
-    return {r["stage"]: r["schema"] for r in log.select("stage", "schema").collect()}
+    return {r["stage"]: _stage_table(spark, out, r["stage"], r["run_id"], r["schema"]) for r in log.collect()}
+
+
+def _stage_table(spark: SparkSession, out: str, stage: str, run_id: str, schema: str) -> DataFrame:
+    """One written stage. An empty partitioned one leaves no data file to read the schema from."""
+    columns = T.StructType.fromJson(json.loads(schema))
+    return spark.read.schema(columns).parquet(f"{out}/{stage}/run={run_id}").select(*columns.names)
 
 
 def _build_stage(name: str, close: MonthlyClose, read) -> DataFrame:
@@ -170,6 +179,9 @@ def _build_stage(name: str, close: MonthlyClose, read) -> DataFrame:
                                       bounded_broadcast(read("scope_dimension")), rules)
     if name == "local_ledger":
         return ledger.local_ledger(read("package_monthly"), read("enriched_journal"), rules)
+    if name == "null_audit":
+        return audits.null_audit(read("group_monthly"), read("local_ledger"), bounded_broadcast(read("scope_dimension")),
+                                 close.rates)
     if name == "revalued_ledger":
         return revaluation.revalued_ledger(read("local_ledger"), read("group_monthly"),
                                            bounded_broadcast(read("scope_dimension")), close.rates, rules,
@@ -193,30 +205,32 @@ def run_monthly_close(spark: SparkSession, root: str, out: str, rules: Rules = D
     cut at every stage and a lost executor costs at most the current stage.
     Stages already in the commit log of ``out`` for this closing month are kept, so
     rerunning an interrupted close finishes it with the tables one uninterrupted run
-    gives. The next closing month runs in the same folder and adds its rows.
+    gives. Other closing months run in the same folder and keep tables of their own, which
+    ``committed_stages`` reads. Fails when a package month up to the closing one is missing.
     ``stop_after`` ends the run after that stage (to stage a close in steps).
     Returns one row per stage: its name, whether this run wrote it, and its
     row count.
     """
     close = MonthlyClose(spark, root, rules, last=closing_month, materialize=False)
+    packages_up_to(close.tables.package_rows, closing_month)
     done = committed_stages(spark, out, closing_month)
     run_id = uuid.uuid4().hex
     report = []
 
     def read(stage: str) -> DataFrame:
-        return spark.read.schema(T.StructType.fromJson(json.loads(done[stage]))).parquet(f"{out}/{stage}")
+        return done[stage]
 
     for name, partition in STAGES:
         if name in done:
             report.append((name, False))
         else:
             df = _build_stage(name, close, read)
-            write_table(df, f"{out}/{name}", [partition] if partition else ())
-            schema = df.schema.json()
-            log = spark.createDataFrame([(name, run_id, closing_month, schema)],
-                                        "stage string, run_id string, closing_month date, schema string")
-            write_table(log, f"{out}/{_LOG}", mode="append")
-            done[name] = schema
+            # A run that stopped may have left part of the stage, under a run id of its own.
+            write_table(df, f"{out}/{name}/run={run_id}", [partition] if partition else ())
+            entry = (name, run_id, closing_month, df.schema.json())
+            append_log(spark.createDataFrame([entry], "stage string, run_id string, closing_month date, schema string"),
+                       f"{out}/{_LOG}")
+            done[name] = _stage_table(spark, out, name, run_id, entry[-1])
             report.append((name, True))
         if stop_after == name:
             break
@@ -227,9 +241,7 @@ def run_monthly_close(spark: SparkSession, root: str, out: str, rules: Rules = D
 
 def append_closing_month(spark: SparkSession, root: str, ledger_path: str, month: dt.date,
                          rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Book one closing month into a revalued ledger table without recomputing
-    the year: only the partition of ``month`` is replaced, also by no rows."""
-    rows = MonthlyClose(spark, root, rules).month_rows(month)
-    replace_partition(rows, ledger_path, "period", month)
-    written = spark.read.schema(rows.schema).parquet(ledger_path)
-    return written.filter(F.col("period") == F.lit(month)).select(rows.columns)
+    """Book one closing month into the revalued ledger at ``ledger_path`` without recomputing
+    the year: only ``month`` is replaced, also by no rows. ``read_months`` reads the whole ledger."""
+    replace_month(MonthlyClose(spark, root, rules).month_rows(month), ledger_path, month)
+    return read_months(spark, ledger_path).filter(F.col("period") == F.lit(month))

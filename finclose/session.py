@@ -37,12 +37,13 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
-def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+def cut_lineage(df: DataFrame, name: str = "stage", partition_by: str | None = None) -> DataFrame:
     """Materialize ``df`` as a Parquet table in the shared checkpoint folder,
     when one is set, and continue from the written table.
 
     The table survives the loss of executors and, unlike an RDD checkpoint, is
-    written in one pass and read back with column pruning and statistics.
+    written in one pass and read back with column pruning and statistics. With
+    ``partition_by`` it has a folder for each value, in a few files of even size.
     Without a checkpoint folder the plan is returned unchanged and Spark
     recomputes from lineage.
     """
@@ -51,5 +52,8 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     if base is None:
         return df
     path = f"{base.rstrip('/')}/finclose-stages/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    if partition_by:
+        df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+    else:
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

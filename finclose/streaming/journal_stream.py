@@ -1,9 +1,9 @@
 """Journal landing as a file stream, for workbooks that arrive during the close.
 
-Each micro-batch goes through the same landing step as a batch run: lines
-already in the landed table are skipped, so a batch replayed after a restart
-adds nothing twice, and the stream's checkpoint keeps which input files were
-seen, so nothing is lost either. A workbook may be spread over several files.
+Each micro-batch goes through the same landing step as a batch run: workbooks
+already landed are skipped, so a batch replayed after a restart adds nothing
+twice, and the stream's checkpoint keeps which input files were seen, so nothing
+is lost either. Each arriving file must hold whole workbooks.
 """
 
 from __future__ import annotations

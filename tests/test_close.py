@@ -2,14 +2,21 @@
 stage tables as one uninterrupted run, and keeps the stages it finished."""
 
 import datetime as dt
-import json
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from finclose.plans.close import STAGES, committed_stages, run_monthly_close
-from finclose.sources.sinks import replace_partition
+from finclose.sources import sinks
+from finclose.sources.delivered import packages_up_to
+
+
+def assert_equal_tables(a, b, name):
+    """Double sums may differ in the last bits with the order of summation."""
+    columns = [F.round(c, 6).alias(c) if kind == "double" else c for c, kind in a.dtypes]
+    a, b = a.select(*columns), b.select(*columns)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
 
 
 def test_resumed_close_equals_uninterrupted_run(spark, sf0001):
@@ -20,35 +27,49 @@ def test_resumed_close_equals_uninterrupted_run(spark, sf0001):
     assert [r.stage for r in first] == [name for name, _ in STAGES][:5]
     resumed = {r.stage: r.written for r in run_monthly_close(spark, sf0001, parts).collect()}
     assert not resumed["enriched_journal"] and resumed["revalued_ledger"]
-    logged = committed_stages(spark, whole)
-    for name, _ in STAGES:
-        # An empty partitioned stage has no data file, so read with the logged schema.
-        schema = T.StructType.fromJson(json.loads(logged[name]))
-        a = spark.read.schema(schema).parquet(f"{whole}/{name}")
-        b = spark.read.schema(schema).parquet(f"{parts}/{name}")
-        # Double sums may differ in the last bits with the order of summation.
-        doubles = [f.name for f in a.schema.fields if f.dataType.typeName() == "double"]
-        a = a.select(*[F.round(c, 6).alias(c) if c in doubles else c for c in a.columns])
-        b = b.select(*[F.round(c, 6).alias(c) if c in doubles else c for c in a.columns])
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
-    assert set(logged) == {name for name, _ in STAGES}
-
-
-def test_the_next_month_closes_in_the_same_folder(spark, sf0001):
+    expected, found = committed_stages(spark, whole), committed_stages(spark, parts)
+    assert set(expected) == set(found) == {name for name, _ in STAGES}
+    for name, table in expected.items():
+        assert_equal_tables(table, found[name], name)
+
+
+def test_a_month_closed_again_after_the_next_one(spark, sf0001):
+    """Its tables are those of the first time, and the next month's stay."""
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     march, april = dt.date(2024, 3, 1), dt.date(2024, 4, 1)
+    lite, fresh = {}, tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for month in (march, april):
-        report = run_monthly_close(spark, sf0001, out, closing_month=month, stop_after="revalued_ledger").collect()
+        report = run_monthly_close(spark, sf0001, out, closing_month=month, stop_after="ledger_lite").collect()
         assert all(r.written for r in report)
-        booked = {r.period for r in spark.read.parquet(f"{out}/revalued_ledger").select("period").distinct().collect()}
-        assert max(booked) == month
-    assert {march, april} <= booked
+        lite[month] = committed_stages(spark, out, month)["ledger_lite"]
+        assert lite[month].agg(F.max("period")).first()[0] == month
+    run_monthly_close(spark, sf0001, fresh, closing_month=march, stop_after="ledger_lite")
+    assert_equal_tables(committed_stages(spark, fresh, march)["ledger_lite"], committed_stages(spark, out, march)["ledger_lite"], "march")
 
 
-def test_a_rerun_without_rows_clears_its_month(spark):
+def test_month_snapshots(spark, monkeypatch):
+    """A month is replaced whole, also by no rows, and not at all when the run stops."""
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ledger"
-    rows = spark.createDataFrame([(1, dt.date(2024, 3, 1)), (2, dt.date(2024, 4, 1))], "amount int, period date")
-    for month in (dt.date(2024, 3, 1), dt.date(2024, 4, 1)):
-        replace_partition(rows.filter(rows.period == month), path, "period", month)
-    replace_partition(rows.limit(0), path, "period", dt.date(2024, 4, 1))
-    assert [tuple(r) for r in spark.read.schema(rows.schema).parquet(path).collect()] == [(1, dt.date(2024, 3, 1))]
+    march, april = dt.date(2024, 3, 1), dt.date(2024, 4, 1)
+    rows = spark.createDataFrame([(1, march), (2, april), (3, april)], "amount int, period date")
+    current = lambda: sorted(tuple(r) for r in sinks.read_months(spark, path).collect())
+    assert sinks.read_months(spark, path) is None
+    for month in (march, april):
+        sinks.replace_month(rows.filter(rows.period == month), path, month)
+    assert current() == [(1, march), (2, april), (3, april)]
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "append_log", lambda rows, path: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            sinks.replace_month(rows.limit(0), path, april)
+    assert current() == [(1, march), (2, april), (3, april)]
+    sinks.replace_month(rows.limit(0), path, april)
+    assert current() == [(1, march)]
+
+
+def test_a_missing_package_month_stops_the_close(spark):
+    names = [f"packages/2024/{month:02}/PCK YTD {month:02}M 2024.csv" for month in (1, 2, 4)]
+    rows = spark.createDataFrame([(name,) for name in names], "source_file string")
+    assert packages_up_to(rows, dt.date(2024, 2, 1)).count() == 2
+    for month, missing in ((None, "2024-03"), (dt.date(2024, 5, 1), "2024-03, 2024-05")):
+        with pytest.raises(ValueError, match=missing):
+            packages_up_to(rows, month)
