@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finclose.plans import audits, checks, fx_ledger, group, journal, ledger, packages, revaluation, scopes
+from finclose.plans import audits, checks, fx_ledger, group, journal, ledger, packages, reports, revaluation, scopes
 from finclose.plans.close import MonthlyClose, append_closing_month, run_monthly_close
 from finclose.operators.rates import rate_table as build_rate_table
 from finclose.functions.paths import journal_file_month, month_folder
@@ -316,6 +316,57 @@ def close_checks(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(summary.schema).parquet(f"{out}/summary").select("check", "index_value", "period", "amount_eur", "breach")
 
 
+# Reports.
+
+def _last_package_month(tables: InputTables) -> dt.date:
+    return tables.package_rows.agg(F.max(month_folder(F.col("source_file")))).first()[0]
+
+
+def delivery_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every file the close needs or has, by source, owner and month."""
+    t = InputTables(spark, root)
+    return reports.delivery_report(t.extract_lines, t.package_rows, t.scope_lines, t.journal_lines, t.scope_aliases, R)
+
+
+def ledger_restatements(spark: SparkSession, root: str, closing_month: dt.date | None = None) -> DataFrame:
+    """Balances that journal entries made after ``closing_month`` (the month before the latest
+    package by default) changed in the months up to it."""
+    c = _close(spark, root)
+    closing_month = closing_month or (_last_package_month(c.tables) - dt.timedelta(days=1)).replace(day=1)
+    late = journal.enrich_journal(reports.entered_late(c.tables.journal_lines, closing_month, R), c.account_map, c.scope_dimension, R)
+    return reports.ledger_restatements(c.local_ledger, late, closing_month, R)
+
+
+def opening_balance_continuity(spark: SparkSession, root: str) -> DataFrame:
+    """Closing balances of each fiscal year against the next one's opening balances."""
+    t = InputTables(spark, root)
+    return reports.opening_balance_continuity(t.package_rows, t.journal_lines, t.account_map, R)
+
+
+def constant_currency_results(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly results at this year's and last year's exchange rates."""
+    c = _close(spark, root)
+    return reports.constant_currency_results(c.local_ledger, c.scope_dimension, c.tables.fx_rates)
+
+
+def comparative_statements(spark: SparkSession, root: str, closing_month: dt.date | None = None) -> DataFrame:
+    """Balances up to ``closing_month`` (the latest package's by default) beside the year before."""
+    c = _close(spark, root)
+    return reports.comparative_statements(c.ledger_lite, c.scope_dimension, closing_month or _last_package_month(c.tables), R)
+
+
+def minority_results(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly results of fully consolidated units, split between the group and other owners."""
+    c = _close(spark, root)
+    return reports.minority_results(c.ledger_lite, c.scope_dimension)
+
+
+def unpublished_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Journal lines that never reach the revalued ledger, with the reason."""
+    c = _close(spark, root)
+    return reports.unpublished_postings(c.tables.journal_lines, c.tables.account_map, c.scope_dimension, c.rates, R)
+
+
 # Whole close.
 
 def monthly_close(spark: SparkSession, root: str, closing_month: dt.date | None = None,
@@ -374,6 +425,6 @@ def unmatched_journal_files(spark: SparkSession, root: str, landed_path: str | N
     lines = t.journal_lines
     if landed_path is None:
         landed_path = work_folder(spark, "journal_landing") + "/landed"
-        last = t.package_rows.agg(F.max(month_folder(F.col("source_file")))).first()[0]
+        last = _last_package_month(t)
         land_new_files(lines.filter(~F.coalesce(journal_file_month(F.col("source_file")) > F.lit(last), F.lit(False))), landed_path)
     return unmatched_files(lines.select("source_file"), read_landed(spark, landed_path))

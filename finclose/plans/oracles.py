@@ -903,11 +903,181 @@ FROM ic_sums
 
 
 # Oracles by job name.
+DELIVERY_REPORT_SQL = r"""
+WITH months AS (
+    SELECT DISTINCT CAST(replace(regexp_extract(source_file, '([0-9]{4}/[0-9]{2})/', 1), '/', '-') || '-01' AS DATE) AS period, d_ru
+    FROM package_rows
+),
+span AS (SELECT CAST(unnest(generate_series(min(period), max(period), INTERVAL 1 MONTH)) AS DATE) AS period FROM months),
+expected AS (
+    SELECT source, '-' AS owner, period FROM span CROSS JOIN (VALUES ('package'), ('scope')) v(source)
+    UNION SELECT 'group', scope, period FROM span CROSS JOIN scope_aliases
+    UNION SELECT 'journal', d_ru, period FROM months
+),
+delivered AS (
+    SELECT 'package' AS source, '-' AS owner,
+           CAST(replace(regexp_extract(source_file, '([0-9]{4}/[0-9]{2})/', 1), '/', '-') || '-01' AS DATE) AS period, source_file
+    FROM package_rows
+    UNION ALL
+    SELECT 'scope', '-', make_date(CAST(regexp_extract(source_file, '([0-9]{4})-[0-9]{2}/', 1) AS INTEGER),
+                                   CAST(regexp_extract(source_file, ' ([0-9]+)M', 1) AS INTEGER), 1), source_file
+    FROM scope_lines
+    UNION ALL
+    SELECT 'group', regexp_extract(source_file, '/([^/ ]*)[^/]*$', 1),
+           CAST(replace(regexp_extract(source_file, '([0-9]{4}/[0-9]{2})/', 1), '/', '-') || '-01' AS DATE), source_file
+    FROM extract_lines WHERE source_file NOT LIKE '%/LC/%'
+    UNION ALL
+    SELECT 'journal', regexp_extract(source_file, 'JE (.*) [0-9]{4}-[0-9]{2}', 1),
+           CAST(regexp_extract(source_file, '([0-9]{4}-[0-9]{2})[^/]*$', 1) || '-01' AS DATE), source_file
+    FROM journal_lines WHERE source_file NOT LIKE '%OPENING%'
+)
+SELECT source, owner, period, e.period IS NOT NULL AS expected, COALESCE(files, 0) AS files, COALESCE(lines, 0) AS lines
+FROM expected e FULL JOIN (
+    SELECT source, owner, period, count(DISTINCT source_file) AS files, count(*) AS lines FROM delivered GROUP BY ALL
+) d USING (source, owner, period)
+"""
+
+# The ledger as it was published: the same statement over the files and entries of that time.
+_RESTATED_SUMS = """
+SELECT source, unit, account, flow, partner, scope, period, SUM(COALESCE(amount_lc, 0)) AS amount
+FROM local_ledger WHERE period <= (SELECT month FROM closing) GROUP BY ALL
+"""
+LEDGER_RESTATEMENTS_SQL = r"""
+WITH closing AS (
+    SELECT CAST(max(CAST(replace(regexp_extract(source_file, '([0-9]{4}/[0-9]{2})/', 1), '/', '-') || '-01' AS DATE))
+                - INTERVAL 1 MONTH AS DATE) AS month
+    FROM package_rows
+),
+current_sums AS (WITH """ + _LOCAL_LEDGER + _RESTATED_SUMS + r"""),
+published_sums AS (
+    WITH package_rows AS (
+        SELECT * FROM main.package_rows
+        WHERE CAST(replace(regexp_extract(source_file, '([0-9]{4}/[0-9]{2})/', 1), '/', '-') || '-01' AS DATE) <= (SELECT month FROM closing)
+    ),
+    journal_lines AS (
+        SELECT * FROM main.journal_lines
+        WHERE NOT COALESCE(""" + _date("entry_date") + r""" > last_day((SELECT month FROM closing)), false)
+    ),
+    """ + _LOCAL_LEDGER + _RESTATED_SUMS + r"""
+)
+SELECT COALESCE(c.source, p.source) AS source, COALESCE(c.unit, p.unit) AS unit, COALESCE(c.account, p.account) AS account,
+       COALESCE(c.flow, p.flow) AS flow, COALESCE(c.partner, p.partner) AS partner, COALESCE(c.scope, p.scope) AS scope,
+       COALESCE(c.period, p.period) AS period, COALESCE(p.amount, 0) AS published_lc, COALESCE(c.amount, 0) AS current_lc,
+       COALESCE(c.amount, 0) - COALESCE(p.amount, 0) AS change_lc
+FROM current_sums c FULL JOIN published_sums p
+  ON c.source = p.source AND c.unit = p.unit AND c.account IS NOT DISTINCT FROM p.account AND c.flow IS NOT DISTINCT FROM p.flow
+ AND c.partner IS NOT DISTINCT FROM p.partner AND c.scope IS NOT DISTINCT FROM p.scope AND c.period = p.period
+WHERE COALESCE(c.amount, 0) <> COALESCE(p.amount, 0)
+"""
+
+OPENING_BALANCE_CONTINUITY_SQL = "WITH " + _PACKAGE_MONTHLY + r""",
+moved AS (SELECT * FROM package_moved WHERE round_even(amount, 2) <> 0 AND regexp_matches(account, '^[AP]')),
+years AS (
+    SELECT DISTINCT year(a.file_period) AS y FROM package_period a JOIN package_period b
+      ON month(a.file_period) = 1 AND b.file_period = a.file_period - INTERVAL 1 MONTH
+),
+closing AS (SELECT unit, account, year(period) + 1 AS fiscal_year, SUM(amount) AS amount FROM moved GROUP BY ALL),
+opening AS (SELECT unit, account, year(period) AS fiscal_year, SUM(amount) AS amount FROM moved WHERE month(period) = 1 AND flow = 'F00' GROUP BY ALL),
+posted AS (
+    SELECT company_code AS unit, group_account AS account, CAST(regexp_extract(source_file, 'OPENING ([0-9]{4})', 1) AS INTEGER) AS fiscal_year,
+           COALESCE(SUM(TRY_CAST(replace(amount_lc, ',', '') AS DECIMAL(28, 6))), 0) AS amount
+    FROM journal_lines j JOIN account_map m ON m.gl_account = j.gl_account
+    WHERE source_file LIKE '%OPENING%' AND regexp_matches(group_account, '^[AP]') GROUP BY ALL
+)
+SELECT unit, account, CAST(fiscal_year AS INTEGER) AS fiscal_year, COALESCE(c.amount, 0) AS closing_lc, COALESCE(o.amount, 0) AS opening_lc,
+       COALESCE(j.amount, 0) AS journal_opening_lc, opening_lc - closing_lc AS package_gap_lc, journal_opening_lc - opening_lc AS journal_gap_lc
+FROM closing c FULL JOIN opening o USING (unit, account, fiscal_year) FULL JOIN posted j USING (unit, account, fiscal_year)
+WHERE fiscal_year IN (SELECT y FROM years)
+"""
+
+CONSTANT_CURRENCY_RESULTS_SQL = "WITH " + _LOCAL_LEDGER + r""",
+results AS (
+    SELECT scope, unit, account, period, COALESCE(SUM(amount_lc), 0) AS amount_lc FROM local_ledger
+    WHERE starts_with(account, 'R') GROUP BY ALL
+),
+priced AS (
+    SELECT r.scope, r.unit, d.currency, r.account, r.period, r.amount_lc,
+           (SELECT SUM(CAST(r.amount_lc AS DOUBLE) / NULLIF(f.fx_rate_avg, 0)) FROM fx_rates f
+            WHERE f.scenario IS DISTINCT FROM 'Budget' AND f.currency = d.currency AND f.period = r.period) AS amount_eur,
+           (SELECT SUM(CAST(r.amount_lc AS DOUBLE) / NULLIF(f.fx_rate_avg, 0)) FROM fx_rates f
+            WHERE f.scenario IS DISTINCT FROM 'Budget' AND f.currency = d.currency AND f.period = r.period - INTERVAL 1 YEAR) AS prior_rate_eur
+    FROM results r LEFT JOIN (SELECT DISTINCT unit, period, currency FROM scope_dimension) d ON d.unit = r.unit AND d.period = r.period
+)
+SELECT *, amount_eur - prior_rate_eur AS fx_effect_eur FROM priced
+"""
+
+COMPARATIVE_STATEMENTS_SQL = "WITH " + _LEDGER_LITE + r""",
+closing AS (SELECT max(file_period) AS c FROM package_period),
+today AS (
+    SELECT unit, min(scope) AS today FROM scope_dimension WHERE period = (SELECT c FROM closing)
+    GROUP BY unit HAVING count(DISTINCT scope) = 1
+),
+placed AS (
+    SELECT l.*, CASE WHEN l.scope = 'CH' OR t.today IS NULL THEN l.scope ELSE t.today END AS now_in
+    FROM ledger_lite l LEFT JOIN today t USING (unit)
+),
+sums AS (
+    SELECT now_in AS scope, account, SUM(amount_eur) AS ytd, 0 AS prior, 0 AS booked FROM placed, closing
+    WHERE period BETWEEN date_trunc('year', c) AND c GROUP BY ALL
+    UNION ALL
+    SELECT now_in, account, 0, SUM(amount_eur), 0 FROM placed, closing
+    WHERE period BETWEEN date_trunc('year', c) - INTERVAL 1 YEAR AND c - INTERVAL 1 YEAR GROUP BY ALL
+    UNION ALL
+    SELECT scope, account, 0, 0, SUM(amount_eur) FROM placed, closing
+    WHERE period BETWEEN date_trunc('year', c) - INTERVAL 1 YEAR AND c - INTERVAL 1 YEAR GROUP BY ALL
+)
+SELECT scope, account, CASE WHEN abs(SUM(ytd)) < 0.005 THEN 0 ELSE SUM(ytd) END AS ytd_eur,
+       CASE WHEN abs(SUM(prior)) < 0.005 THEN 0 ELSE SUM(prior) END AS prior_ytd_eur,
+       CASE WHEN abs(SUM(booked)) < 0.005 THEN 0 ELSE SUM(booked) END AS prior_booked_eur
+FROM sums GROUP BY scope, account
+"""
+
+MINORITY_RESULTS_SQL = "WITH " + _LEDGER_LITE + r""",
+results AS (
+    SELECT unit, period, CASE WHEN abs(SUM(amount_eur)) < 0.005 THEN 0 ELSE SUM(amount_eur) END AS result_eur
+    FROM ledger_lite WHERE starts_with(account, 'R') GROUP BY unit, period
+)
+SELECT DISTINCT r.unit, r.period, d.own_int_pct, r.result_eur, r.result_eur * d.own_int_pct / 100 AS group_eur,
+       r.result_eur * (100 - d.own_int_pct) / 100 AS minority_eur
+FROM results r JOIN scope_dimension d ON d.unit = r.unit AND d.period = r.period AND d.conso_pct = 100
+"""
+
+# Every row that a journal line gives in the ledger, then the furthest that any of them got.
+UNPUBLISHED_POSTINGS_SQL = "WITH " + _REVALUED_LEDGER + r""",
+numbered AS (SELECT *, row_number() OVER () AS n FROM journal_parsed),
+ledger_rows AS (
+    SELECT p.n, CASE
+        WHEN p.opening AND COALESCE(starts_with(m.group_account, 'R'), false) THEN 1
+        WHEN COALESCE(TRY_CAST(p.gl_account AS BIGINT) > 8800000000 OR TRY_CAST(p.gl_account AS BIGINT) = 2629900999, false) THEN 2
+        WHEN p.lc IS NULL THEN 3
+        WHEN d.currency IS NULL THEN 4
+        WHEN COALESCE(CASE WHEN m.group_account IS NULL OR starts_with(m.group_account, 'R') THEN r.fx_rate_avg ELSE r.fx_rate_final END, 0) = 0 THEN 5
+        WHEN abs(CAST(p.lc AS DOUBLE) / CASE WHEN m.group_account IS NULL OR starts_with(m.group_account, 'R')
+                                             THEN r.fx_rate_avg ELSE r.fx_rate_final END) <= 0.01 THEN 6
+        ELSE 7 END AS reached
+    FROM numbered p
+    LEFT JOIN account_map m ON m.gl_account = p.gl_account
+    LEFT JOIN scope_dimension d ON d.unit = p.company_code AND d.period = date_trunc('month', p.posting)
+    LEFT JOIN fx_rates r ON r.currency = d.currency AND r.period = d.period AND r.scenario IS DISTINCT FROM 'Budget'
+)
+SELECT source_file, line_no, company_code AS unit, gl_account, CAST(date_trunc('month', posting) AS DATE) AS period, lc AS amount_lc,
+       ['opening_result', 'excluded_gl', 'no_amount', 'no_currency', 'no_rate', 'immaterial'][max(reached)] AS reason
+FROM numbered JOIN ledger_rows USING (n) GROUP BY n, source_file, line_no, company_code, gl_account, posting, lc HAVING max(reached) < 7
+"""
+
+
 ORACLES: dict[str, str] = {
     "group_extract_ytd": GROUP_EXTRACT_YTD_SQL,
     "extract_rejections": EXTRACT_REJECTIONS_SQL,
     "missing_extract_months": MISSING_EXTRACT_MONTHS_SQL,
     "group_monthly_movements": GROUP_MONTHLY_MOVEMENTS_SQL,
+    "delivery_report": DELIVERY_REPORT_SQL,
+    "ledger_restatements": LEDGER_RESTATEMENTS_SQL,
+    "opening_balance_continuity": OPENING_BALANCE_CONTINUITY_SQL,
+    "constant_currency_results": CONSTANT_CURRENCY_RESULTS_SQL,
+    "comparative_statements": COMPARATIVE_STATEMENTS_SQL,
+    "minority_results": MINORITY_RESULTS_SQL,
+    "unpublished_postings": UNPUBLISHED_POSTINGS_SQL,
     "scope_dimension": SCOPE_DIMENSION_SQL,
     "rate_table": RATE_TABLE_SQL,
     "package_rejections": PACKAGE_REJECTIONS_SQL,

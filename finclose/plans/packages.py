@@ -11,6 +11,8 @@ from finclose.operators.contributions import third_party_contributions, ytd_move
 from finclose.rules import Rules
 from finclose.schema import MONEY, PACKAGE_MONTHLY_COLUMNS
 
+_MOVEMENT_KEY = ("unit", "account", "flow", "audit_id", "partner", "period")
+
 
 def package_rejection_reason(rules: Rules):
     """The first package rule a row fails, or null when the row counts."""
@@ -58,23 +60,24 @@ def package_ytd(package_rows: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def package_monthly(package_rows: DataFrame, scope_dimension: DataFrame, rules: Rules) -> DataFrame:
-    """Monthly local-currency movements per unit, account, flow, audit id,
-    partner and scope.
+def package_movements(package_rows: DataFrame, rules: Rules) -> DataFrame:
+    """Monthly local-currency movements per unit, account, flow, audit id and partner.
 
-    Totals (no partner) become third-party residuals, YTD becomes monthly
-    within each fiscal year up to the last package month, and each distinct
-    scope the dimension gives the unit that month is attached (default scope
-    without one). All of it is one signed sum, so a single aggregation does it;
-    dropping zeros in between would not change any sum. Amounts are rounded
-    half-even to cents and zeros dropped.
+    Totals (no partner) become third-party residuals, and YTD becomes monthly
+    within each fiscal year up to the last package month. All of it is one signed
+    sum, so a single aggregation does it; dropping zeros in between would not
+    change any sum.
     """
     last = package_rows.agg(F.max(month_folder(F.col("source_file")))).scalar()
-    ytd = package_ytd(package_rows, rules)
-    residual = third_party_contributions(ytd, "partner", "amount", rules.third_party)
-    movements = ytd_movements(residual, last)
-    keys = ["unit", "account", "flow", "audit_id", "partner", "period"]
-    summed = movements.groupBy(*keys).agg(F.sum("amount").alias("amount"))
+    residual = third_party_contributions(package_ytd(package_rows, rules), "partner", "amount", rules.third_party)
+    return ytd_movements(residual, last).groupBy(*_MOVEMENT_KEY).agg(F.sum("amount").alias("amount"))
+
+
+def package_monthly(package_rows: DataFrame, scope_dimension: DataFrame, rules: Rules) -> DataFrame:
+    """``package_movements`` with each distinct scope that the dimension gives the unit
+    that month (default scope without one). Amounts are rounded half-even to cents
+    and zeros dropped."""
+    summed = package_movements(package_rows, rules)
     scopes = scope_dimension.select(
         F.col("unit").alias("_unit"), F.col("period").alias("_period"), F.col("scope").alias("_scope")
     ).distinct()
@@ -83,7 +86,7 @@ def package_monthly(package_rows: DataFrame, scope_dimension: DataFrame, rules:
     )
     return (
         joined.select(
-            *keys,
+            *_MOVEMENT_KEY,
             F.coalesce(F.col("_scope"), F.lit(rules.default_scope)).alias("scope"),
             F.bround("amount", 2).cast(MONEY).alias("amount_lc"),
         )
