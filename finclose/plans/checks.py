@@ -16,6 +16,7 @@ from finclose.functions.codes import joined_text
 from finclose.operators.dimensions import bounded_broadcast
 from finclose.operators.summary import period_grid
 from finclose.rules import Rules
+from finclose.session import cut_lineage
 
 
 def period_summary(lite: DataFrame, index: list[str] | None = None,
@@ -109,30 +110,45 @@ check_a42_sign = _sign("check_a42_sign")
 check_a43_sign = _sign("check_a43_sign")
 check_a44_sign = _sign("check_a44_sign")
 
-# Summary checks with the column that indexes them (None: by period only).
-SUMMARY_CHECKS: dict[str, tuple[Callable[[DataFrame, Rules], DataFrame], str | None]] = {
-    "check_trial_balance": (check_trial_balance, "unit"),
-    "check_result_accounts": (check_result_accounts, "account"),
-    "check_balance_accounts": (check_balance_accounts, "account"),
-    "check_f28_offset": (check_f28_offset, "unit"),
-    "check_f45_nets": (check_f45_nets, None),
-    "check_consol_differences": (check_consol_differences, "scope"),
-    "check_package_differences": (check_package_differences, "scope"),
-}
+
+
+def _summary_rows(rules: Rules) -> list[tuple[str, Column, Column]]:
+    """(check, index value, condition) of every way in which a lite row counts for a summary
+    check. F45 is judged month by month, so that its index is the month."""
+    account, flow, source = F.col("account"), F.col("flow"), F.col("source")
+    return [
+        ("check_trial_balance", F.col("unit"), F.lit(True)),
+        ("check_result_accounts", account, account.rlike(r"^R.{4}$")),
+        ("check_balance_accounts", account, account.rlike(r"^[AP].{4}$")),
+        ("check_f28_offset", F.col("unit"), account.isin(list(rules.f28_accounts))),
+        ("check_f28_offset", F.col("unit"), flow == "F28"),
+        ("check_f45_nets", F.col("period").cast("string"), flow == "F45"),
+        ("check_consol_differences", F.col("scope"),
+         (source == rules.consolidation_difference) & (F.col("audit_id") == rules.journal_audit_id)),
+        ("check_package_differences", F.col("scope"), source == rules.package_difference),
+    ]
 
 
 def close_check_summary(lite: DataFrame, rules: Rules) -> DataFrame:
-    """All summary checks as one long table: check, index value, period,
-    amount and breach."""
-    out = None
-    for name, (fn, column) in SUMMARY_CHECKS.items():
-        index = F.col(column).cast("string") if column else F.lit(None).cast("string")
-        part = fn(lite, rules).select(
-            F.lit(name).alias("check"), index.alias("index_value"), "period",
-            F.col("amount_eur").cast("double").alias("amount_eur"), "breach",
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    """All summary checks as one long table: check, index value, period, amount and breach.
+
+    Each row of the ledger is read once and tagged with the checks and index values it counts
+    for, so that one aggregation sums them all. Its sums are kept as a small table."""
+    tags = F.array(*[F.when(condition, F.struct(F.lit(name).alias("check"), index.alias("index_value")))
+                     for name, index, condition in _summary_rows(rules)])
+    tagged = lite.filter(F.col("period").isNotNull()).select("period", "amount_eur", F.inline(F.array_compact(tags)))
+    sums = cut_lineage(tagged.groupBy("check", "index_value", "period").agg(
+        F.coalesce(F.sum("amount_eur"), F.lit(0.0)).alias("_amount")), "check_sums")
+    # A check covers the months in which any row counts for it; one row per check.
+    months = sums.groupBy("check").agg(F.collect_set("period").alias("_months"))
+    by_index = sums.groupBy("check", "index_value").agg(
+        F.map_from_entries(F.collect_list(F.struct("period", "_amount"))).alias("_by_period"), F.max(F.abs("_amount")).alias("_peak"))
+    monthly = F.col("check") == "check_f45_nets"
+    covered = F.when(monthly, F.map_keys("_by_period")).otherwise(F.col("_months"))
+    return by_index.join(F.broadcast(months), "check").select("*", F.explode(covered).alias("period")).select(
+        "check", F.when(~monthly, F.col("index_value")).alias("index_value"), "period",
+        F.coalesce(F.try_element_at("_by_period", F.col("period")), F.lit(0.0)).cast("double").alias("amount_eur"),
+        (F.col("_peak") >= F.lit(rules.breach_threshold)).alias("breach"))
 
 
 def close_check_exceptions(lite: DataFrame, rules: Rules) -> DataFrame:

@@ -326,3 +326,45 @@ def test_differences_that_cancel_each_other(spark):
         "*", *[F.lit("x").alias(c) for c in ("flow", "audit_id", "partner", "scope")])
     got = {(r.account, r.offsets) for r in ledger.offsetting_differences(local, R).collect()}
     assert got == {("A1", 2), ("A2", 1), ("A3", 1)}
+
+
+def test_checks_of_a_ledger_that_breaks_them(spark):
+    """One ledger row or pair for each summary check, in two months; also each check on its own."""
+    def row(**values):
+        values = {"source": "SAP", "unit": "3001", "account": "A1100000", "flow": "F15", "audit_id": "0LIA01", "scope": "BR",
+                  "period": D(2024, 1, 1), "amount_eur": 0.0} | values
+        return tuple(values.values())
+
+    lite = spark.createDataFrame([
+        row(account="R6100", amount_eur=12.0), row(account="R6100", amount_eur=-12.0, unit="3002"), row(account="R6200", amount_eur=3.0, period=D(2024, 2, 1)),
+        row(account="A1100", amount_eur=-10.0), row(account="P2200", amount_eur=9.0),
+        row(account="R6871000", flow="F28", amount_eur=6.0), row(flow="F45", amount_eur=11.0), row(flow="F45", amount_eur=1.0, period=D(2024, 3, 1)),
+        row(source="Differences Consol", amount_eur=50.0), row(source="Differences", amount_eur=-20.0, scope=None), row(source="Differences", amount_eur=None),
+    ], "source string, unit string, account string, flow string, audit_id string, scope string, period date, amount_eur double")
+    got = {}
+    for r in checks.close_check_summary(lite, R).collect():
+        got.setdefault(r.check, set()).add((r.index_value, r.period.month, r.amount_eur, r.breach))
+    assert got["check_result_accounts"] == {("R6100", 1, 0.0, False), ("R6100", 2, 0.0, False), ("R6200", 1, 0.0, False), ("R6200", 2, 3.0, False)}
+    assert got["check_balance_accounts"] == {("A1100", 1, -10.0, True), ("P2200", 1, 9.0, False)}
+    assert got["check_f28_offset"] == {("3001", 1, 12.0, True)}
+    assert got["check_f45_nets"] == {(None, 1, 11.0, True), (None, 3, 1.0, False)}
+    assert got["check_consol_differences"] == {("BR", 1, 50.0, True)}
+    assert got["check_package_differences"] == {(None, 1, -20.0, True), ("BR", 1, 0.0, False)}
+    for name, index in (("check_trial_balance", "unit"), ("check_result_accounts", "account"), ("check_balance_accounts", "account"), ("check_f28_offset", "unit"),
+                        ("check_f45_nets", None), ("check_consol_differences", "scope"), ("check_package_differences", "scope")):
+        alone = getattr(checks, name)(lite, R).collect()
+        assert {(r[index] if index else None, r.period.month, r.amount_eur, r.breach) for r in alone} == got[name]
+
+
+def test_result_accounts_on_two_flows(spark):
+    posted = spark.createDataFrame([("a", "R61", "F10"), ("a", "R62", "F15"), ("a", "A11", "F20"), ("b", "R61", "F10")], "source_file string, account string, flow string")
+    assert [tuple(r) for r in journal.check_result_flow(posted).collect()] == [("a", 2)]
+
+
+def test_missing_rates_of_currencies_in_use(spark):
+    """BRL has no rate in February, USD none at all in use; rows count only where they are booked."""
+    booked = spark.createDataFrame([("1", D(2024, 1, 1)), ("1", D(2024, 2, 1)), ("1", D(2024, 2, 1))], "unit string, period date")
+    scopes = spark.createDataFrame([("1", D(2024, month, 1), "BRL") for month in (1, 2)], "unit string, period date, currency string")
+    rates = spark.createDataFrame([("BRL", D(2024, 1, 1), 5.0, 5.0)], "currency string, period date, rate_close double, rate_avg double")
+    got = audits.missing_fx_rates(booked, scopes, rates, D(2024, 1, 1)).collect()
+    assert [(r.currency, r.period, r.rows) for r in got] == [("BRL", D(2024, 2, 1), 2)]
