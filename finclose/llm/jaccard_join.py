@@ -15,10 +15,12 @@ before only save comparisons and lose no link:
 4. The shingle sets of the pairs left are intersected.
 
 Groups of near copies would make a pair of any two members. They are first
-linked through the smallest member under a shared min-hash. Then follow all pairs
-at shingles that few nodes share and, at the others, each node with its most
-promising partner in another component, so that the search for the remaining
-pairs meets only those that could still connect two components.
+linked through the smallest member under a shared min-hash. Then follow rounds of all
+pairs at shingles that few nodes share and, at the others, each node with its most
+promising partner in another component. A round at least halves the components that
+still link, and the rounds end when one finds no link. Only then are all pairs tried that
+could still connect two components. Before any pair leaves its task, counts in many small
+groups bound its overlap almost exactly, so that hardly any pair is left by then.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ from finclose.llm.words import mix, shingles, word_hashes, word_runs
 
 RARITY_BITS = 18
 COUNT_GROUPS = 64
+FINE_GROUPS = 1024
+BROADCAST_ROWS = 100_000
 MIN_HASHES = 2
 LEAST = 8
 FEW_ROWS = 16
@@ -44,7 +48,11 @@ BLOCK_ROWS = 2000
 PAIRS_AT_ONCE = 200
 
 _SKETCH = ("doc_id bigint, text_hash bigint, node bigint, n_shingles bigint, least array<bigint>, "
-           "rarest array<bigint>, counts array<int>")
+           "rarest array<bigint>, counts array<int>, fine binary")
+
+
+def _small_or_not(df: DataFrame) -> DataFrame:
+    return small_or_not(df, BROADCAST_ROWS)
 
 
 def _groups(hashes: np.ndarray) -> np.ndarray:
@@ -91,20 +99,22 @@ def sketches(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def sketch(batches):
         for batch, first, last, sets in ((batch, *part) for batch in batches for part in _sets(batch.column("text"), size)):
-            rarest, least, counts = [], [], []
+            rarest, least, counts, fine = [], [], [], []
             for s in sets:
                 n = len(s)
                 order = np.argsort(frequencies.value[_groups(s)], kind="stable")
                 rarest.append(s[order[:n - (percent * n + 99) // 100 + 1]])
                 least.append(s[:LEAST])
-                counts.append(np.bincount((s % np.uint64(COUNT_GROUPS)).astype(np.int64), minlength=COUNT_GROUPS).astype(np.int32))
+                small = np.bincount((s % np.uint64(FINE_GROUPS)).astype(np.int64), minlength=FINE_GROUPS)
+                counts.append(small.reshape(-1, COUNT_GROUPS).sum(axis=0).astype(np.int32))
+                fine.append(np.minimum(small, 255).astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").slice(first, last - first).cast(pa.int64()),
                 batch.column("text_hash").slice(first, last - first),
                 pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
                 pa.array([len(s) for s in sets], pa.int64()),
-                _lists(least, np.int64), _lists(rarest, np.int64), _lists(counts, np.int32),
-            ], ["doc_id", "text_hash", "node", "n_shingles", "least", "rarest", "counts"])
+                _lists(least, np.int64), _lists(rarest, np.int64), _lists(counts, np.int32), pa.array(fine, pa.binary()),
+            ], ["doc_id", "text_hash", "node", "n_shingles", "least", "rarest", "counts", "fine"])
 
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(sketch, _SKETCH)
 
@@ -127,7 +137,7 @@ def _same_enough(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int,
     wanted = stored(wanted.join(nodes, "node").select("node", F.col("doc_id").alias("wanted_id"), "text_hash"), "wanted")
     # The hash of the text tells rows with the same or no doc_id apart.
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(
-        small_or_not(wanted), ["text_hash"]).filter(F.col("doc_id").eqNullSafe(F.col("wanted_id"))).select("node", "text").dropDuplicates(["node"])
+        _small_or_not(wanted), ["text_hash"]).filter(F.col("doc_id").eqNullSafe(F.col("wanted_id"))).select("node", "text").dropDuplicates(["node"])
     return (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("x")), "a")
             .join(texts.select(F.col("node").alias("b"), F.col("text").alias("y")), "b")
             .mapInArrow(compare, "a bigint, b bigint"))
@@ -161,8 +171,18 @@ def _shared_rare(nodes: DataFrame, firsts: DataFrame, percent: int) -> DataFrame
     shared = stored(rare.groupBy("key").agg(F.count("*").alias("n"), F.max("early").alias("early"))
                     .filter("n > 1 AND early").select("key"), "shared")
     # Row numbers are nearly in order and so take less room in a shuffle than the ids of sets.
-    return (rare.select("row", "place", "key").join(small_or_not(shared), "key")
-            .join(small_or_not(firsts.select("row", "node")), "row").select("node", "place", "key"))
+    return (rare.select("row", "place", "key").join(_small_or_not(shared), "key")
+            .join(_small_or_not(firsts.select("row", "node")), "row").select("node", "place", "key"))
+
+
+def _fine_bound(i: np.ndarray, j: np.ndarray, fine: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The largest overlap that the fine counts of each pair allow."""
+    beyond = sizes - fine.sum(axis=1, dtype=np.int64)  # what counts above 255 leave out
+    bound = np.minimum(beyond[i], beyond[j])
+    for at in range(0, len(i), 8192):
+        some = slice(at, at + 8192)
+        bound[some] += np.minimum(fine[i[some]], fine[j[some]]).sum(axis=1, dtype=np.int64)
+    return bound
 
 
 def _nearest(i: np.ndarray, j: np.ndarray, bound: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,12 +193,12 @@ def _nearest(i: np.ndarray, j: np.ndarray, bound: np.ndarray, sizes: np.ndarray)
     return i[order][first], j[order][first]
 
 
-def _tree_pairs(shared: DataFrame, nodes: DataFrame, roots: DataFrame, percent: int, first: bool) -> DataFrame:
+def _tree_pairs(shared: DataFrame, nodes: DataFrame, roots: DataFrame, percent: int, best: bool, few: bool) -> DataFrame:
     """Pairs ``a`` < ``b`` of nodes of different components that share a rare shingle
     and whose count vectors allow enough overlap.
 
-    The first search gives all pairs at shingles that at most FEW_ROWS nodes have, and
-    the best for each node at the others; the second one gives all pairs at the others."""
+    With ``few``, all pairs at shingles that at most FEW_ROWS nodes have are given, which no
+    later search needs to repeat. At the others it is all pairs, or the ``best`` for each node."""
     def search(batches):
         held = None
         for batch in batches:
@@ -196,24 +216,28 @@ def _tree_pairs(shared: DataFrame, nodes: DataFrame, roots: DataFrame, percent:
         points = pa.concat_arrays(table["counts"].chunks).flatten().to_numpy().reshape(len(table), COUNT_GROUPS)
         i, j, bound = overlap_pairs(table["slot"].to_numpy(), sizes, table["root"].to_numpy(), points,
                                     sizes - table["place"].to_numpy(), percent)
-        if first:
-            few = table["few"].to_numpy()[i]
-            best = _nearest(i[~few], j[~few], bound[~few], sizes)
-            i, j = np.concatenate([i[few], best[0]]), np.concatenate([j[few], best[1]])
+        fine = np.frombuffer(b"".join(table["fine"].to_pylist()), np.uint8).reshape(len(table), FINE_GROUPS)
+        bound = np.minimum(bound, _fine_bound(i, j, fine, sizes))
+        likely = (100 + percent) * bound >= percent * (sizes[i] + sizes[j])
+        i, j, bound = i[likely], j[likely], bound[likely]
+        if best:
+            whole = table["few"].to_numpy()[i]
+            nearest = _nearest(i[~whole], j[~whole], bound[~whole], sizes)
+            i, j = np.concatenate([i[whole], nearest[0]]), np.concatenate([j[whole], nearest[1]])
         pairs = np.unique(np.stack([np.minimum(node[i], node[j]), np.maximum(node[i], node[j])]), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
-    labelled = stored(_with_roots(nodes.select("node", "n_shingles", "counts"), roots), "labelled")
+    labelled = stored(_with_roots(nodes.select("node", "n_shingles", "counts", "fine"), roots), "labelled")
     rare = shared.join(labelled.select("node", "root"), "node")
     meeting = stored(
         rare.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), F.count("*").alias("n"))
-        .filter("lo <> hi").filter(F.lit(first) | (F.col("n") > FEW_ROWS))
+        .filter("lo <> hi").filter(F.lit(few) | (F.col("n") > FEW_ROWS))
         .select("key", (F.col("n") <= FEW_ROWS).alias("few"), F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")), "meeting")
     # A shingle with many rows is dealt out in blocks; any two blocks meet in one slot.
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     others = F.expr("CASE WHEN blocks = 1 THEN array(0) ELSE filter(sequence(0, blocks - 1), o -> o <> block) END")
     slot = F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other"))
-    rows = (shared.join(small_or_not(meeting), "key").withColumn("block", block)
+    rows = (shared.join(_small_or_not(meeting), "key").withColumn("block", block)
             .select("node", "place", "few", "key", "block", F.explode(others).alias("other"))
             .select("node", "place", "few", slot.alias("slot")).join(labelled, "node"))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -221,49 +245,69 @@ def _tree_pairs(shared: DataFrame, nodes: DataFrame, roots: DataFrame, percent:
             .mapInArrow(search, "a bigint, b bigint").distinct())
 
 
-def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The group of near copies that each document belongs to.
-
-    ``docs`` needs ``doc_id`` (bigint) and ``text``; other columns are ignored.
-    Returns for each row ``doc_id``, ``n_shingles`` (size of its set) and
-    ``component_id`` (the smallest doc_id reachable by links, itself included).
-
-    Null, empty and blank texts have no shingles and link with nothing. Texts
-    shorter than a shingle count as one shingle. Rows that repeat a doc_id are
-    answered one by one; a null doc_id never names a component unless all its
-    members have none. An empty table gives an empty result.
-    """
+def _grouped_rows(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """For each row its id, the hash of its text, the size of its set, and for rows with
+    words the group's smallest id and the row that stands for it, ``first``."""
     table = stored(sketches(docs, shingle_words, percent).withColumn("row", F.monotonically_increasing_id()), "sketches")
     members = table.filter("node IS NOT NULL")
     firsts = stored(members.groupBy("node").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("text"), F.min("row").alias("row"))
                     .select("node", "row", "text.doc_id", "text.text_hash"), "nodes")
     ids = firsts.select("node", "doc_id", "text_hash")
-    nodes = members.drop("doc_id").join(small_or_not(firsts.select("row")), "row", "left_semi")
+    nodes = members.drop("doc_id").join(_small_or_not(firsts.select("row")), "row", "left_semi")
 
     def similar(pairs):
         return _same_enough(pairs, docs, ids, shingle_words, percent)
 
     links = stored(similar(_min_hash_pairs(nodes, percent)), "similar")
     shared = stored(_shared_rare(nodes, firsts, percent), "shared_rows")
-    tried = stored(_tree_pairs(shared, nodes, connected_components(links), percent, first=True), "tried")
-    links = stored(links.union(similar(tried)), "similar")
-    rest = _tree_pairs(shared, nodes, connected_components(links), percent, first=False)
-    links = links.union(similar(rest.join(tried, ["a", "b"], "left_anti")))
+    tried, new, best = None, links, True
+    while best:
+        best = tried is None or not new.isEmpty()  # after a round without a link, all pairs that are left
+        pairs = _tree_pairs(shared, nodes, connected_components(links), percent, best, few=tried is None)
+        if tried is not None:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        pairs = stored(pairs, "candidates")
+        new = stored(similar(pairs), "similar")
+        links, tried = links.union(new), pairs if tried is None else tried.union(pairs)
     roots = connected_components(links)
 
     grouped = _with_roots(ids, roots)
-    names = grouped.join(grouped.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("node", "component_id")
-    return (table.select("doc_id", "n_shingles", "node").join(names, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    # An id goes before none, and the text decides between rows that share one.
+    firsts = grouped.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"))
+    names = grouped.select("node", "root").join(firsts, "root").select("node", "first")
+    return table.select("doc_id", "text_hash", "n_shingles", "node").join(names, "node", "left").drop("node")
+
+
+def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The group of near copies that each document belongs to.
+
+    ``docs`` needs ``doc_id`` (bigint) and ``text``; other columns are ignored.
+    Returns for each row ``doc_id``, ``n_shingles`` (size of its set) and
+    ``component_id`` (the smallest doc_id reachable by links, itself included).
+
+    Null, empty and blank texts have no shingles and link with nothing. Texts
+    shorter than a shingle count as one shingle. Rows that repeat a doc_id are
+    answered one by one; a null doc_id never names a component unless all its
+    members have none. An empty table gives an empty result.
+    """
+    return _grouped_rows(docs, shingle_words, percent).select(
+        "doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"))
 
 
 def without_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with the document of the smallest doc_id from each group of near copies.
+    """``docs`` with one row of each group of near copies, that of the smallest doc_id.
 
-    All columns stay. Documents without words are nobody's copies and stay. Rows that
-    share a doc_id stay or go together; a null doc_id goes where another one is there.
+    All columns stay. Rows without words are nobody's copies and stay. Rows are told apart by
+    their id and text, so that rows without an id, or with the same one, are judged each by
+    itself. Of rows that repeat both, one stays.
     """
-    groups = jaccard_components(docs, shingle_words, percent)
-    dropped = stored(groups.filter(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-                     .select(F.col("doc_id").alias("copy_id")).distinct(), "copies")
-    return docs.join(small_or_not(dropped), docs["doc_id"].eqNullSafe(dropped["copy_id"]), "left_anti")
+    groups = _grouped_rows(docs, shingle_words, percent).filter("first IS NOT NULL")
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    marked = stored(groups.groupBy(F.col("doc_id").alias("_copy_id"), F.col("text_hash").alias("_copy_text")).agg(
+        F.max(stays).alias("_stays"), F.count("*").alias("_rows")).filter("_rows > 1 OR NOT _stays"), "copies")
+    rows = docs.withColumn("_text", F.xxhash64("text"))
+    same = lambda marks: rows["doc_id"].eqNullSafe(marks["_copy_id"]) & (rows["_text"] == marks["_copy_text"])
+    repeated = _small_or_not(marked.filter("_stays"))
+    once = rows.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "_text"])
+    marked = _small_or_not(marked)
+    return rows.join(marked, same(marked), "left_anti").union(once).drop("_text")
