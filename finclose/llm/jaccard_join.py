@@ -18,7 +18,7 @@ Groups of near copies would make a pair of any two members. They are first
 linked through the smallest member under a shared min-hash. Then follow rounds of all
 pairs at shingles that few nodes share and, at the others, each node with its most
 promising partner in another component. A round at least halves the components that
-still link, and the rounds end when one finds no link. Only then are all pairs tried that
+still link, and the rounds end when one finds hardly any. Only then are all pairs tried that
 could still connect two components. Before any pair leaves its task, counts in many small
 groups bound its overlap almost exactly, so that hardly any pair is left by then.
 """
@@ -39,8 +39,9 @@ from finclose.llm.words import mix, shingles, word_hashes, word_runs
 
 RARITY_BITS = 18
 COUNT_GROUPS = 64
-FINE_GROUPS = 1024
-BROADCAST_ROWS = 100_000
+FINE_GROUPS = 512
+BROADCAST_ROWS = 500_000
+_NO_COUNTS = bytes(FINE_GROUPS)
 MIN_HASHES = 2
 LEAST = 8
 FEW_ROWS = 16
@@ -216,18 +217,19 @@ def _tree_pairs(shared: DataFrame, nodes: DataFrame, roots: DataFrame, percent:
         points = pa.concat_arrays(table["counts"].chunks).flatten().to_numpy().reshape(len(table), COUNT_GROUPS)
         i, j, bound = overlap_pairs(table["slot"].to_numpy(), sizes, table["root"].to_numpy(), points,
                                     sizes - table["place"].to_numpy(), percent)
-        fine = np.frombuffer(b"".join(table["fine"].to_pylist()), np.uint8).reshape(len(table), FINE_GROUPS)
-        bound = np.minimum(bound, _fine_bound(i, j, fine, sizes))
+        whole = table["few"].to_numpy()
+        fine = np.frombuffer(b"".join(f or _NO_COUNTS for f in table["fine"].to_pylist()), np.uint8).reshape(len(table), FINE_GROUPS)
+        many = np.flatnonzero(~whole[i])
+        bound[many] = np.minimum(bound[many], _fine_bound(i[many], j[many], fine, sizes))
         likely = (100 + percent) * bound >= percent * (sizes[i] + sizes[j])
-        i, j, bound = i[likely], j[likely], bound[likely]
+        i, j, bound, whole = i[likely], j[likely], bound[likely], whole[i[likely]]
         if best:
-            whole = table["few"].to_numpy()[i]
             nearest = _nearest(i[~whole], j[~whole], bound[~whole], sizes)
             i, j = np.concatenate([i[whole], nearest[0]]), np.concatenate([j[whole], nearest[1]])
         pairs = np.unique(np.stack([np.minimum(node[i], node[j]), np.maximum(node[i], node[j])]), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
-    labelled = stored(_with_roots(nodes.select("node", "n_shingles", "counts", "fine"), roots), "labelled")
+    labelled = stored(_with_roots(nodes.select("node", "n_shingles", "counts"), roots), "labelled")
     rare = shared.join(labelled.select("node", "root"), "node")
     meeting = stored(
         rare.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), F.count("*").alias("n"))
@@ -240,6 +242,10 @@ def _tree_pairs(shared: DataFrame, nodes: DataFrame, roots: DataFrame, percent:
     rows = (shared.join(_small_or_not(meeting), "key").withColumn("block", block)
             .select("node", "place", "few", "key", "block", F.explode(others).alias("other"))
             .select("node", "place", "few", slot.alias("slot")).join(labelled, "node"))
+    # Fine counts are larger than the rest of a row, and few pairs meet at shingles that few nodes have.
+    many = stored(rows.filter("NOT few"), "hot_rows")
+    wanted = nodes.select("node", "fine").join(_small_or_not(many.select("node").distinct()), "node", "left_semi")
+    rows = rows.filter("few").withColumn("fine", F.lit(None).cast("binary")).unionByName(many.join(wanted, "node"))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (rows.repartition(partitions, "slot").sortWithinPartitions("slot", "root")
             .mapInArrow(search, "a bigint, b bigint").distinct())
@@ -260,14 +266,16 @@ def _grouped_rows(docs: DataFrame, shingle_words: int, percent: int) -> DataFram
 
     links = stored(similar(_min_hash_pairs(nodes, percent)), "similar")
     shared = stored(_shared_rare(nodes, firsts, percent), "shared_rows")
-    tried, new, best = None, links, True
+    tried, found, best = None, [], True
     while best:
-        best = tried is None or not new.isEmpty()  # after a round without a link, all pairs that are left
+        # Once a round finds next to nothing, all pairs that are left are few.
+        best = not found or 100 * found[-1] > found[0]
         pairs = _tree_pairs(shared, nodes, connected_components(links), percent, best, few=tried is None)
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = stored(pairs, "candidates")
         new = stored(similar(pairs), "similar")
+        found.append(new.count())
         links, tried = links.union(new), pairs if tried is None else tried.union(pairs)
     roots = connected_components(links)
 
