@@ -14,7 +14,7 @@ from finclose.llm import line_crf
 from finclose.llm.decontamination import common_subsequence, find_leaks, latent_space, without_leaks
 from finclose.llm.jobs import benchmark_leaks, document_quality, source_mixture
 from finclose.llm.source_mix import cheapest_flow, mix_sources, mixed, targets
-from finclose.llm.tool_calls import link_tool_calls
+from finclose.llm.tool_calls import argument_errors, canonical_call, link_tool_calls
 
 DOCS = "doc_id bigint, text string, source string, mix int, leaked_id int"
 
@@ -146,6 +146,46 @@ def test_tool_calls(spark):
     assert {int(r.call_id): r.depth for r in link_tool_calls(chain, frames[1], tools).collect()} == {i: i for i in range(70)}
 
 
+def test_tool_calls_that_reuse_ids(spark):
+    rng = random.Random(8)
+    calls, results, expected = [], [], {}  # made-up log: turns reuse three ids, and not all are answered
+    for conv in range(12):
+        last, seen = {}, {}
+        for position in range(0, 9000, 600):
+            call_id = f"call_{rng.randrange(3)}"
+            after = rng.choice([None, *last])
+            seen[call_id] = seen.get(call_id, 0) + 1
+            depth = 0 if after is None else last[after] + 1
+            answer = f"r{position}" if rng.random() < 0.6 else None
+            last[call_id] = depth
+            calls.append((conv, call_id, "add", json.dumps({"a": position}), after, position))
+            results += [(conv, call_id, answer, position + 1), (conv, call_id, "again", position + 2)] if answer else []
+            expected[conv, call_id, seen[call_id]] = (position, depth, answer, 2 if answer else 0)
+    frames = (spark.createDataFrame(calls, "conv_id bigint, call_id string, name string, arguments string, after string, position int"),
+              spark.createDataFrame(results, "conv_id bigint, call_id string, content string, position int"))
+    rows = link_tool_calls(*frames, {"add": {}}).collect()
+    got = {(r.conv_id, r.call_id, r.repeat): (json.loads(r.message)["arguments"]["a"], r.depth, json.loads(r.message)["result"], r.n_results) for r in rows}
+    assert len(rows) == len(calls) and got == expected
+    assert link_tool_calls(frames[0].limit(0), frames[1], {}).collect() == []
+    assert not any(r.answered for r in link_tool_calls(frames[0], frames[1].limit(0), {}).collect())
+
+
+def test_odd_schemas_and_arguments():
+    schema = {"properties": {"a": {"type": ["integer", "null"]}, "b": {"type": "null"}, "c": {"type": "date"}, "d": 5, "e": False, "f": {"enum": [1]},
+                             "g": {"type": "array", "items": {"type": "object", "required": ["x"], "properties": {"x": {"type": "number"}}}}}}
+    found = argument_errors({"a": None, "b": None, "c": "1", "d": 1, "e": 1, "f": True, "g": [{"x": 1.5}, {}, {"x": "1"}, 3]}, schema)
+    assert found == ["c is no date", "d has no readable schema", "e is unknown", "f has no allowed value",
+                     "g[1].x is missing", "g[2].x is no number", "g[3] is no object"]
+    assert argument_errors({"a": "1"}, schema) == ["a is no integer or null"]
+    assert argument_errors({}, None) == ["arguments have no readable schema"] and argument_errors({}, {"required": 3})
+    tools = {"t": {"additionalProperties": False}}
+    for text in ("[" * 200_000, '{"a": NaN}', '{"a": 1e999}', None, "nonsense", "{\"a\":" * 3000 + "1" + "}" * 3000):  # made-up arguments
+        errors, message = canonical_call("t", text, 1, None, tools)
+        assert errors and json.loads(message) is not None and "NaN" not in message and "Infinity" not in message
+    errors, message = canonical_call("t", r'{"\ud800": "\udfff"}', 1, "é", tools)
+    assert errors == [r"\ud800 is unknown"] and message.encode() and json.loads(message)["arguments"] == {"\ud800": "\udfff"}
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_pipeline(spark, sf0001, tmp_path, empty):
     if empty:
