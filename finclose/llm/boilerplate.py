@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finclose.llm.expressions import BLANKS, let
+from finclose.llm.expressions import BLANKS
+from finclose.llm.tables import stored
+
+MOST_BROADCAST_LINES = 4_000_000
 
 _ENTITIES = (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&"))
 
@@ -22,6 +27,14 @@ def page_lines(html: Column) -> Column:
     return F.filter(lines, lambda line: line != "")
 
 
+def _busy_hosts(common: DataFrame, all_pages: int) -> list[str]:
+    """Hosts with over a thousandth of all pages each, fewer than a thousand therefore,
+    as long as their common lines stay within ``MOST_BROADCAST_LINES`` together."""
+    rows = common.filter(F.col("n_pages") * 1000 > all_pages).select("host", F.size("common").alias("n")).orderBy(F.desc("n_pages"), "host").collect()
+    lines = list(accumulate(row.n for row in rows))
+    return [row.host for row, total in zip(rows, lines) if total <= MOST_BROADCAST_LINES]
+
+
 def drop_boilerplate(pages: DataFrame, max_ratio: float = 0.2, min_pages: int = 3) -> DataFrame:
     """Each page's lines without those that stand on more than ``max_ratio`` of its
     host's pages, and on at least ``min_pages`` of them.
@@ -33,17 +46,22 @@ def drop_boilerplate(pages: DataFrame, max_ratio: float = 0.2, min_pages: int =
 
     A host's pages hold ``max_ratio`` of its boilerplate lines each at least, so
     there are at most 1 / ``max_ratio`` times as many of these as a page has lines
-    on average: they fit in one row, however many pages a host has.
+    on average: they fit in one row, however many pages a host has. Pages of hosts with
+    many meet these lines where they are read; only those of other hosts are shuffled.
     """
-    host = F.lower(F.regexp_extract(F.coalesce(F.col("url"), F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    lines = pages.select("page_id", F.when(host != "", host).alias("host"), page_lines(F.col("html")).alias("lines"))
+    found = F.lower(F.regexp_extract(F.coalesce(F.col("url"), F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
+    lines = pages.select("page_id", F.when(found != "", found).alias("host"), page_lines(F.col("html")).alias("lines"))
     sited = lines.filter("host IS NOT NULL")
     seen = (sited.select("host", F.explode(F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))).alias("line"))
             .groupBy("host", "line").agg(F.count("*").alias("n_with")).filter(F.col("n_with") >= min_pages))
     totals = sited.groupBy("host").agg(F.count("*").alias("n_pages"))
-    common = (seen.join(totals, "host").filter(F.col("n_with") > max_ratio * F.col("n_pages"))
-              .groupBy("host").agg(F.collect_set("line").alias("common")))
-    left = lines.join(common, "host", "left").withColumn("kept", F.when(F.col("common").isNull(), F.col("lines")).otherwise(
+    common = stored(seen.join(totals, "host").filter(F.col("n_with") > max_ratio * F.col("n_pages"))
+                    .groupBy("host", "n_pages").agg(F.collect_set("line").alias("common")), "boilerplate")
+    busy = F.col("host").isin(_busy_hosts(common, pages.count()))
+    common = common.drop("n_pages")
+    left = lines.filter(busy | F.col("host").isNull()).join(F.broadcast(common.filter(busy)), "host", "left").unionByName(
+        lines.filter(~busy).join(common.filter(~busy), "host", "left"))
+    left = left.withColumn("kept", F.when(F.col("common").isNull(), F.col("lines")).otherwise(
         F.filter("lines", lambda line: ~F.array_contains("common", F.xxhash64(line)))))
     return left.select("page_id", "host", F.array_join("kept", "\n").alias("text"), F.size("lines").cast("bigint").alias("n_lines"),
                        (F.size("lines") - F.size("kept")).cast("bigint").alias("n_dropped"))

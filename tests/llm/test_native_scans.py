@@ -3,8 +3,11 @@
 import re
 from collections import Counter, defaultdict
 
-from finclose.llm.boilerplate import drop_boilerplate
-from finclose.llm.jobs import license_detections, quality_rule_verdicts
+from pyspark.sql import functions as F
+
+from finclose.llm import boilerplate
+from finclose.llm.boilerplate import drop_boilerplate, page_lines
+from finclose.llm.jobs import license_detections, pages_without_boilerplate, quality_rule_verdicts
 from finclose.llm.licenses import scan_licenses
 from finclose.llm.quality_rules import keep_good, quality_verdicts
 
@@ -114,3 +117,22 @@ def test_boilerplate(spark):
         assert (got[i].host, got[i].text, got[i].n_dropped) == (host, "\n".join(left), len(page) - len(left))
     assert (got[60].text, got[61].text, got[62].text) == ("Menu", "", "Menu & more\nx")
     assert drop_boilerplate(pages.limit(0)).collect() == []
+
+
+def test_boilerplate_of_busy_and_other_hosts(spark, monkeypatch):
+    rows = [(i, f"http://h{i % 40 if i % 3 else 0}.example/{i}", f"<p>Menu {i % 2}</p><p>own {i}</p>") for i in range(900)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    whole = sorted(map(tuple, drop_boilerplate(pages).collect()))
+    assert len(whole) == 900 and all(text == f"own {i}" for i, _, text, _, _ in whole)
+    for most in (0, 5):  # no host's lines may be broadcast, or only those of some
+        monkeypatch.setattr(boilerplate, "MOST_BROADCAST_LINES", most)
+        assert sorted(map(tuple, drop_boilerplate(pages).collect())) == whole
+
+
+def test_boilerplate_of_the_pages_table(spark, sf001):
+    pages = spark.read.parquet(f"{sf001}/pages.parquet")
+    lines = pages.select("page_id", F.lower(F.regexp_extract("url", "://([^/]+)", 1)).alias("host"), page_lines(F.col("html")).alias("lines")).collect()
+    n_pages, n_with = Counter(r.host for r in lines), Counter((r.host, line) for r in lines for line in set(r.lines))
+    common = {(host, line) for (host, line), n in n_with.items() if n >= 3 and n > 0.2 * n_pages[host]}
+    expected = sorted((r.page_id, "\n".join(line for line in r.lines if (r.host, line) not in common)) for r in lines)
+    assert common and sorted((r.page_id, r.text) for r in pages_without_boilerplate(spark, sf001).collect()) == expected
