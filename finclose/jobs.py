@@ -140,6 +140,13 @@ def offsetting_differences(spark: SparkSession, root: str) -> DataFrame:
     return ledger.offsetting_differences(_close(spark, root).local_ledger, R)
 
 
+def difference_causes(spark: SparkSession, root: str) -> DataFrame:
+    """The likely cause of every package difference."""
+    c = _close(spark, root)
+    return ledger.difference_causes(c.local_ledger, c.tables.package_rows, c.package_monthly, c.tables.journal_lines,
+                                    c.enriched_journal, c.tables.account_map, R)
+
+
 def unexplained_balance(spark: SparkSession, root: str) -> DataFrame:
     """Package balance the journal does not explain, per unit, account and month."""
     return ledger.unexplained_balance(_close(spark, root).local_ledger, R)

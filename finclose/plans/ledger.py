@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from finclose.functions.codes import gl_excluded
+from finclose.functions.codes import gl_excluded, is_true
+from finclose.functions.paths import month_folder
 from finclose.operators.differences import difference_rows
+from finclose.operators.dimensions import bounded_broadcast
 from finclose.rules import Rules
 from finclose.schema import LOCAL_KEY, LOCAL_LEDGER_COLUMNS, MONEY, MONEY_SUM
 
@@ -66,6 +68,61 @@ def local_ledger(package_monthly: DataFrame, enriched_journal: DataFrame, rules:
     )
 
 
+def difference_causes(local_ledger_rows: DataFrame, package_rows: DataFrame, package_monthly: DataFrame, journal_lines: DataFrame,
+                      enriched_journal: DataFrame, account_map: DataFrame, rules: Rules) -> DataFrame:
+    """Package differences with their likely cause, the first of these that holds:
+
+    - ``after_close``, ``no_package``, ``no_journal``: the month is later than every package,
+      or one of the two books has nothing of the unit in that month.
+    - ``repeated_lines``, ``account_map``: the difference vanishes if repeated journal lines count
+      once, or without the lines whose G/L account is mapped more than once.
+    - ``timing``: the month before or after has the opposite difference.
+    - ``partner``, ``flow``, ``account``: the differences of all partners, flows or accounts cancel out.
+    - ``open``: none of these.
+    """
+    rows = local_ledger_rows.filter((F.col("source") == rules.package_difference) & (F.col("amount_lc") != 0)).select(
+        *LOCAL_KEY, F.col("amount_lc").cast(MONEY).alias("amount_lc"))
+
+    # Only lines that one of the two corrections touches are summed. Copies of a line are mapped
+    # alike, so their sum divides evenly.
+    copies = journal_lines.groupBy("source_file", "line_no").agg(F.count(F.lit(1)).alias("_copies")).filter("_copies > 1")
+    mapped_often = account_map.groupBy("gl_account").agg(F.count(F.lit(1)).alias("_mapped")).filter("_mapped > 1")
+    touched = (enriched_journal.select("source_file", "line_no", "gl_account", *LOCAL_KEY, "amount_lc")
+               .join(bounded_broadcast(copies), ["source_file", "line_no"], "left")
+               .join(bounded_broadcast(mapped_often), "gl_account", "left")
+               .filter("_copies IS NOT NULL OR _mapped IS NOT NULL"))
+    count = F.coalesce("_copies", F.lit(1)).cast("decimal(10,0)")
+    corrections = touched.groupBy(*LOCAL_KEY, count.alias("_count")).agg(
+        F.sum("amount_lc").cast(MONEY_SUM).alias("_all"), F.sum(F.when(F.col("_mapped") > 1, F.col("amount_lc"))).alias("_often")
+    ).groupBy(*LOCAL_KEY).agg(F.sum((F.col("_all") * (F.col("_count") - 1) / F.col("_count")).cast(MONEY_SUM)).alias("_surplus"),
+                              F.sum("_often").alias("_often"))
+
+    unit_month = ["unit", "period"]
+    in_package = package_monthly.select(*unit_month, F.lit(True).alias("_in_package")).distinct()
+    in_journal = enriched_journal.select(*unit_month, F.lit(True).alias("_in_journal")).distinct()
+    rows = rows.join(corrections, list(LOCAL_KEY), "left").join(bounded_broadcast(in_package), unit_month, "left").join(
+        bounded_broadcast(in_journal), unit_month, "left")
+
+    def others(key: str) -> WindowSpec:
+        """Differences that agree in all key columns but ``key``."""
+        return Window.partitionBy(*[k for k in LOCAL_KEY if k != key])
+
+    amount, period, months = F.col("amount_lc"), F.col("period"), others("period").orderBy("period")
+    last_package = package_rows.agg(F.max(month_folder(F.col("source_file")))).scalar()
+    tests = {
+        "after_close": period > last_package,
+        "no_package": F.col("_in_package").isNull(),
+        "no_journal": F.col("_in_journal").isNull(),
+        "repeated_lines": amount + F.col("_surplus") == 0,
+        "account_map": amount + F.col("_often") == 0,
+        "timing": is_true((F.lag(period).over(months) == F.add_months(period, -1)) & (F.lag(amount).over(months) == -amount))
+        | is_true((F.lead(period).over(months) == F.add_months(period, 1)) & (F.lead(amount).over(months) == -amount)),
+        **{key: F.sum(amount).over(others(key)) == 0 for key in ("partner", "flow", "account")},
+    }
+    cause = F.coalesce(*[F.when(test, name) for name, test in tests.items()], F.lit("open"))
+    return rows.select(*LOCAL_KEY, "amount_lc", cause.alias("cause"))
+
+
 def unexplained_balance(local_ledger_rows: DataFrame, rules: Rules) -> DataFrame:
     """Per unit, account and month: the package balance the journal does not
     explain, i.e. the sum of the difference rows, where it is not zero."""

@@ -369,6 +369,47 @@ FROM local_ledger WHERE source = 'Differences'
 GROUP BY ALL HAVING SUM(amount_lc) <> 0
 """
 
+# Each cause is looked up among all differences by a subquery of its own.
+DIFFERENCE_CAUSES_SQL = "WITH " + _LOCAL_LEDGER + r""",
+d AS (
+    SELECT unit, account, flow, audit_id, partner, scope, period, amount_lc
+    FROM local_ledger WHERE source = 'Differences' AND amount_lc <> 0
+),
+copies AS (SELECT source_file, line_no, count(*) AS copies FROM journal_lines GROUP BY ALL),
+surplus AS (
+    SELECT unit, account, flow, audit_id, partner, scope, period, SUM(amount_lc * (n * (copies - 1) // copies)) AS amount
+    FROM (SELECT source_file, line_no, gl_account, unit, account, flow, audit_id, partner, scope, period, amount_lc, count(*) AS n
+          FROM enriched_journal GROUP BY ALL) JOIN copies USING (source_file, line_no)
+    GROUP BY ALL
+),
+often AS (
+    SELECT unit, account, flow, audit_id, partner, scope, period, SUM(amount_lc) AS amount
+    FROM enriched_journal
+    WHERE gl_account IN (SELECT gl_account FROM account_map GROUP BY gl_account HAVING count(*) > 1)
+    GROUP BY ALL
+),
+by_partner AS (SELECT unit, account, flow, audit_id, scope, period FROM d GROUP BY ALL HAVING SUM(amount_lc) = 0),
+by_flow AS (SELECT unit, account, audit_id, partner, scope, period FROM d GROUP BY ALL HAVING SUM(amount_lc) = 0),
+by_account AS (SELECT unit, flow, audit_id, partner, scope, period FROM d GROUP BY ALL HAVING SUM(amount_lc) = 0)
+SELECT d.*, CASE
+    WHEN period > (SELECT max(make_date(CAST(split_part(source_file, '/', -3) AS INTEGER), CAST(split_part(source_file, '/', -2) AS INTEGER), 1))
+                   FROM package_rows) THEN 'after_close'
+    WHEN (unit, period) NOT IN (SELECT (unit, period) FROM package_monthly) THEN 'no_package'
+    WHEN NOT EXISTS (SELECT 1 FROM enriched_journal e WHERE e.unit = d.unit AND e.period = d.period) THEN 'no_journal'
+    WHEN EXISTS (SELECT 1 FROM surplus s WHERE (s.unit, s.account, s.flow, s.audit_id, s.partner, s.scope, s.period)
+                 = (d.unit, d.account, d.flow, d.audit_id, d.partner, d.scope, d.period) AND s.amount = -d.amount_lc) THEN 'repeated_lines'
+    WHEN EXISTS (SELECT 1 FROM often s WHERE (s.unit, s.account, s.flow, s.audit_id, s.partner, s.scope, s.period)
+                 = (d.unit, d.account, d.flow, d.audit_id, d.partner, d.scope, d.period) AND s.amount = -d.amount_lc) THEN 'account_map'
+    WHEN EXISTS (SELECT 1 FROM d n WHERE (n.unit, n.account, n.flow, n.audit_id, n.partner, n.scope)
+                 = (d.unit, d.account, d.flow, d.audit_id, d.partner, d.scope) AND n.amount_lc = -d.amount_lc
+                 AND abs(date_diff('month', n.period, d.period)) = 1) THEN 'timing'
+    WHEN (unit, account, flow, audit_id, scope, period) IN (SELECT (unit, account, flow, audit_id, scope, period) FROM by_partner) THEN 'partner'
+    WHEN (unit, account, audit_id, partner, scope, period) IN (SELECT (unit, account, audit_id, partner, scope, period) FROM by_flow) THEN 'flow'
+    WHEN (unit, flow, audit_id, partner, scope, period) IN (SELECT (unit, flow, audit_id, partner, scope, period) FROM by_account) THEN 'account'
+    ELSE 'open' END AS cause
+FROM d
+"""
+
 POSTINGS_AFTER_CLOSE_SQL = "WITH " + _ENRICHED_JOURNAL + r"""
 SELECT unit, period, count(*) AS lines, CAST(COALESCE(SUM(amount_lc), 0) AS DECIMAL(38, 6)) AS amount_lc
 FROM enriched_journal
@@ -1084,6 +1125,7 @@ ORACLES: dict[str, str] = {
     "package_monthly_movements": PACKAGE_MONTHLY_MOVEMENTS_SQL,
     "enriched_journal": ENRICHED_JOURNAL_SQL,
     "local_ledger": LOCAL_LEDGER_SQL,
+    "difference_causes": DIFFERENCE_CAUSES_SQL,
     "unexplained_balance": UNEXPLAINED_BALANCE_SQL,
     "postings_after_close": POSTINGS_AFTER_CLOSE_SQL,
     "control_totals": CONTROL_TOTALS_SQL,

@@ -328,6 +328,37 @@ def test_differences_that_cancel_each_other(spark):
     assert got == {("A1", 2), ("A2", 1), ("A3", 1)}
 
 
+def test_causes_of_package_differences(spark):
+    """One difference for each cause; amounts are package minus journal."""
+    key = {"unit": "3001", "account": "A1", "flow": "F15", "audit_id": "0LIA01", "partner": "S9999", "scope": "BR", "period": D(2024, 1, 1)}
+    schema = "unit string, account string, flow string, audit_id string, partner string, scope string, period date, "
+
+    def row(amount, **values):
+        return (*(key | values).values(), Decimal(amount))
+
+    expected = [
+        ("after_close", row(1, period=D(2024, 4, 1))), ("no_package", row(2, unit="3002")), ("no_journal", row(3, unit="3003")),
+        ("repeated_lines", row("-6.02", account="A2")), ("account_map", row(-7, account="A3")),
+        ("timing", row(8, account="A4")), ("timing", row(-8, account="A4", period=D(2024, 2, 1))),
+        ("open", row(9, account="A5")), ("open", row(-9, account="A5", period=D(2024, 3, 1))),
+        ("partner", row(10, account="A6")), ("partner", row(-10, account="A6", partner="3002")),
+        ("flow", row(11, account="A7")), ("flow", row(-11, account="A7", flow="F20")),
+        ("account", row(12, account="A8", partner="3004")), ("account", row(-12, account="A9", partner="3004"))]
+    local = spark.createDataFrame([("Differences", *r) for _, r in expected] + [("Differences", *row(0)), ("SAP", *row(5))],
+                                  "source string, " + schema + "amount_lc decimal(28,6)")
+    packages = spark.createDataFrame([("packages/2024/03/PCK YTD 03M 2024.csv",), ("packages/2023/12/PCK YTD 12M 2023.csv",)], "source_file string")
+    months = [D(2024, m, 1) for m in (1, 2, 3)]
+    monthly = spark.createDataFrame([(u, m) for u in ("3001", "3003") for m in months], "unit string, period date")
+    # Line 1 came three times, line 2 has a G/L account with two group accounts.
+    lines = [("je", 1, "g1", *row("3.01", account="A2"))] * 3 + [("je", 2, "g2", *row(7, account=a)) for a in ("A3", "A10")]
+    lines += [("je", 3, "g1", *row(5, unit=u, period=m)) for u in ("3001", "3002") for m in months]
+    enriched = spark.createDataFrame(lines, "source_file string, line_no long, gl_account string, " + schema + "amount_lc decimal(28,6)")
+    journal_lines = spark.createDataFrame([("je", 1)] * 3 + [("je", 2), ("je", 3)], "source_file string, line_no long")
+    account_map = spark.createDataFrame([("g1", "A2"), ("g2", "A3"), ("g2", "A10")], "gl_account string, group_account string")
+    got = ledger.difference_causes(local, packages, monthly, journal_lines, enriched, account_map, R).collect()
+    assert sorted((r.cause, tuple(r)[:-1]) for r in got) == sorted(expected)
+
+
 def test_checks_of_a_ledger_that_breaks_them(spark):
     """One ledger row or pair for each summary check, in two months; also each check on its own."""
     def row(**values):
