@@ -2,12 +2,15 @@
 stage tables as one uninterrupted run, and keeps the stages it finished."""
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from finclose import jobs
 from finclose.plans.close import STAGES, committed_stages, run_monthly_close
+from finclose.session import checkpoint_dir, cut_lineage
 from finclose.sources import sinks
 from finclose.sources.delivered import packages_up_to
 
@@ -73,3 +76,25 @@ def test_a_missing_package_month_stops_the_close(spark):
     for month, missing in ((None, "2024-03"), (dt.date(2024, 5, 1), "2024-03, 2024-05")):
         with pytest.raises(ValueError, match=missing):
             packages_up_to(rows, month)
+
+
+def test_stage_by_month_is_written_where_its_rows_are(spark):
+    rows = spark.range(0, 4000, 1, 4).select(
+        F.spark_partition_id().alias("task"), F.add_months(F.lit(dt.date(2024, 1, 1)), (F.col("id") % 6).cast("int")).alias("period"))
+    stage = cut_lineage(rows, "months", "period")
+    tasks_of_file = stage.groupBy(F.input_file_name().alias("file")).agg(F.countDistinct("task").alias("tasks"))
+    assert tasks_of_file.agg(F.max("tasks"), F.count("*")).first() == (1, 24)
+    assert stage.count() == 4000
+
+
+def test_lite_ledger_is_summed_without_storing_the_full_one(spark, sf0001):
+    def stages():
+        return set(os.listdir(f"{checkpoint_dir(spark).removeprefix('file:')}/finclose-stages"))
+
+    jobs.scope_dimension(spark, sf0001)
+    before = stages()
+    lite = jobs.ledger_lite(spark, sf0001)
+    new = {name.rsplit("-", 1)[0] for name in stages() - before}
+    assert "ledger_lite" in new and "revalued_ledger" not in new
+    full = jobs.revalued_ledger(spark, sf0001)
+    assert lite.agg(F.round(F.sum("amount_eur"), 2)).first() == full.agg(F.round(F.sum("amount_eur"), 2)).first()
