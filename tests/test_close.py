@@ -87,6 +87,15 @@ def test_stage_by_month_is_written_where_its_rows_are(spark):
     assert stage.count() == 4000
 
 
+def test_writing_by_month_leaves_the_session_as_it_was(spark):
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # More months than are filled side by side.
+    sinks.write_table(spark.range(0, 3000, 1, 2).select("id", (F.col("id") % 100).alias("month")), path, ["month"])
+    assert spark.read.parquet(path).groupBy("month").count().filter("count = 30").count() == 100
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
 def test_lite_ledger_is_summed_without_storing_the_full_one(spark, sf0001):
     def stages():
         return set(os.listdir(f"{checkpoint_dir(spark).removeprefix('file:')}/finclose-stages"))
