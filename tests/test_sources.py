@@ -1,10 +1,14 @@
 """Raw-file readers: one sheet of many workbooks, and CSV extracts in mixed
 encodings and separators. The files are small ones written by the tests."""
 
+import io
 import os
 import tempfile
 import zipfile
 
+import pytest
+
+from finclose.sources import workbook
 from finclose.sources.dialects import read_mixed_csv, read_named_csv
 from finclose.sources.workbook import read_named_sheet, read_sheet, sheet_rows, sheet_table
 
@@ -148,3 +152,15 @@ def test_long_sheets_are_read_as_a_stream(tmp_path):
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert count == 60_000 and peak < 2_000_000
+
+
+def test_sheets_are_parsed_without_a_python_step_for_each_element(monkeypatch):
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    # Prefixed names, an extension inside rows, and text far longer than a piece.
+    rows = "".join(f'<x:row r="{i}"><x:c r="B{i}" t="inlineStr"><x:is><x:t>v{i}</x:t></x:is></x:c><x:extLst/></x:row>' for i in range(1, 5001))
+    part = io.BytesIO(f'<x:worksheet xmlns:x="{main}"><x:cols/><x:sheetData>{rows}</x:sheetData></x:worksheet>'.encode())
+    monkeypatch.delattr(workbook.ET, "iterparse")  # reports every element's start and end
+    found = [(row.get("r"), row[0][0][0].text) for row in workbook._elements(part, "row", "sheetData")]
+    assert found == [(str(i), f"v{i}") for i in range(1, 5001)]
+    with pytest.raises(workbook.ET.ParseError):
+        list(workbook._elements(io.BytesIO(f'<worksheet xmlns="{main}"><sheetData><row>'.encode()), "row", "sheetData"))
