@@ -3,6 +3,7 @@ the ledger jobs, scans read only the columns they need, and the revaluation
 plan does not grow with the number of months."""
 
 import datetime as dt
+import re
 
 from finclose import jobs
 from finclose.plans import revaluation
@@ -45,6 +46,18 @@ def test_revaluation_plan_size_does_not_depend_on_months(spark, sf001):
     assert sizes[0] == sizes[1]
 
 
+def test_lite_ledger_is_summed_where_accounts_meet(spark, sf001, monkeypatch):
+    """No shuffle by the reporting keys, and as many tasks as the local rows ask for."""
+    monkeypatch.setattr(revaluation, "ROWS_PER_TASK", 100)
+    close = MonthlyClose(spark, sf001)
+    expected = close.local_ledger.count() // 100
+    plan = _plan(revaluation.revalued_ledger_lite(
+        close.local_ledger, close.group_monthly, close.scope_dimension, close.rates, R))
+    dealt = re.findall(r"hashpartitioning\((.*?)\)", plan)
+    assert expected > 100 and sum(keys.endswith(f" {expected}") for keys in dealt) == 2
+    assert not any("profit_center" in keys or "entry_kind" in keys for keys in dealt)
+
+
 def test_landing_and_intercompany_joins_are_broadcast(spark, sf001):
     from finclose.operators.dimensions import broadcast_while_used
     from finclose.plans import checks
