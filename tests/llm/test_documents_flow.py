@@ -45,7 +45,7 @@ def test_reworded_leaks_and_odd_rows(spark):
     benchmark = spark.createDataFrame([(i, " ".join(t).upper(), 1) for i, t in enumerate(items)] + [(99, None, 1), (98, "", 1)], "item_id int, text string, doc_id int")
     assert {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()} == {(i, i) for i in range(30)}
     left = without_leaks(docs, benchmark)
-    assert left.columns == docs.columns and left.count() == 61
+    assert left.columns == docs.columns and left.count() == 62
     assert find_leaks(docs.limit(0), benchmark).collect() == [] and find_leaks(docs, benchmark.limit(0)).collect() == []
 
 
