@@ -4,6 +4,7 @@ import math
 import os
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -142,3 +143,22 @@ def test_model_of_odd_rows(spark):
     assert sorted((r.n_tokens, r.n_known) for r in got) == [(1, 1), (1, 1), (3, 3), (3, 3)]
     assert katz.score_texts(docs.limit(0), F.lit(False)).collect() == []
     assert {(r.score, r.base_score, r.train_tokens) for r in katz.score_texts(docs, F.lit(True)).collect()} == {(0.0, 0.0, 0)}
+
+
+def test_scores_of_many_parts_take_little_disk(spark, sf001, monkeypatch):
+    """Small parts, so that frequent words are dealt over several, give the scores of one part."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    held_out = docs.doc_id % 5 == 1
+    whole = {r.doc_id: r for r in katz.score_texts(docs, held_out).collect()}
+    folder = Path(work_folder(spark, "any").removeprefix("file:")).parent
+    before = set(folder.rglob("*.parquet"))
+    monkeypatch.setattr(katz, "PLACES_PER_PART", 3000)
+    parts = {r.doc_id: r for r in katz.score_texts(docs, held_out).collect()}
+    written = set(folder.rglob("*.parquet")) - before
+    assert parts.keys() == whole.keys()
+    for i, r in parts.items():
+        assert r[:5] == whole[i][:5] and math.isclose(r.base_score, whole[i].base_score, rel_tol=1e-9)
+        assert math.isclose(r.score, whole[i].score, rel_tol=1e-6)
+    read = docs.selectExpr("sum(octet_length(text))").first()[0]
+    files = [p for p in written if p.is_file()]
+    assert files and sum(p.stat().st_size for p in files) < 2 * read
